@@ -74,7 +74,8 @@ def preview(gold: DataFrame, n: int = 5) -> DataFrame:
             .select("image_path", "category", TEXT))
 
 
-def sample_documents(gold: DataFrame, n: int = 5, seed: int = 42, split: str = "test") -> DataFrame:
+def sample_documents(gold: DataFrame, n: int = 5, seed: int = 42, split: str = "test",
+                     keep_text: bool = False) -> DataFrame:
     """Exactly ``n`` reproducible random usable documents of ``split``.
 
     Candidates are distinct rows; the rank is the seeded MD5 of the path, so
@@ -84,7 +85,7 @@ def sample_documents(gold: DataFrame, n: int = 5, seed: int = 42, split: str = "
     return (candidates
             .orderBy(seeded_md5("image_path", seed).asc(), F.col(TEXT).asc())
             .limit(n)
-            .select("image_path", "label", "category"))
+            .select("image_path", "label", "category", *([TEXT] if keep_text else [])))
 
 
 def assign_folds(df: DataFrame, k: int = 5, seed: int = 42, key: str = "image_path") -> DataFrame:

@@ -20,10 +20,9 @@ are absent from the training data.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -33,6 +32,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.text import DEFAULT_STOP_WORDS, tokenize_sql
 from pagesift.operators import features
+from pagesift.operators.partitioning import spread
 
 NUM_TREES = 100
 MAX_DEPTH = 30
@@ -75,20 +75,27 @@ def _with_class_label(df: DataFrame, num_classes: int) -> DataFrame:
     return df.withColumn("class_index", F.col("label").cast("double").alias("class_index", metadata=meta))
 
 
+def train_forest_on(featurizer: PipelineModel, train: DataFrame, settings: ClassifierSettings):
+    """Fit the random forest on rows featurised by already-fitted feature stages."""
+    num_classes = settings.num_classes or (train.agg(F.max("label")).first()[0] + 1)
+    feats = _with_class_label(featurizer.transform(train.select(settings.text_col, "label")), num_classes)
+    feats = spread(feats.select("features", "class_index")).cache()
+    try:
+        return RandomForestClassifier(
+            featuresCol="features", labelCol="class_index", numTrees=settings.num_trees,
+            maxDepth=settings.max_depth, featureSubsetStrategy="sqrt", seed=settings.seed,
+            cacheNodeIds=True,
+        ).fit(feats)
+    finally:
+        feats.unpersist()
+
+
 def train_classifier(train: DataFrame, settings: ClassifierSettings | None = None) -> PipelineModel:
     """Fit features on ``train`` only, then the forest; returns one PipelineModel."""
     settings = settings or ClassifierSettings()
-    stages, _ = fit_feature_stages(train, settings)
-    num_classes = settings.num_classes or (train.agg(F.max("label")).first()[0] + 1)
-    featurizer = PipelineModel(stages)
-    feats = _with_class_label(featurizer.transform(train.select(settings.text_col, "label")), num_classes)
-    feats = feats.select("features", "class_index").cache()
-    forest = RandomForestClassifier(
-        featuresCol="features", labelCol="class_index", numTrees=settings.num_trees,
-        maxDepth=settings.max_depth, featureSubsetStrategy="sqrt", seed=settings.seed,
-        cacheNodeIds=True, subsamplingRate=1.0,
-    ).fit(feats)
-    feats.unpersist()
+    stages, vocab = fit_feature_stages(train, settings)
+    vocab.unpersist()
+    forest = train_forest_on(PipelineModel(stages), train, settings)
     return PipelineModel(stages + [forest])
 
 
@@ -126,13 +133,3 @@ def save_model(model: PipelineModel, dictionary: DataFrame, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, DataFrame]:
     return PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/dictionary")
-
-
-def stop_list(words: Iterable[str] | None) -> tuple[str, ...]:
-    return tuple(words) if words is not None else DEFAULT_STOP_WORDS
-
-
-__all__ = [
-    "ClassifierSettings", "Pipeline", "train_classifier", "predict", "top_class", "decode_labels",
-    "save_model", "load_model", "UNREADABLE",
-]
