@@ -133,14 +133,18 @@ def frequent_terms(clean_docs: DataFrame, min_share: float = 0.001, candidate_sh
     Pass 1 runs the bounded-memory frequent-items sketch (``freqItems``), which
     returns a superset of the terms above ``candidate_share`` of the tokens, at
     most ``1 / candidate_share`` of them.  Pass 2 counts only those candidates
-    (a broadcast semi join, so each task holds at most that many counters) and
-    keeps the ones above ``min_share``.
+    and, in the same aggregation, all other tokens as one NULL group, so each
+    task holds at most ``1 / candidate_share + 1`` counters and the total token
+    count needs no extra pass.
     """
     tokens = clean_docs.select(F.explode(tokens_col).alias("term"))
     spark = clean_docs.sparkSession
-    candidates = tokens.stat.freqItems(["term"], candidate_share).collect()[0][0]
-    cand_df = spark.createDataFrame([(t,) for t in candidates], "term string")
-    n_tokens = tokens.count()
-    counts = (tokens.join(F.broadcast(cand_df), "term", "left_semi")
-              .groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("est_count")))
-    return counts.filter(F.col("est_count") >= F.lit(n_tokens * min_share))
+    candidates = tokens.stat.freqItems(["term"], candidate_share).collect()[0][0]  # <= 1/candidate_share terms
+    cand_df = spark.createDataFrame([(t, True) for t in candidates], "term string, _cand boolean")
+    flagged = tokens.join(F.broadcast(cand_df), "term", "left")
+    counts = flagged.groupBy(F.when(F.col("_cand"), F.col("term")).alias("term")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("est_count"))
+    total = F.sum("est_count").over(Window.partitionBy())
+    return (counts.withColumn("_total", total)
+            .filter(F.col("term").isNotNull() & (F.col("est_count") >= F.col("_total") * F.lit(min_share)))
+            .select("term", "est_count"))

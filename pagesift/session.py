@@ -48,13 +48,23 @@ def build_session(app_name: str = "pagesift", master: str | None = None,
     return spark
 
 
+_PRIVATE_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for job output, creating a private one if unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or None
-    if root is None:
-        root = tempfile.mkdtemp(prefix="pagesift-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not root:
+        app = spark.sparkContext.applicationId
+        root = _PRIVATE_ROOTS.get(app)
+        if root is None:
+            root = _PRIVATE_ROOTS[app] = tempfile.mkdtemp(prefix="pagesift-")
+            try:
+                spark.conf.set(CHECKPOINT_CONF, root)
+            except Exception:
+                pass  # a core setting may be read-only at run time; the private root is remembered here
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
