@@ -78,12 +78,19 @@ def sample_documents(gold: DataFrame, n: int = 5, seed: int = 42, split: str = "
                      keep_text: bool = False) -> DataFrame:
     """Exactly ``n`` reproducible random usable documents of ``split``.
 
-    Candidates are distinct rows; the rank is the seeded MD5 of the path, so
-    the sample does not depend on partitioning, file order or executor count.
+    Candidates are distinct rows ranked by the seeded MD5 of the path (then by
+    text), so the sample does not depend on partitioning or file order.  The
+    n-th smallest distinct path hash is found first, on 32-byte hashes only;
+    just the rows at or below it (at most n paths and their copies) are then
+    de-duplicated and ordered, so full texts are never shuffled for the sample.
     """
-    candidates = usable(gold, split).select("image_path", "label", "category", TEXT).distinct()
-    return (candidates
-            .orderBy(seeded_md5("image_path", seed).asc(), F.col(TEXT).asc())
+    rows = usable(gold, split).withColumn("_h", seeded_md5("image_path", seed))
+    cutoff = rows.select("_h").distinct().orderBy("_h").limit(n).agg(F.max("_h")).first()[0]
+    if cutoff is None:
+        return rows.select("image_path", "label", "category", *([TEXT] if keep_text else [])).limit(0)
+    candidates = (rows.filter(F.col("_h") <= F.lit(cutoff))
+                  .select("_h", "image_path", "label", "category", TEXT).distinct())
+    return (candidates.orderBy(F.col("_h").asc(), F.col(TEXT).asc())
             .limit(n)
             .select("image_path", "label", "category", *([TEXT] if keep_text else [])))
 
@@ -128,3 +135,15 @@ def majority_class_baseline(gold: DataFrame) -> DataFrame:
         "majority_label", "test_n",
         F.when(F.col("test_n") > 0, hits / F.col("test_n")).otherwise(F.lit(0.0)).alias("accuracy"),
     )
+
+
+def path_text_conflicts(gold: DataFrame) -> DataFrame:
+    """Paths carrying more than one distinct non-NULL text, with row and text counts.
+
+    Texts are compared by their SHA-256, so the shuffle carries 64-character
+    digests instead of page texts; a path repeated many times is pre-reduced
+    per task by the two-phase distinct aggregation.
+    """
+    return (gold.groupBy("image_path")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(F.sha2(TEXT, 256)).alias("n_texts"))
+            .filter(F.col("n_texts") > 1))

@@ -93,3 +93,21 @@ def with_totals(counts: DataFrame) -> DataFrame:
             .select("split", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
     total = full.agg(F.lit("total").alias("split"), F.sum("n").cast("bigint").alias("n"))
     return full.unionByName(total)
+
+
+def resend_audit(valid: DataFrame) -> DataFrame:
+    """Per split: valid records, distinct paths, byte-identical and changed resends.
+
+    For a path with k records and d distinct payloads, k - 1 records are
+    resends, d - 1 of them changed the bytes and k - d repeated bytes already
+    sent.  Payloads are compared by SHA-256 digest; every split is reported.
+    """
+    per_path = valid.groupBy("split", "path").agg(
+        F.count(F.lit(1)).alias("k"), F.count_distinct(F.sha2("content", 256)).alias("d"))
+    per_split = per_path.groupBy("split").agg(
+        F.sum("k").alias("n_records"), F.count(F.lit(1)).alias("n_paths"),
+        F.sum(F.col("k") - F.col("d")).alias("identical_resends"),
+        F.sum(F.col("d") - F.lit(1)).alias("changed_resends"))
+    return (_all_splits(valid).join(per_split, "split", "left")
+            .select("split", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                               for c in ("n_records", "n_paths", "identical_resends", "changed_resends")]))

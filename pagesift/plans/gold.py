@@ -121,3 +121,14 @@ FROM m
 def usable_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.usable(gold(spark, tables_dir), "test")
 
+
+
+def gold_path_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold paths extracted more than once with different texts (re-extraction conflicts)."""
+    return cleaning.path_text_conflicts(gold(spark, tables_dir))
+
+
+GOLD_PATH_CONFLICTS_SQL = """
+SELECT image_path, count(*) AS n_rows, count(DISTINCT ocr_text) AS n_texts
+FROM gold_pages GROUP BY image_path HAVING count(DISTINCT ocr_text) > 1
+"""

@@ -41,3 +41,8 @@ def approx_distinct_landed_paths(spark: SparkSession, tables_dir: str) -> DataFr
 def topic_payload_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of image payload bytes per split."""
     return topic.payload_size_quantiles(_valid(spark, tables_dir))
+
+
+def topic_resend_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often image records were re-sent per split, and whether the resends changed the bytes."""
+    return topic.resend_audit(_valid(spark, tables_dir))

@@ -68,3 +68,24 @@ def test_landed_files_match_python(spark, request, which):
     landed = topic_ops.landed_files(topic_ops.valid_records(decoded)).collect()
     assert {r.path: bytes(r.content) for r in landed} == latest
     assert {r.path: r.n_writes for r in landed} == writes
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_resend_audit_matches_python(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    per_path = {}
+    for off, v in _records(tables_dir):
+        d = py_decode(v)
+        if d is not None:
+            per_path.setdefault(d[0], []).append(d[1])
+    want = {s: [0, 0, 0, 0] for s in SPLITS}
+    for path, payloads in per_path.items():
+        w = want[path.split("/")[0]]
+        k, distinct = len(payloads), len(set(payloads))
+        w[0] += k
+        w[1] += 1
+        w[2] += k - distinct
+        w[3] += distinct - 1
+    got = {r.split: [r.n_records, r.n_paths, r.identical_resends, r.changed_resends]
+           for r in topic.topic_resend_audit(spark, tables_dir).collect()}
+    assert got == want
