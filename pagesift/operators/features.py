@@ -118,9 +118,13 @@ def feature_shape(clean_docs: DataFrame, k: int = VOCAB_SIZE, tokens_col: str =
     )
 
 
-def approx_distinct_terms(clean_docs: DataFrame, group_col: str, rsd: float = 0.005,
+def approx_distinct_terms(clean_docs: DataFrame, group_col: str, rsd: float = 0.01,
                           tokens_col: str = "tokens") -> DataFrame:
-    """HyperLogLog++ estimate of distinct tokens per group (bounded memory per group)."""
+    """HyperLogLog++ estimate of distinct tokens per group (bounded memory per group).
+
+    rsd 0.01 means 2^14 registers per group: a standard error of about 0.8%,
+    so a 3% bound is almost four standard errors away.
+    """
     return (clean_docs.select(group_col, F.explode(tokens_col).alias("term"))
             .groupBy(group_col)
             .agg(F.approx_count_distinct("term", rsd).alias("n_terms")))

@@ -162,7 +162,11 @@ def _cross_validate(train: DataFrame, settings: clf.ClassifierSettings, refit: b
     out = scored[0]
     for s in scored[1:]:
         out = out.unionByName(s)
-    return metrics.fold_summary(out.select("fold", "label", "prediction"))
+    summary = metrics.fold_summary(out.select("fold", "label", "prediction"))
+    # k + 1 rows: materialise them so the cached folds can be released.
+    rows = summary.collect()
+    folded.unpersist()
+    return train.sparkSession.createDataFrame(rows, summary.schema)
 
 
 def cross_validate_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
