@@ -81,10 +81,11 @@ def run_routing(spark: SparkSession, tables_dir: str) -> str:
     """Classify and archive every inbound announcement; returns the state folder."""
     model, _ = classifier.trained_model(spark, tables_dir)
     state = new_run_dir(spark, "classify_and_route_inbound")
-    q = inbound.start_router(
+    queries = inbound.start_router(
         stream_table(spark, tables_dir, "inbound_events"), model, classifier.class_names(spark, tables_dir),
         read_table(spark, tables_dir, "landing_files"), f"{state}/archive_files", state)
-    q.awaitTermination()
+    for q in queries:
+        q.awaitTermination()
     return state
 
 

@@ -5,18 +5,19 @@ message per accepted image to the inbound topic.  The file source and the
 Parquet topic sink share one checkpoint, so a file is announced exactly once
 across restarts.
 
-Routing consumes the inbound topic with ``foreachBatch``:
+Routing consumes the inbound topic with two queries (one per sink):
 
 * announcements are parsed and resolved; the ones that cannot be routed (bad
   JSON, unsafe path, wrong extension, missing file, unreadable bytes) go to a
   reject table with a reason;
-* routed uploads are fetched by path, their text is extracted once and feeds
-  both the prediction and the archive folder (blank pages go to
-  ``unreadable``);
-* per archive path the first announcement by topic offset wins.  Earlier
-  winners are read back from the archive log, so a later record with the same
-  name and class is reported as a collision and changes nothing, and files are
-  created without overwriting;
+* routed uploads are fetched by path (a stream-static join with the upload
+  listing), their text is extracted once and feeds both the prediction and the
+  archive folder (blank pages go to ``unreadable``);
+* per archive path the first announcement by topic offset wins.  The winner
+  is kept in keyed streaming state (``applyInPandasWithState``), so a later
+  record with the same name and class is reported as a collision, changes
+  nothing, and the decision never re-reads the archive; files are created
+  without overwriting;
 * the archive log, collisions and rejects of a batch are written to
   ``batch_id=N`` folders with overwrite, so a replayed batch is idempotent.
 """
@@ -65,70 +66,134 @@ def announced_result(spark: SparkSession, topic_dir: str) -> DataFrame:
     return msgs.select(json_string(v, "file_path").alias("file_path"), json_string(v, "status").alias("status"))
 
 
-def _route_batch(model, names: DataFrame, listing: DataFrame, archive_root: str, state_dir: str,
-                 working_dir: str, engine) -> callable:
-    log_dir, collision_dir, reject_dir = (f"{state_dir}/{d}" for d in ("archive", "collisions", "rejects"))
-    uploads = listing.select(strip_file_scheme("path").alias("local_path"), "content")
+def _resolved(events: DataFrame, listing: DataFrame, working_dir: str) -> DataFrame:
+    parsed = routing.with_existence(routing.parse_inbound(events, working_dir), listing.select("path"))
+    return parsed.withColumn("reason", routing.route_reason(parsed))
+
+
+def _uploads(listing: DataFrame) -> DataFrame:
+    return listing.select(strip_file_scheme("path").alias("local_path"), "content")
+
+
+def classified_announcements(events: DataFrame, model, names: DataFrame, listing: DataFrame,
+                             working_dir: str, engine) -> DataFrame:
+    """Routable announcements with their archive folder, path, class and confidence.
+
+    Works on a stream or a batch: parsing, resolution, the stream-static
+    joins with the upload listing, text extraction and scoring are all
+    stateless.  Uploads whose bytes are unreadable are left out (they are
+    rejects); the page bytes are dropped once the text is extracted.
+    """
+    routed = _resolved(events, listing, working_dir).filter(F.col("reason").isNull()).join(_uploads(listing), "local_path")
+    text = ocr.extract_text(routed, engine).filter(F.col("error").isNull()).drop("content")
+    scored = clf.decode_labels(clf.predict(model, text), names)
+    blank = is_blank(strip_ws("raw_text"))
+    docs = scored.select(
+        "topic_offset", F.col("local_path").alias("source_path"), "file_name",
+        routing.archive_folder(F.col("category"), blank).alias("folder"),
+        F.when(blank, F.lit(clf.UNREADABLE)).otherwise(F.col("category")).alias("category"),
+        F.when(blank, F.lit(0.0)).otherwise(F.col("confidence")).alias("confidence"),
+    )
+    return routing.with_archive_path(docs, ARCHIVE_ROOT)
+
+
+def rejected_announcements(events: DataFrame, listing: DataFrame, working_dir: str, engine) -> DataFrame:
+    """Announcements that cannot be routed, plus routed uploads whose bytes are unreadable."""
+    resolved = _resolved(events, listing, working_dir)
+    rejects = resolved.filter(F.col("reason").isNotNull()).select("topic_offset", "value", "reason")
+    routed = resolved.filter(F.col("reason").isNull()).join(_uploads(listing), "local_path")
+    unreadable = ocr.extract_text(routed, engine).filter(F.col("error").isNotNull()).select(
+        "topic_offset", "value", F.concat(F.lit("upload is unreadable: "), F.col("error")).alias("reason"))
+    return rejects.unionByName(unreadable)
+
+
+FIRST_WINS_OUTPUT = ("archive_path string, folder string, source_path string, category string, "
+                     "confidence double, topic_offset bigint, winner_offset bigint, winner_source_path string")
+FIRST_WINS_STATE = "winner_offset bigint, winner_source_path string"
+
+
+def _first_wins(key, batches, state):
+    """Per archive path: the earliest announcement ever seen owns the path; the rest collide."""
+    import pandas as pd
+
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values("topic_offset", kind="stable")
+    if state.exists:
+        winner_offset, winner_source = state.get
+    else:
+        winner_offset, winner_source = int(pdf["topic_offset"].iloc[0]), pdf["source_path"].iloc[0]
+        state.update((winner_offset, winner_source))
+    yield pdf.assign(winner_offset=winner_offset, winner_source_path=winner_source)[
+        ["archive_path", "folder", "source_path", "category", "confidence", "topic_offset",
+         "winner_offset", "winner_source_path"]]
+
+
+def first_wins(docs: DataFrame) -> DataFrame:
+    """Tag each document with the first announcement of its archive path (keyed state).
+
+    The state per archive path is two small values (winning offset and source),
+    kept in the checkpointed state store, so the decision never re-reads the
+    archive and survives restarts.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    narrow = docs.select("archive_path", "folder", "source_path", "category", "confidence", "topic_offset")
+    return narrow.groupBy("archive_path").applyInPandasWithState(
+        _first_wins, FIRST_WINS_OUTPUT, FIRST_WINS_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def _archive_batch(listing: DataFrame, archive_root: str, state_dir: str):
+    log_dir, collision_dir = f"{state_dir}/archive", f"{state_dir}/collisions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = routing.with_existence(routing.parse_inbound(batch, working_dir), listing.select("path"))
-        resolved = parsed.withColumn("reason", routing.route_reason(parsed)).persist()
+        tagged = batch.persist()
         try:
-            routed = resolved.filter(F.col("reason").isNull()).join(uploads, "local_path")
-            text = ocr.extract_text(routed, engine)
-            unreadable = text.filter(F.col("error").isNotNull()).select(
-                "topic_offset", "value", F.concat(F.lit("upload is unreadable: "), F.col("error")).alias("reason"))
-            readable = text.filter(F.col("error").isNull())
-            scored = clf.decode_labels(clf.predict(model, readable), names)
-            blank = is_blank(strip_ws("raw_text"))
-            docs = scored.select(
-                "topic_offset", F.col("local_path").alias("source_path"), "file_name", "content",
-                routing.archive_folder(F.col("category"), blank).alias("folder"),
-                F.when(blank, F.lit(clf.UNREADABLE)).otherwise(F.col("category")).alias("category"),
-                F.when(blank, F.lit(0.0)).otherwise(F.col("confidence")).alias("confidence"),
-            )
-            docs = routing.with_archive_path(docs, ARCHIVE_ROOT).persist()
-            prior = (read_or_empty(spark, ARCHIVE_LOG_SCHEMA, log_dir).filter(F.col("batch_id") < batch_id)
-                     .select("archive_path", F.col("topic_offset").alias("winner_offset"),
-                             F.col("source_path").alias("winner_source_path")))
-            # First announcement per archive path: an aggregation (partial per task),
-            # not a window, so one popular file name does not land in one task.
-            cols = [c for c in docs.columns if c != "archive_path"]
-            batch_winners = (docs.groupBy("archive_path")
-                             .agg(F.min_by(F.struct(*cols), "topic_offset").alias("w"))
-                             .select("archive_path", "w.*"))
-            new = batch_winners.join(prior, "archive_path", "left_anti").persist()
-            owners = prior.unionByName(new.select("archive_path", F.col("topic_offset").alias("winner_offset"),
-                                                  F.col("source_path").alias("winner_source_path")))
-            collisions = (docs.join(owners, "archive_path")
-                          .filter(F.col("topic_offset") != F.col("winner_offset"))
-                          .select("topic_offset", "archive_path", "source_path", "winner_offset", "winner_source_path"))
+            winners = tagged.filter(F.col("topic_offset") == F.col("winner_offset"))
+            # The winners' bytes are fetched from the upload listing by path.
+            files = (winners.select("archive_path", "source_path")
+                     .join(_uploads(listing), F.col("source_path") == F.col("local_path")))
             rel = F.substring("archive_path", len(ARCHIVE_ROOT.rstrip("/")) + 2, 1 << 30)
-            write_files(new.select(rel.alias("path"), "content"), archive_root, overwrite=False)
-            (new.select("archive_path", "folder", "source_path", "category", "confidence", "topic_offset")
+            write_files(files.select(rel.alias("path"), "content"), archive_root, overwrite=False)
+            (winners.select("archive_path", "folder", "source_path", "category", "confidence", "topic_offset")
              .write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}"))
-            collisions.write.mode("overwrite").parquet(f"{collision_dir}/batch_id={batch_id}")
-            rejects = resolved.filter(F.col("reason").isNotNull()).select("topic_offset", "value", "reason")
-            rejects.unionByName(unreadable).write.mode("overwrite").parquet(f"{reject_dir}/batch_id={batch_id}")
-            new.unpersist()
-            docs.unpersist()
+            (tagged.filter(F.col("topic_offset") != F.col("winner_offset"))
+             .select("topic_offset", "archive_path", "source_path", "winner_offset", "winner_source_path")
+             .write.mode("overwrite").parquet(f"{collision_dir}/batch_id={batch_id}"))
         finally:
-            resolved.unpersist()
+            tagged.unpersist()
+
+    return handle
+
+
+def _rejects_batch(state_dir: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{state_dir}/rejects/batch_id={batch_id}")
 
     return handle
 
 
 def start_router(events_stream: DataFrame, model, names: DataFrame, listing: DataFrame, archive_root: str,
                  state_dir: str, working_dir: str = routing.WORKING_DIR, engine=None,
-                 available_now: bool = True) -> StreamingQuery:
-    """Classify and archive every routable announcement of ``events_stream``."""
+                 available_now: bool = True) -> list[StreamingQuery]:
+    """Classify and archive every routable announcement; reject the rest.
+
+    Two queries over the same topic, one per sink, each with its own
+    checkpoint: the archive (keyed first-wins state, files, archive log and
+    collisions) and the reject table.
+    """
     engine = engine or ocr.TextLayerEngine()
     ocr.require_engine(engine)
-    handler = _route_batch(model, names, listing, archive_root, state_dir, working_dir, engine)
-    writer = events_stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{state_dir}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+
+    def trigger(writer):
+        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+
+    tagged = first_wins(classified_announcements(events_stream, model, names, listing, working_dir, engine))
+    archive = trigger(tagged.writeStream.outputMode("append")
+                      .foreachBatch(_archive_batch(listing, archive_root, state_dir))
+                      .option("checkpointLocation", f"{state_dir}/checkpoint_archive")).start()
+    rejects = trigger(rejected_announcements(events_stream, listing, working_dir, engine).writeStream
+                      .foreachBatch(_rejects_batch(state_dir))
+                      .option("checkpointLocation", f"{state_dir}/checkpoint_rejects")).start()
+    return [archive, rejects]
 
 
 def archive_result(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -126,3 +126,26 @@ def test_land_and_catalogue_inverts_paths(spark, request, which):
     want = {("/data/raw/scans/" + r.path, r.split, r.slug, r.label) for r in batch.select("path", "split", "slug", "label").distinct().collect()}
     got = {(r.image_path, r.split, r.category, r.label) for r in manifest}
     assert got == want and len(manifest) == len(got)
+
+
+def test_routing_restart_keeps_first_winner(spark, sf001, tmp_path):
+    model, _ = classifier.trained_model(spark, sf001)
+    names = classifier.class_names(spark, sf001)
+    listing = read_table(spark, sf001, "landing_files")
+    files = split_table(f"{sf001}/inbound_events.parquet", str(tmp_path / "all"), 3, "topic_offset")
+    state = str(tmp_path / "state")
+    for upto in (1, 3):  # the second run resumes from the checkpointed state
+        folder = staged(tmp_path, files, upto)
+        stream = spark.readStream.schema(TOPIC).option("maxFilesPerTrigger", 1).parquet(folder)
+        for q in inbound.start_router(stream, model, names, listing, str(tmp_path / "archive"), state):
+            q.awaitTermination()
+    one_shot = streams.run_routing(spark, sf001)
+    def archived(s):
+        return sorted((r.archive_path, r.topic_offset) for r in inbound.archive_result(spark, s).collect())
+    def collided(s):
+        return sorted((r.topic_offset, r.winner_offset) for r in inbound.collision_result(spark, s).collect())
+    def rejected(s):
+        return sorted(r.topic_offset for r in inbound.reject_result(spark, s).collect())
+    assert archived(state) == archived(one_shot)
+    assert collided(state) == collided(one_shot)
+    assert rejected(state) == rejected(one_shot)
