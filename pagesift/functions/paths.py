@@ -84,6 +84,11 @@ def is_accepted_upload(name: Column | str, extensions=UPLOAD_EXTENSIONS) -> Colu
     return extension(name).isin(*extensions)
 
 
+def strip_authority(path: Column | str) -> Column:
+    """Drop a URI scheme and authority ('hdfs://host:port', 'file:') leaving the absolute path."""
+    return F.regexp_replace(F.regexp_replace(_col(path), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", ""), r"^file:", "")
+
+
 def strip_file_scheme(path: Column | str) -> Column:
     """Drop a leading 'file:' URI scheme."""
     return F.regexp_replace(_col(path), r"^file:", "")

@@ -18,6 +18,16 @@ class EmptyListingError(RuntimeError):
     """Raised when a listing or manifest holds no files."""
 
 
+def scan_files(spark: SparkSession, root: str) -> DataFrame:
+    """Recursive listing of every file under ``root`` (path, time, size), any extension.
+
+    Only file metadata is selected, so ``binaryFile`` reads no file contents.
+    Note that the file source skips empty files and names starting with '_' or '.'.
+    """
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+            .select("path", "modificationTime", "length"))
+
+
 def build_manifest(listing: DataFrame, root: str, path_col: str = "path") -> DataFrame:
     category, label = class_from_path(path_col)
     return listing.select(
@@ -45,6 +55,45 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+def fetch_from_storage(manifest: DataFrame, path_col: str = "image_path") -> DataFrame:
+    """Attach each file's bytes by reading its path from storage inside the tasks.
+
+    No shuffle: each task opens the file system once (``pyarrow.fs``, by URI)
+    and reads the files of its own rows in Arrow batches; a missing or
+    unreadable file gives NULL content and an ``fetch_error`` message.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType(manifest.schema.fields + [
+        T.StructField("content", T.BinaryType()), T.StructField("fetch_error", T.StringType())])
+
+    def read(batches):
+        from pyarrow import fs
+
+        cache = {}
+        for pdf in batches:
+            contents, errors = [], []
+            for path in pdf[path_col]:
+                try:
+                    if "://" in path and not path.startswith("file:"):
+                        scheme = path.split("://", 1)[0] + "://" + path.split("://", 1)[1].split("/", 1)[0]
+                        if scheme not in cache:
+                            cache[scheme] = fs.FileSystem.from_uri(path)[0]
+                        filesystem, local = cache[scheme], "/" + path.split("://", 1)[1].split("/", 1)[1]
+                    else:
+                        filesystem = cache.setdefault("local", fs.LocalFileSystem())
+                        local = path.removeprefix("file://").removeprefix("file:")
+                    with filesystem.open_input_stream(local) as fh:
+                        contents.append(fh.read())
+                    errors.append(None)
+                except Exception as exc:
+                    contents.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+            yield pdf.assign(content=contents, fetch_error=errors)
+
+    return manifest.mapInPandas(read, schema)
+
+
 def fetch_content(manifest: DataFrame, store: DataFrame, path_col: str = "image_path") -> DataFrame:
     """Attach each file's bytes by its path from a ``(path, content)`` store.
 

@@ -90,3 +90,21 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def union_fragments(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL by column name; duplicates stay and missing columns become NULL."""
+    if not frames:
+        raise ValueError("no fragments to union")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def read_labelled_splits(spark: SparkSession, paths_by_split: dict[str, str]) -> DataFrame:
+    """Read one labelled image set per split and tag each row with its split name."""
+    from pyspark.sql import functions as F
+
+    return union_fragments([spark.read.parquet(path).withColumn("split", F.lit(split))
+                            for split, path in paths_by_split.items()])
