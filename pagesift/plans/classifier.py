@@ -143,22 +143,33 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return after.select("image_path", F.coalesce(same, F.lit(False)).alias("same"))
 
 
-def _cross_validate(train: DataFrame, settings: clf.ClassifierSettings, refit: bool, k: int = 5) -> DataFrame:
+def _cross_validate(train: DataFrame, settings: clf.ClassifierSettings, refit: bool, k: int = 5,
+                    parallelism: int | None = None) -> DataFrame:
+    """Fit on k - 1 folds and score the held-out fold, k times; returns the fold summary.
+
+    The k fits are independent Spark jobs, so they are submitted from a small
+    driver thread pool (as MLlib's CrossValidator does with ``parallelism``);
+    the cluster interleaves their tasks instead of idling between the many
+    short jobs of level-by-level tree growing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     folded = cleaning.assign_folds(train.select("image_path", "label", "ocr_text"), k=k, seed=42).cache()
-    scored = []
     if refit:
-        for f in range(1, k + 1):
+        def fit_fold(f: int) -> DataFrame:
             model = clf.train_classifier(folded.filter(F.col("fold") != f), settings)
-            scored.append(clf.predict(model, folded.filter(F.col("fold") == f)))
+            return clf.predict(model, folded.filter(F.col("fold") == f))
     else:
         # Features fitted once on all training rows, then k forests on the folds.
         stages, _ = clf.fit_feature_stages(folded, settings)
         featurizer = PipelineModel(stages)
-        for f in range(1, k + 1):
-            train_part = folded.filter(F.col("fold") != f)
-            forest = clf.train_forest_on(featurizer, train_part, settings)
-            held = PipelineModel(stages + [forest])
-            scored.append(clf.predict(held, folded.filter(F.col("fold") == f)))
+
+        def fit_fold(f: int) -> DataFrame:
+            forest = clf.train_forest_on(featurizer, folded.filter(F.col("fold") != f), settings)
+            return clf.predict(PipelineModel(stages + [forest]), folded.filter(F.col("fold") == f))
+
+    with ThreadPoolExecutor(max_workers=parallelism or k) as pool:
+        scored = list(pool.map(fit_fold, range(1, k + 1)))
     out = scored[0]
     for s in scored[1:]:
         out = out.unionByName(s)

@@ -149,3 +149,21 @@ def test_routing_restart_keeps_first_winner(spark, sf001, tmp_path):
     assert archived(state) == archived(one_shot)
     assert collided(state) == collided(one_shot)
     assert rejected(state) == rejected(one_shot)
+
+
+def test_router_with_python_engine(spark, sf001, tmp_path):
+    """A Python text engine runs inside the streaming router too (made-up engine: UTF-8 decode)."""
+    from pagesift.operators import ocr
+
+    model, _ = classifier.trained_model(spark, sf001)
+    engine = ocr.PythonEngine(lambda: (lambda data: data.decode("utf-8")))
+    stream = spark.readStream.schema(TOPIC).parquet(staged(tmp_path, split_table(
+        f"{sf001}/inbound_events.parquet", str(tmp_path / "all"), 1, "topic_offset"), 1))
+    state = str(tmp_path / "state")
+    for q in inbound.start_router(stream, model, classifier.class_names(spark, sf001),
+                                  read_table(spark, sf001, "landing_files"), str(tmp_path / "archive"), state,
+                                  engine=engine):
+        q.awaitTermination()
+    one_shot = streams.run_routing(spark, sf001)
+    assert (sorted(r.archive_path for r in inbound.archive_result(spark, state).collect())
+            == sorted(r.archive_path for r in inbound.archive_result(spark, one_shot).collect()))
