@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from pagesift.functions.paths import strip_authority
 from pagesift.functions.prediction import format_result
