@@ -106,3 +106,14 @@ def test_fit_golden_sizes(spark):
     df = spark.createDataFrame([(762, 1000), (2000, 1000), (1700, 2200), (800, 1062), (5000, 2)], "width int, height int")
     got = [(r.out_width, r.out_height) for r in ingest.fitted_sizes(df).collect()]
     assert got == [(762, 1000), (1000, 500), (772, 1000), (753, 999), (1000, 1)]
+
+
+def test_capped_publish_counts_seen_rows(spark, sf001):
+    prepared = publish.prepared_scans(spark, sf001, cap=2)
+    rows = prepared.select("split", "id").collect()
+    per_split = {}
+    for r in rows:
+        per_split.setdefault(r.split, set()).add(r.id)
+    assert all(ids <= {0, 1} for ids in per_split.values())
+    sizes = {r.split: r["count"] for r in scans.scans(spark, sf001).groupBy("split").count().collect()}
+    assert {s: len(v) for s, v in per_split.items()} == {s: min(2, n) for s, n in sizes.items()}
