@@ -30,7 +30,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import DEFAULT_STOP_WORDS, tokenize_sql
+from pagesift.functions.text import DEFAULT_STOP_WORDS, tokenize, tokenize_sql
 from pagesift.operators import features
 from pagesift.operators.partitioning import spread
 
@@ -51,12 +51,23 @@ class ClassifierSettings:
     num_classes: int | None = None
 
 
-def fit_feature_stages(train: DataFrame, settings: ClassifierSettings) -> tuple[list, DataFrame]:
-    """Fit vocabulary and IDF on ``train`` and return the feature stages and the vocabulary."""
-    docs = features.with_tokens(train, settings.text_col, settings.stop_words)
-    vocab = features.fit_vocabulary(docs, settings.vocab_size).cache()
-    n_docs = train.count()
-    idf = features.fit_idf(vocab, n_docs)
+def tokenized(docs: DataFrame, settings: ClassifierSettings) -> DataFrame:
+    """``docs`` with a ``tokens`` column, spread over the cluster's cores.
+
+    Persist the result when it feeds several passes (vocabulary, document
+    count, forest features) so the text is tokenised once.
+    """
+    return spread(docs).withColumn("tokens", tokenize(settings.text_col, settings.stop_words))
+
+
+def fit_feature_stages(docs: DataFrame, settings: ClassifierSettings) -> tuple[list, DataFrame]:
+    """Fit vocabulary and IDF on ``docs`` (with a ``tokens`` column) and return the feature stages.
+
+    Stage 0 tokenises raw text, so the fitted pipeline scores text directly;
+    stages 1-3 are what ``featurize_tokens`` applies to already tokenised rows.
+    """
+    vocab = features.fit_vocabulary(docs, settings.vocab_size)
+    idf = features.fit_idf(vocab, docs.count())
     rows = idf.orderBy("index").select("term", "idf").collect()  # at most vocab_size rows
     terms = [r.term for r in rows] or ["\u0000"]
     weights = [r.idf for r in rows] or [0.0]
@@ -70,21 +81,28 @@ def fit_feature_stages(train: DataFrame, settings: ClassifierSettings) -> tuple[
     return stages, vocab
 
 
+def featurize_tokens(stages: list, docs: DataFrame) -> DataFrame:
+    """Apply the count, IDF and L2 stages to rows that already carry ``tokens``."""
+    return PipelineModel(stages[1:]).transform(docs)
+
+
 def _with_class_label(df: DataFrame, num_classes: int) -> DataFrame:
     meta = {"ml_attr": {"type": "nominal", "num_vals": int(num_classes), "name": "class_index"}}
     return df.withColumn("class_index", F.col("label").cast("double").alias("class_index", metadata=meta))
 
 
-def train_forest_on(featurizer: PipelineModel, train: DataFrame, settings: ClassifierSettings):
-    """Fit the random forest on rows featurised by already-fitted feature stages."""
-    num_classes = settings.num_classes or (train.agg(F.max("label")).first()[0] + 1)
-    feats = _with_class_label(featurizer.transform(train.select(settings.text_col, "label")), num_classes)
-    feats = spread(feats.select("features", "class_index")).cache()
+def train_forest(stages: list, docs: DataFrame, settings: ClassifierSettings):
+    """Fit the random forest on tokenised rows featurised by already-fitted stages."""
+    num_classes = settings.num_classes or (docs.agg(F.max("label")).first()[0] + 1)
+    feats = _with_class_label(featurize_tokens(stages, docs), num_classes)
+    feats = feats.select("features", "class_index").persist()
     try:
         return RandomForestClassifier(
             featuresCol="features", labelCol="class_index", numTrees=settings.num_trees,
             maxDepth=settings.max_depth, featureSubsetStrategy="sqrt", seed=settings.seed,
-            cacheNodeIds=True,
+            # Node ids are cached with the data and up to 1 GB of split
+            # statistics are gathered per pass, so deep trees need fewer passes.
+            cacheNodeIds=True, maxMemoryInMB=1024,
         ).fit(feats)
     finally:
         feats.unpersist()
@@ -93,9 +111,12 @@ def train_forest_on(featurizer: PipelineModel, train: DataFrame, settings: Class
 def train_classifier(train: DataFrame, settings: ClassifierSettings | None = None) -> PipelineModel:
     """Fit features on ``train`` only, then the forest; returns one PipelineModel."""
     settings = settings or ClassifierSettings()
-    stages, vocab = fit_feature_stages(train, settings)
-    vocab.unpersist()
-    forest = train_forest_on(PipelineModel(stages), train, settings)
+    docs = tokenized(train.select(settings.text_col, "label"), settings).persist()
+    try:
+        stages, _ = fit_feature_stages(docs, settings)
+        forest = train_forest(stages, docs, settings)
+    finally:
+        docs.unpersist()
     return PipelineModel(stages + [forest])
 
 

@@ -154,19 +154,22 @@ def _cross_validate(train: DataFrame, settings: clf.ClassifierSettings, refit: b
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    folded = cleaning.assign_folds(train.select("image_path", "label", "ocr_text"), k=k, seed=42).cache()
+    folded = clf.tokenized(cleaning.assign_folds(train.select("image_path", "label", "ocr_text"), k=k, seed=42),
+                           settings).persist()
+    held_out = folded.drop("tokens")
     if refit:
         def fit_fold(f: int) -> DataFrame:
-            model = clf.train_classifier(folded.filter(F.col("fold") != f), settings)
-            return clf.predict(model, folded.filter(F.col("fold") == f))
+            part = folded.filter(F.col("fold") != f)
+            stages, _ = clf.fit_feature_stages(part, settings)
+            model = PipelineModel(stages + [clf.train_forest(stages, part, settings)])
+            return clf.predict(model, held_out.filter(F.col("fold") == f))
     else:
         # Features fitted once on all training rows, then k forests on the folds.
         stages, _ = clf.fit_feature_stages(folded, settings)
-        featurizer = PipelineModel(stages)
 
         def fit_fold(f: int) -> DataFrame:
-            forest = clf.train_forest_on(featurizer, folded.filter(F.col("fold") != f), settings)
-            return clf.predict(PipelineModel(stages + [forest]), folded.filter(F.col("fold") == f))
+            forest = clf.train_forest(stages, folded.filter(F.col("fold") != f), settings)
+            return clf.predict(PipelineModel(stages + [forest]), held_out.filter(F.col("fold") == f))
 
     with ThreadPoolExecutor(max_workers=parallelism or k) as pool:
         scored = list(pool.map(fit_fold, range(1, k + 1)))
