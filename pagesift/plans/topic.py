@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagesift.operators import ingest, topic
 from pagesift.sources.tables import read_table
@@ -46,3 +47,10 @@ def topic_payload_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 def topic_resend_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often image records were re-sent per split, and whether the resends changed the bytes."""
     return topic.resend_audit(_valid(spark, tables_dir))
+
+
+def image_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Image-topic records that cannot be landed, counted by reason (first failing rule)."""
+    decoded = topic.decode_image_messages(image_topic(spark, tables_dir), keep=("value",))
+    return (topic.rejected_records(decoded).groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("topic_offset").alias("first_offset")))

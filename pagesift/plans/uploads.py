@@ -61,3 +61,16 @@ def quarantine_inbound_events(spark: SparkSession, tables_dir: str) -> DataFrame
     df = resolved_inbound(spark, tables_dir)
     reason = routing.route_reason(df)
     return df.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select("topic_offset", "value", "reason")
+
+
+def inbound_reannouncements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files announced more than once on the inbound topic, with first and last offsets.
+
+    Announcements are grouped by their resolved local path, so the relative,
+    absolute and 'file:' spellings of one upload count together.
+    """
+    parsed = routing.parse_inbound(inbound_events(spark, tables_dir)).filter(F.col("parse_error").isNull())
+    return (parsed.groupBy("local_path")
+            .agg(F.count(F.lit(1)).alias("n_announcements"),
+                 F.min("topic_offset").alias("first_offset"), F.max("topic_offset").alias("last_offset"))
+            .filter(F.col("n_announcements") > 1))

@@ -129,3 +129,17 @@ def test_inbound_resolution_matches_python(spark, request, which):
     assert got == want
     q = uploads.quarantine_inbound_events(spark, tables_dir).collect()
     assert {r.topic_offset for r in q} == rejected and all(r.reason for r in q)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_reannouncements_match_python(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    seen = {}
+    for r in rows(tables_dir, "inbound_events"):
+        res = py_resolve(r["value"], set())
+        if res is not None:
+            seen.setdefault(res[1], []).append(r["topic_offset"])
+    want = {p: (len(o), min(o), max(o)) for p, o in seen.items() if len(o) > 1}
+    got = {r.local_path: (r.n_announcements, r.first_offset, r.last_offset)
+           for r in uploads.inbound_reannouncements(spark, tables_dir).collect()}
+    assert got == want

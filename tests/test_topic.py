@@ -89,3 +89,8 @@ def test_resend_audit_matches_python(spark, request, which):
     got = {r.split: [r.n_records, r.n_paths, r.identical_resends, r.changed_resends]
            for r in topic.topic_resend_audit(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_reject_reasons_cover_all_rejects(spark, odd_dir):
+    total = sum(r.n for r in topic.image_reject_reasons(spark, odd_dir).collect())
+    assert total == sum(1 for _, v in _records(odd_dir) if py_decode(v) is None)
