@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pagesift.functions.text import DEFAULT_STOP_WORDS, tokenize, tokenize_sql
 from pagesift.operators import features
 from pagesift.operators.partitioning import spread
+from pagesift.session import work_root
 
 NUM_TREES = 100
 MAX_DEPTH = 30
@@ -111,6 +112,9 @@ def train_forest(stages: list, docs: DataFrame, settings: ClassifierSettings):
 def train_classifier(train: DataFrame, settings: ClassifierSettings | None = None) -> PipelineModel:
     """Fit features on ``train`` only, then the forest; returns one PipelineModel."""
     settings = settings or ClassifierSettings()
+    # Tree growing checkpoints its node-id cache every 10 passes into the
+    # shared checkpoint folder, cutting the lineage on long fits.
+    work_root(train.sparkSession)
     docs = tokenized(train.select(settings.text_col, "label"), settings).persist()
     try:
         stages, _ = fit_feature_stages(docs, settings)

@@ -154,6 +154,7 @@ def _cross_validate(train: DataFrame, settings: clf.ClassifierSettings, refit: b
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    work_root(train.sparkSession)
     folded = clf.tokenized(cleaning.assign_folds(train.select("image_path", "label", "ocr_text"), k=k, seed=42),
                            settings).persist()
     held_out = folded.drop("tokens")
