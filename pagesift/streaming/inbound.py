@@ -202,7 +202,13 @@ def archive_result(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def collision_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_or_empty(spark, COLLISION_SCHEMA, f"{state_dir}/collisions").drop("batch_id")
+    """Announcements not archived because their archive path was already taken.
+
+    ``same_source`` tells a re-announcement of the very file that holds the
+    path apart from a different upload that happens to share name and class.
+    """
+    collisions = read_or_empty(spark, COLLISION_SCHEMA, f"{state_dir}/collisions").drop("batch_id")
+    return collisions.withColumn("same_source", F.col("source_path") == F.col("winner_source_path"))
 
 
 def reject_result(spark: SparkSession, state_dir: str) -> DataFrame:
