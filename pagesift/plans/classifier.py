@@ -24,11 +24,14 @@ from pagesift.sources.tables import read_table, table_path
 
 _LOADED: dict[str, tuple[PipelineModel, DataFrame]] = {}
 
+# Part of the model-store key: bump when the saved pipeline's stages change.
+MODEL_FORMAT = 2
+
 
 def _fingerprint(spark: SparkSession, path: str, settings: clf.ClassifierSettings) -> str:
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
                .select("path", "length", "modificationTime").orderBy("path").collect())
-    text = "|".join(f"{r.path}:{r.length}:{r.modificationTime}" for r in listing) + repr(settings)
+    text = "|".join(f"{r.path}:{r.length}:{r.modificationTime}" for r in listing) + repr(settings) + f"|v{MODEL_FORMAT}"
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:24]
 
 
