@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import DEFAULT_STOP_WORDS, tokenize
+from pagesift.operators.partitioning import spread
 
 VOCAB_SIZE = 5000
 
 
 def with_tokens(df: DataFrame, text_col: str = "ocr_text", stop_words: Iterable[str] | None = DEFAULT_STOP_WORDS,
                 out: str = "tokens") -> DataFrame:
-    return df.withColumn(out, tokenize(text_col, stop_words))
+    """Add the token array; tokenising is CPU work, so a one-task input is spread first."""
+    return spread(df).withColumn(out, tokenize(text_col, stop_words))
 
 
 def term_stats(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
