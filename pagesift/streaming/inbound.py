@@ -34,7 +34,7 @@ from pagesift.functions.wire import encode_inbound_message, parse_json_object, j
 from pagesift.operators import model as clf
 from pagesift.operators import ocr, routing
 from pagesift.sources.blobs import write_files
-from pagesift.streaming.sinks import read_or_empty
+from pagesift.streaming.sinks import read_or_empty, start_with_state_partitions
 
 ARCHIVE_LOG_SCHEMA = ("archive_path string, folder string, source_path string, category string, "
                       "confidence double, topic_offset bigint, batch_id bigint")
@@ -173,7 +173,7 @@ def _rejects_batch(state_dir: str):
 
 def start_router(events_stream: DataFrame, model, names: DataFrame, listing: DataFrame, archive_root: str,
                  state_dir: str, working_dir: str = routing.WORKING_DIR, engine=None,
-                 available_now: bool = True) -> list[StreamingQuery]:
+                 available_now: bool = True, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Classify and archive every routable announcement; reject the rest.
 
     Two queries over the same topic, one per sink, each with its own
@@ -187,9 +187,11 @@ def start_router(events_stream: DataFrame, model, names: DataFrame, listing: Dat
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
     tagged = first_wins(classified_announcements(events_stream, model, names, listing, working_dir, engine))
-    archive = trigger(tagged.writeStream.outputMode("append")
-                      .foreachBatch(_archive_batch(listing, archive_root, state_dir))
-                      .option("checkpointLocation", f"{state_dir}/checkpoint_archive")).start()
+    archive = start_with_state_partitions(
+        trigger(tagged.writeStream.outputMode("append")
+                .foreachBatch(_archive_batch(listing, archive_root, state_dir))
+                .option("checkpointLocation", f"{state_dir}/checkpoint_archive")),
+        events_stream.sparkSession, state_partitions)
     rejects = trigger(rejected_announcements(events_stream, listing, working_dir, engine).writeStream
                       .foreachBatch(_rejects_batch(state_dir))
                       .option("checkpointLocation", f"{state_dir}/checkpoint_rejects")).start()
@@ -215,7 +217,8 @@ def reject_result(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_or_empty(spark, REJECT_SCHEMA, f"{state_dir}/rejects").drop("batch_id")
 
 
-def start_route_counts(spark: SparkSession, state_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_route_counts(spark: SparkSession, state_dir: str, available_now: bool = True,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Running count of distinct archived paths per folder, reading the archive log as a stream.
 
     ``dropDuplicates`` on the archive path keeps the count exact even if a
@@ -232,7 +235,7 @@ def start_route_counts(spark: SparkSession, state_dir: str, available_now: bool
     writer = (counts.writeStream.outputMode("complete").foreachBatch(snapshot)
               .option("checkpointLocation", f"{state_dir}/route_counts_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def route_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:

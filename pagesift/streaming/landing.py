@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagesift.operators import topic
 from pagesift.sources.blobs import make_dirs, write_files
-from pagesift.streaming.sinks import read_or_empty
+from pagesift.streaming.sinks import read_or_empty, start_with_state_partitions
 
 LOG_SCHEMA = ("path string, split string, category string, label int, id bigint, "
               "content binary, topic_offset bigint, n_writes bigint, batch_id bigint")
@@ -82,7 +82,8 @@ def rejected_result(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_or_empty(spark, REJECT_SCHEMA, f"{state_dir}/rejects").drop("batch_id")
 
 
-def start_split_counts(topic_stream: DataFrame, state_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_split_counts(topic_stream: DataFrame, state_dir: str, available_now: bool = True,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Running count of valid records per split (resends counted), checkpointed state.
 
     A stateful streaming aggregation in complete mode; every trigger replaces
@@ -98,7 +99,7 @@ def start_split_counts(topic_stream: DataFrame, state_dir: str, available_now: b
     writer = (counts.writeStream.outputMode("complete").foreachBatch(snapshot)
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_state_partitions(writer, topic_stream.sparkSession, state_partitions)
 
 
 def split_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -13,3 +13,21 @@ def read_or_empty(spark: SparkSession, schema: str, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+def start_with_state_partitions(writer, spark: SparkSession, partitions: int | None):
+    """Start a stateful streaming query with ``partitions`` state-store partitions.
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in the
+    checkpoint; AQE does not resize state.  Size it to the cluster (default:
+    its core count) rather than to whatever the session's batch setting is.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
