@@ -1,4 +1,4 @@
-"""Fragments shared by the reference SQL queries (DuckDB dialect)."""
+"""Fragments shared by the expected-result SQL queries (DuckDB dialect)."""
 
 from __future__ import annotations
 

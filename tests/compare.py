@@ -1,4 +1,4 @@
-"""Compare a Spark result with a reference SQL query run by DuckDB on the same tables."""
+"""Compare a Spark result with an expected-result SQL query run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Gold-table reports and text features against their reference SQL."""
+"""Gold-table reports and text features against their expected-result SQL."""
 
 import pytest
 

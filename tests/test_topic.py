@@ -12,7 +12,7 @@ SPLITS = {"train", "test", "validation"}
 
 
 def py_decode(value):
-    """Reference validity rule, written directly in Python."""
+    """The validity rule, written directly in Python."""
     try:
         obj = json.loads(bytes(value).decode("utf-8"))
     except (UnicodeDecodeError, ValueError):
