@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pagesift.functions.text import is_blank, snippet, strip_ws
 from pagesift.operators import catalogue, ocr
 from pagesift.operators import model as clf
+from pagesift.plans.sqltext import clean_line
 from pagesift.plans import classifier
 from pagesift.session import work_root
 from pagesift.sources.tables import read_table
@@ -56,6 +57,24 @@ FROM l
 """
 
 
+EXTRACT_TEXT_GOLD_SQL = f"""
+WITH l AS (SELECT path, content, substr(path, {len(RAW_ZONE_ROOT) + 2}) AS rel,
+                  regexp_extract(path, '(?:^|/)([^/]+)_class_([0-9]+)(?:/|$)', 1) AS cls,
+                  regexp_extract(path, '(?:^|/)([^/]+)_class_([0-9]+)(?:/|$)', 2) AS num,
+                  try(decode(content)) AS txt
+           FROM raw_files)
+SELECT path AS image_path,
+       CASE WHEN starts_with(path, '{RAW_ZONE_ROOT}/') AND contains(rel, '/')
+                 AND split_part(rel, '/', 1) IN ('train', 'test', 'validation')
+            THEN split_part(rel, '/', 1) END AS split,
+       lower(replace(cls, ' ', '_')) AS category,
+       TRY_CAST(NULLIF(num, '') AS INTEGER) AS label,
+       coalesce({clean_line('txt')}, '') AS ocr_text,
+       CASE WHEN txt IS NULL THEN 'page content is not valid UTF-8' END AS error
+FROM l
+"""
+
+
 def extract_text_gold(spark: SparkSession, tables_dir: str, engine=None,
                       root: str = RAW_ZONE_ROOT) -> DataFrame:
     """Catalogue, fetch each page by path, extract its text and write the gold table.

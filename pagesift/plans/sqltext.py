@@ -27,3 +27,26 @@ def tokens(col: str = "ocr_text") -> str:
 def usable_where(split: str | None = None) -> str:
     cond = f"NOT {blank()} AND label IS NOT NULL"
     return cond + (f" AND split = '{split}'" if split else "")
+
+
+def utf8(col: str) -> str:
+    """Bytes decoded as UTF-8, NULL when invalid."""
+    return f"try(decode({col}))"
+
+
+def clean_line(text: str) -> str:
+    """Strip the white-space set from both ends, then line feeds to spaces."""
+    return f"replace(trim({text}, '{WHITESPACE}'), chr(10), ' ')"
+
+
+def inbound_resolved(working_dir: str = "/srv/intake") -> str:
+    """CTE chain ending in ``n``: parseable announcements with local path, name and safety."""
+    return f"""e AS (SELECT topic_offset, {utf8('value')} AS s FROM inbound_events),
+j AS (SELECT topic_offset, s FROM e
+      WHERE s IS NOT NULL AND json_valid(s) AND json_type(s::JSON) = 'OBJECT'
+        AND json_type(s::JSON, '$.file_path') = 'VARCHAR'),
+f AS (SELECT topic_offset, json_extract_string(s, '$.file_path') AS file_path FROM j),
+r AS (SELECT topic_offset, file_path, regexp_replace(file_path, '^file:', '') AS p FROM f WHERE file_path <> ''),
+n AS (SELECT topic_offset, file_path,
+             CASE WHEN starts_with(p, '/') THEN p ELSE '{working_dir.rstrip('/')}/' || p END AS local_path
+      FROM r)"""

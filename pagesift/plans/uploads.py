@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import decode_utf8, normalize_text, snippet, strip_ws
+from pagesift.functions.text import WHITESPACE, decode_utf8, normalize_text, snippet, strip_ws
 from pagesift.operators import routing
+from pagesift.plans.sqltext import clean_line, inbound_resolved, utf8
 from pagesift.sources.tables import read_table
 
 WORKING_DIR = routing.WORKING_DIR
@@ -25,6 +26,11 @@ def normalize_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_files(spark, tables_dir).select("path", normalize_text(decode_utf8("content")).alias("text"))
 
 
+NORMALIZE_PAGE_TEXT_SQL = f"""
+SELECT path, {clean_line(utf8('content'))} AS text FROM landing_files
+"""
+
+
 def text_snippets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 300 characters of each readable upload's text, with '...' when cut."""
     text = decode_utf8("content")
@@ -32,6 +38,13 @@ def text_snippets(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("path", snippet(strip_ws(text)).alias("snippet")))
 
 
+TEXT_SNIPPETS_SQL = f"""
+WITH t AS (SELECT path, trim({utf8('content')}, '{WHITESPACE}') AS s FROM landing_files
+           WHERE {utf8('content')} IS NOT NULL)
+SELECT path, CASE WHEN length(s) > 300 THEN substr(s, 1, 300) || '...' ELSE s END AS snippet FROM t
+"""
+
+
 def accept_upload_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each upload is an accepted image (jpg, jpeg or png, any case)."""
     return routing.accept_upload_types(landing_files(spark, tables_dir).select("path"))
@@ -56,6 +69,18 @@ def resolve_inbound_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("topic_offset", "file_path", "local_path", "file_name", "safe", "accepted", "exists"))
 
 
+RESOLVE_INBOUND_PATHS_SQL = f"""
+WITH {inbound_resolved()},
+m AS (SELECT *, regexp_extract(local_path, '([^/]*)$', 1) AS file_name,
+             NOT list_contains(string_split(local_path, '/'), '..') AS safe FROM n)
+SELECT topic_offset, file_path, local_path, file_name, safe,
+       safe AND (CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1))
+                      ELSE '' END) IN ('jpg', 'jpeg', 'png') AS accepted,
+       local_path IN (SELECT regexp_replace(path, '^file:', '') FROM landing_files) AS "exists"
+FROM m
+"""
+
+
 def quarantine_inbound_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Announcements that cannot be routed, with the raw record and a reason."""
     df = resolved_inbound(spark, tables_dir)
@@ -74,3 +99,10 @@ def inbound_reannouncements(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_announcements"),
                  F.min("topic_offset").alias("first_offset"), F.max("topic_offset").alias("last_offset"))
             .filter(F.col("n_announcements") > 1))
+
+
+INBOUND_REANNOUNCEMENTS_SQL = f"""
+WITH {inbound_resolved()}
+SELECT local_path, count(*) AS n_announcements, min(topic_offset) AS first_offset, max(topic_offset) AS last_offset
+FROM n GROUP BY local_path HAVING count(*) > 1
+"""

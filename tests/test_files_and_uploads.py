@@ -143,3 +143,19 @@ def test_reannouncements_match_python(spark, request, which):
     got = {r.local_path: (r.n_announcements, r.first_offset, r.last_offset)
            for r in uploads.inbound_reannouncements(spark, tables_dir).collect()}
     assert got == want
+
+
+SQL_CASES = [
+    (uploads.normalize_page_text, uploads.NORMALIZE_PAGE_TEXT_SQL),
+    (uploads.text_snippets, uploads.TEXT_SNIPPETS_SQL),
+    (uploads.resolve_inbound_paths, uploads.RESOLVE_INBOUND_PATHS_SQL),
+    (uploads.inbound_reannouncements, uploads.INBOUND_REANNOUNCEMENTS_SQL),
+    (raw_zone.extract_text_gold, raw_zone.EXTRACT_TEXT_GOLD_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_upload_jobs_match_sql(spark, request, which, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_same(job(spark, tables_dir), sql, tables_dir)
