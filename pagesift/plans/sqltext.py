@@ -50,3 +50,39 @@ r AS (SELECT topic_offset, file_path, regexp_replace(file_path, '^file:', '') AS
 n AS (SELECT topic_offset, file_path,
              CASE WHEN starts_with(p, '/') THEN p ELSE '{working_dir.rstrip('/')}/' || p END AS local_path
       FROM r)"""
+
+
+def image_decoded() -> str:
+    """CTE chain ending in ``x``: image-topic records with typed fields, n_bytes and first error."""
+    def integer(field, sql_type):
+        return (f"CASE WHEN is_obj AND json_type(j, '$.{field}') IN ('UBIGINT', 'BIGINT') "
+                f"THEN TRY_CAST(json_extract(j, '$.{field}') AS {sql_type}) END AS {field}")
+
+    def string(field, alias=None):
+        return (f"CASE WHEN is_obj AND json_type(j, '$.{field}') = 'VARCHAR' "
+                f"THEN json_extract_string(j, '$.{field}') END AS {alias or field}")
+
+    return f"""e AS (SELECT topic_offset, value, {utf8('value')} AS s FROM image_topic),
+v AS (SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) THEN s::JSON END AS j FROM e),
+o AS (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_obj FROM v),
+t AS (SELECT topic_offset, value, s, j, is_obj, {integer('id', 'BIGINT')}, {string('split')},
+             {integer('label', 'INTEGER')}, {string('category')}, {integer('width', 'INTEGER')},
+             {integer('height', 'INTEGER')}, {string('image_bytes', 'img')} FROM o),
+d AS (SELECT *, CASE WHEN img IS NOT NULL AND NOT regexp_matches(img, '[^\\x00-\\xff]')
+                     THEN length(img)::BIGINT END AS n_bytes FROM t),
+x AS (SELECT *, CASE
+        WHEN s IS NULL THEN 'value is not valid UTF-8'
+        WHEN j IS NULL THEN 'value is not JSON'
+        WHEN NOT is_obj THEN 'value is not a JSON object'
+        WHEN id IS NULL THEN 'id is missing or not an integer'
+        WHEN id < 0 THEN 'id is negative'
+        WHEN label IS NULL THEN 'label is missing or not an integer'
+        WHEN label < 0 THEN 'label is negative'
+        WHEN split IS NULL OR split NOT IN ('train', 'test', 'validation') THEN 'split is missing or unknown'
+        WHEN category IS NULL OR length(category) = 0 OR contains(category, '/') OR contains(category, '\\')
+             OR contains(category, '..') THEN 'category is missing, empty or unsafe'
+        WHEN img IS NULL THEN 'image_bytes is missing or not a string'
+        WHEN n_bytes IS NULL THEN 'image_bytes has a character above U+00FF'
+      END AS error FROM d),
+ok AS (SELECT *, lower(replace(category, ' ', '_')) AS slug FROM x WHERE error IS NULL),
+splits AS (SELECT * FROM (VALUES ('train'), ('test'), ('validation')) sp(split))"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pagesift.operators import catalogue, ingest
 from pagesift.plans import classifier
+from pagesift.plans.sqltext import image_decoded
 from pagesift.session import new_run_dir
 from pagesift.sources.tables import read_table, stream_table
 from pagesift.streaming import inbound, landing
@@ -51,6 +52,13 @@ def stream_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.split_counts_result(spark, state)
 
 
+STREAM_SPLIT_COUNTS_SQL = f"""
+WITH {image_decoded()},
+c AS (SELECT splits.split, count(ok.topic_offset) AS n FROM splits LEFT JOIN ok USING (split) GROUP BY splits.split)
+SELECT split, n FROM c UNION ALL SELECT 'total', sum(n)::BIGINT FROM c
+"""
+
+
 def land_and_catalogue(spark: SparkSession, tables_dir: str, root: str = RAW_ROOT) -> DataFrame:
     """Land the image topic, then catalogue the landed files into a manifest.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.operators import ingest, topic
+from pagesift.plans.sqltext import image_decoded
 from pagesift.sources.tables import read_table
 
 
@@ -54,3 +55,38 @@ def image_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = topic.decode_image_messages(image_topic(spark, tables_dir), keep=("value",))
     return (topic.rejected_records(decoded).groupBy("reason")
             .agg(F.count(F.lit(1)).alias("n"), F.min("topic_offset").alias("first_offset")))
+
+
+DECODE_IMAGE_MESSAGES_SQL = f"""
+WITH {image_decoded()}
+SELECT topic_offset, id, split, label, category, width, height, n_bytes, error IS NULL AS valid, error FROM x
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+WITH {image_decoded()}
+SELECT topic_offset, value, error AS reason FROM x WHERE error IS NOT NULL
+"""
+
+IMAGE_REJECT_REASONS_SQL = f"""
+WITH {image_decoded()}
+SELECT error AS reason, count(*) AS n, min(topic_offset) AS first_offset FROM x WHERE error IS NOT NULL GROUP BY error
+"""
+
+LANDED_FOLDER_COUNTS_SQL = f"""
+WITH {image_decoded()},
+p AS (SELECT split, slug, label, count(DISTINCT id) AS n FROM ok GROUP BY split, slug, label)
+SELECT splits.split, c.label, c.category, coalesce(p.n, 0)::BIGINT AS n_files
+FROM class_names c CROSS JOIN splits
+LEFT JOIN p ON p.split = splits.split AND p.slug = c.category AND p.label = c.label
+"""
+
+TOPIC_RESEND_AUDIT_SQL = f"""
+WITH {image_decoded()},
+pp AS (SELECT split, split || '/' || slug || '_class_' || label || '/img_' || id || '.jpg' AS path,
+              count(*) AS k, count(DISTINCT img) AS d FROM ok GROUP BY ALL),
+ps AS (SELECT split, sum(k) AS n_records, count(*) AS n_paths, sum(k - d) AS identical_resends,
+              sum(d - 1) AS changed_resends FROM pp GROUP BY split)
+SELECT splits.split, coalesce(n_records, 0)::BIGINT AS n_records, coalesce(n_paths, 0)::BIGINT AS n_paths,
+       coalesce(identical_resends, 0)::BIGINT AS identical_resends, coalesce(changed_resends, 0)::BIGINT AS changed_resends
+FROM splits LEFT JOIN ps USING (split)
+"""

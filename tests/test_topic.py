@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagesift.operators import topic as topic_ops
-from pagesift.plans import topic
+from pagesift.plans import streams, topic
+from tests.compare import assert_same
 
 SPLITS = {"train", "test", "validation"}
 
@@ -94,3 +95,20 @@ def test_resend_audit_matches_python(spark, request, which):
 def test_reject_reasons_cover_all_rejects(spark, odd_dir):
     total = sum(r.n for r in topic.image_reject_reasons(spark, odd_dir).collect())
     assert total == sum(1 for _, v in _records(odd_dir) if py_decode(v) is None)
+
+
+SQL_CASES = [
+    (topic.decode_image_messages, topic.DECODE_IMAGE_MESSAGES_SQL),
+    (topic.quarantine_bad_messages, topic.QUARANTINE_BAD_MESSAGES_SQL),
+    (topic.image_reject_reasons, topic.IMAGE_REJECT_REASONS_SQL),
+    (topic.landed_folder_counts, topic.LANDED_FOLDER_COUNTS_SQL),
+    (topic.topic_resend_audit, topic.TOPIC_RESEND_AUDIT_SQL),
+    (streams.stream_split_counts, streams.STREAM_SPLIT_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_topic_jobs_match_sql(spark, request, which, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_same(job(spark, tables_dir), sql, tables_dir)
