@@ -76,6 +76,14 @@ def land_and_catalogue(spark: SparkSession, tables_dir: str, root: str = RAW_ROO
     return catalogue.read_manifest(spark, manifest_dir)
 
 
+LAND_AND_CATALOGUE_SQL = f"""
+WITH {image_decoded()}
+SELECT DISTINCT '{RAW_ROOT}/' || split || '/' || slug || '_class_' || label || '/img_' || id || '.jpg' AS image_path,
+       split, slug AS category, label
+FROM ok
+"""
+
+
 def announce_inbound_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watch the upload listing as a stream and announce each accepted image once."""
     state = new_run_dir(spark, "announce_inbound_uploads")
@@ -85,6 +93,14 @@ def announce_inbound_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inbound.announced_result(spark, topic_dir)
 
 
+ANNOUNCE_INBOUND_UPLOADS_SQL = """
+SELECT CASE WHEN starts_with(path, 'file:/srv/intake/') THEN substr(path, 18) ELSE path END AS file_path,
+       'INBOUND' AS status
+FROM (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM landing_files)
+WHERE contains(name, '.') AND lower(regexp_extract(name, '\\.([^.]*)$', 1)) IN ('jpg', 'jpeg', 'png')
+"""
+
+
 def run_routing(spark: SparkSession, tables_dir: str) -> str:
     """Classify and archive every inbound announcement; returns the state folder."""
     model, _ = classifier.trained_model(spark, tables_dir)

@@ -106,3 +106,31 @@ WITH {inbound_resolved()}
 SELECT local_path, count(*) AS n_announcements, min(topic_offset) AS first_offset, max(topic_offset) AS last_offset
 FROM n GROUP BY local_path HAVING count(*) > 1
 """
+
+
+QUARANTINE_INBOUND_EVENTS_SQL = f"""
+WITH ev AS (SELECT topic_offset, value, {utf8('value')} AS s FROM inbound_events),
+v AS (SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) THEN s::JSON END AS j FROM ev),
+o AS (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_obj FROM v),
+f AS (SELECT *, CASE WHEN is_obj AND json_type(j, '$.file_path') = 'VARCHAR'
+                          AND json_extract_string(j, '$.file_path') <> ''
+                     THEN json_extract_string(j, '$.file_path') END AS file_path FROM o),
+r AS (SELECT *, CASE WHEN starts_with(regexp_replace(file_path, '^file:', ''), '/')
+                     THEN regexp_replace(file_path, '^file:', '')
+                     ELSE '/srv/intake/' || regexp_replace(file_path, '^file:', '') END AS local_path FROM f),
+m AS (SELECT *, regexp_extract(local_path, '([^/]*)$', 1) AS file_name FROM r),
+c AS (SELECT *, NOT list_contains(string_split(local_path, '/'), '..') AS safe,
+             (CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1))
+                   ELSE '' END) IN ('jpg', 'jpeg', 'png') AS ext_ok,
+             local_path IN (SELECT regexp_replace(path, '^file:', '') FROM landing_files) AS present FROM m),
+q AS (SELECT topic_offset, value, CASE
+        WHEN s IS NULL THEN 'value is not valid UTF-8'
+        WHEN j IS NULL THEN 'value is not JSON'
+        WHEN NOT is_obj THEN 'value is not a JSON object'
+        WHEN file_path IS NULL THEN 'file_path is missing, empty or not a string'
+        WHEN NOT safe THEN 'file_path has a ''..'' segment'
+        WHEN NOT ext_ok THEN 'not a jpg, jpeg or png upload'
+        WHEN NOT present THEN 'file does not exist'
+      END AS reason FROM c)
+SELECT topic_offset, value, reason FROM q WHERE reason IS NOT NULL
+"""

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagesift.operators import catalogue, ocr
-from pagesift.plans import raw_zone, uploads
+from pagesift.plans import raw_zone, streams, uploads
 from tests.compare import assert_same
 
 
@@ -151,6 +151,9 @@ SQL_CASES = [
     (uploads.resolve_inbound_paths, uploads.RESOLVE_INBOUND_PATHS_SQL),
     (uploads.inbound_reannouncements, uploads.INBOUND_REANNOUNCEMENTS_SQL),
     (raw_zone.extract_text_gold, raw_zone.EXTRACT_TEXT_GOLD_SQL),
+    (uploads.quarantine_inbound_events, uploads.QUARANTINE_INBOUND_EVENTS_SQL),
+    (streams.announce_inbound_uploads, streams.ANNOUNCE_INBOUND_UPLOADS_SQL),
+    (streams.land_and_catalogue, streams.LAND_AND_CATALOGUE_SQL),
 ]
 
 
