@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pagesift.operators import cleaning, metrics
 from pagesift.operators import model as clf
 from pagesift.plans.gold import gold
+from pagesift.plans.sqltext import usable_where
 from pagesift.session import new_run_dir, work_root
 from pagesift.sources.tables import read_table, table_path
 
@@ -90,6 +91,13 @@ def train_document_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
             .select("label", "category", F.col("n_train").cast("bigint").alias("n_train")))
 
 
+TRAIN_DOCUMENT_CLASSIFIER_SQL = f"""
+SELECT t.label, d.category, t.n_train
+FROM (SELECT label, count(*) AS n_train FROM gold_pages WHERE {usable_where('train')} GROUP BY label) t
+LEFT JOIN (SELECT DISTINCT label, category FROM gold_pages WHERE {usable_where()}) d USING (label)
+"""
+
+
 def evaluate_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support of the model on the test split."""
     return metrics.classification_report(predictions(spark, tables_dir))
@@ -146,6 +154,11 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return after.select("image_path", F.coalesce(same, F.lit(False)).alias("same"))
 
 
+MODEL_ROUNDTRIP_SQL = f"""
+SELECT image_path, true AS same FROM gold_pages WHERE {usable_where('test')}
+"""
+
+
 def _cross_validate(train: DataFrame, settings: clf.ClassifierSettings, refit: bool, k: int = 5,
                     parallelism: int | None = None) -> DataFrame:
     """Fit on k - 1 folds and score the held-out fold, k times; returns the fold summary.
