@@ -18,7 +18,7 @@ JOBS = {
     for module, names in [
         (gold, ["cleaning_audit", "label_dictionary", "class_balance_by_split", "extraction_failure_rate_by_class",
                 "preview_gold", "sample_gold", "assign_folds", "text_length_quantiles", "majority_class_baseline",
-                "gold_path_conflicts"]),
+                "gold_path_conflicts", "split_leakage_audit"]),
         (text_features, ["tokenize_gold", "fit_vocabulary", "fit_idf", "tfidf_features", "feature_shape",
                          "out_of_vocabulary_docs", "approx_vocabulary_size", "approx_frequent_terms"]),
         (classifier, ["train_document_classifier", "evaluate_holdout", "predict_documents",

@@ -147,3 +147,15 @@ def path_text_conflicts(gold: DataFrame) -> DataFrame:
     return (gold.groupBy("image_path")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(F.sha2(TEXT, 256)).alias("n_texts"))
             .filter(F.col("n_texts") > 1))
+
+
+def split_leakage(gold: DataFrame) -> DataFrame:
+    """Texts used for training that also occur in the test or validation split.
+
+    Usable rows are grouped by the SHA-256 of their text (a 64-character key
+    instead of the text); counts per split come from one partial aggregation.
+    """
+    rows = usable(gold).filter(F.col("split").isNotNull())
+    per_text = rows.groupBy(F.sha2(TEXT, 256).alias("text_sha256")).agg(
+        *[F.count_if(F.col("split") == s).alias(f"n_{s}") for s in ("train", "test", "validation")])
+    return per_text.filter((F.col("n_train") > 0) & ((F.col("n_test") > 0) | (F.col("n_validation") > 0)))

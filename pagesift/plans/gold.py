@@ -132,3 +132,20 @@ GOLD_PATH_CONFLICTS_SQL = """
 SELECT image_path, count(*) AS n_rows, count(DISTINCT ocr_text) AS n_texts
 FROM gold_pages GROUP BY image_path HAVING count(DISTINCT ocr_text) > 1
 """
+
+
+def split_leakage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out gold texts that also appear verbatim in the training split (evaluation leakage)."""
+    return cleaning.split_leakage(gold(spark, tables_dir))
+
+
+SPLIT_LEAKAGE_AUDIT_SQL = f"""
+SELECT sha256(ocr_text) AS text_sha256,
+       count(*) FILTER (WHERE split = 'train') AS n_train,
+       count(*) FILTER (WHERE split = 'test') AS n_test,
+       count(*) FILTER (WHERE split = 'validation') AS n_validation
+FROM gold_pages WHERE {usable_where()} AND split IS NOT NULL
+GROUP BY sha256(ocr_text)
+HAVING count(*) FILTER (WHERE split = 'train') > 0
+   AND (count(*) FILTER (WHERE split = 'test') > 0 OR count(*) FILTER (WHERE split = 'validation') > 0)
+"""

@@ -15,6 +15,7 @@ CASES = [
     (gold.assign_folds, gold.ASSIGN_FOLDS_SQL),
     (gold.majority_class_baseline, gold.MAJORITY_CLASS_BASELINE_SQL),
     (gold.gold_path_conflicts, gold.GOLD_PATH_CONFLICTS_SQL),
+    (gold.split_leakage_audit, gold.SPLIT_LEAKAGE_AUDIT_SQL),
     (text_features.tokenize_gold, text_features.TOKENIZE_GOLD_SQL),
     (text_features.fit_vocabulary, text_features.FIT_VOCABULARY_SQL),
     (text_features.fit_idf, text_features.FIT_IDF_SQL),
