@@ -48,7 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8] (default: from the environment)")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
-    parser.add_argument("--output", default=None, help="write the full result as Parquet here instead of printing")
+    parser.add_argument("--output", default=None,
+                        help="write the full result as Parquet to this new folder instead of printing")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(sorted(JOBS)))
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     result = JOBS[args.job](spark, args.tables_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)  # an existing folder is an error, never replaced
     else:
         result.show(args.show, truncate=80)
     return 0

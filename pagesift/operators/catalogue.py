@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.paths import class_from_path, split_from_path
 from pagesift.sources.tables import MANIFEST
+from pagesift.sources.versions import latest_version, new_version
 
 
 class EmptyListingError(RuntimeError):
@@ -43,13 +44,20 @@ def require_rows(df: DataFrame, what: str) -> None:
         raise EmptyListingError(f"{what} has no files")
 
 
-def write_manifest(manifest: DataFrame, path: str) -> None:
-    """Replace the manifest at ``path``, partitioned by split (NULL split has its own folder)."""
-    manifest.write.mode("overwrite").partitionBy("split").parquet(path)
+def write_manifest(manifest: DataFrame, root: str) -> str:
+    """Write a new manifest version under ``root``, partitioned by split; returns its folder.
+
+    Readers take the newest committed version, so this replaces the previous
+    manifest without deleting it.
+    """
+    path = new_version(root)
+    manifest.write.partitionBy("split").parquet(path)
+    return path
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Read every manifest fragment; ``split`` comes back from the folder names."""
+    """Read the manifest at ``path`` (or its newest version); ``split`` comes from the folder names."""
+    path = latest_version(path) or path
     df = spark.read.schema(MANIFEST).parquet(path).select("image_path", "split", "category", "label")
     require_rows(df, f"manifest {path}")
     return df

@@ -150,10 +150,16 @@ def decode_labels(pred: DataFrame, dictionary: DataFrame, label_col: str = "pred
     return pred.join(F.broadcast(d), F.col(label_col) == F.col("_dict_label"), "left").drop("_dict_label")
 
 
-def save_model(model: PipelineModel, dictionary: DataFrame, path: str) -> None:
-    """Save the pipeline and its class dictionary together, overwriting."""
-    model.write().overwrite().save(f"{path}/pipeline")
-    dictionary.select("label", "category").coalesce(1).write.mode("overwrite").parquet(f"{path}/dictionary")
+def save_model(model: PipelineModel, dictionary: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Save the pipeline and its class dictionary together under ``path``.
+
+    With ``overwrite`` an existing model at ``path`` is replaced; by default an
+    existing path is an error, so a caller's folder is never deleted by surprise.
+    """
+    writer = model.write().overwrite() if overwrite else model.write()
+    writer.save(f"{path}/pipeline")
+    (dictionary.select("label", "category").coalesce(1).write.mode("overwrite" if overwrite else "errorifexists")
+     .parquet(f"{path}/dictionary"))
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, DataFrame]:

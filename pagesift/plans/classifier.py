@@ -2,7 +2,8 @@
 
 The fitted model is kept in a model store under the shared work folder, keyed
 by a fingerprint of the gold table's files (path, size, modification time) and
-the training settings.  Jobs that need the model load it from the store, so the
+the training settings; each save is a new version folder marked complete at
+the end, and loading takes the newest complete one.  Jobs that need the model load it from the store, so the
 forest is trained once per gold snapshot rather than once per report; a new
 snapshot gets a new key and is trained afresh.  Within one process a loaded
 model is reused ("load once per process").
@@ -22,6 +23,7 @@ from pagesift.plans.gold import gold
 from pagesift.plans.sqltext import usable_where
 from pagesift.session import new_run_dir, work_root
 from pagesift.sources.tables import read_table, table_path
+from pagesift.sources.versions import new_version
 
 _LOADED: dict[str, tuple[PipelineModel, DataFrame]] = {}
 
@@ -55,7 +57,8 @@ def fit_and_save(spark: SparkSession, tables_dir: str, path: str,
     model = clf.train_classifier(train, settings)
     dictionary = cleaning.label_dictionary(g)
     clf.save_model(model, dictionary, path)
-    cleaning.cleaning_audit(g).coalesce(1).write.mode("overwrite").parquet(f"{path}/cleaning_audit")
+    cleaning.cleaning_audit(g).coalesce(1).write.parquet(f"{path}/cleaning_audit")
+    spark.createDataFrame([(MODEL_FORMAT,)], "format int").coalesce(1).write.parquet(f"{path}/complete")
     return model, dictionary
 
 
@@ -64,17 +67,30 @@ def trained_model(spark: SparkSession, tables_dir: str,
     """The classifier for this gold snapshot: from memory, the store, or trained now."""
     settings = settings or settings_for(spark, tables_dir)
     key = _fingerprint(spark, table_path(tables_dir, "gold_pages"), settings)
-    path = f"{work_root(spark)}/models/{key}"
-    if path in _LOADED:
-        return _LOADED[path]
-    try:
-        loaded = clf.load_model(spark, path)
-    except Exception:
-        loaded = fit_and_save(spark, tables_dir, path, settings)
-    _LOADED[path] = loaded
+    store = f"{work_root(spark)}/models/{key}"
+    if store in _LOADED:
+        return _LOADED[store]
+    loaded = None
+    for version in reversed(_complete_versions(store)):
+        try:
+            loaded = clf.load_model(spark, version)
+            break
+        except Exception:
+            continue
+    if loaded is None:
+        loaded = fit_and_save(spark, tables_dir, new_version(store), settings)
+    _LOADED[store] = loaded
     return loaded
 
 
+def _complete_versions(store: str) -> list[str]:
+    """Saved model versions whose save finished (their 'complete' marker table committed)."""
+    from pagesift.sources.versions import subdirs, is_committed
+
+    names = subdirs(store, "version=")
+    return [f"{store}/{n}" for n in names if is_committed(f"{store}/{n}/complete")]
+
+
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable test rows scored by the trained model (prediction, confidence, probability)."""
     model, _ = trained_model(spark, tables_dir)
@@ -144,7 +160,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, dictionary = trained_model(spark, tables_dir)
     path = new_run_dir(spark, "model_roundtrip")
     clf.save_model(model, dictionary, path)
-    clf.save_model(model, dictionary, path)
+    clf.save_model(model, dictionary, path, overwrite=True)  # replaces the save made just above
     loaded, _ = clf.load_model(spark, path)
     test = cleaning.usable(gold(spark, tables_dir), "test").select("image_path", "ocr_text")
     before = clf.predict(model, test).select(

@@ -14,6 +14,7 @@ from pagesift.plans.sqltext import clean_line
 from pagesift.plans import classifier
 from pagesift.session import work_root
 from pagesift.sources.tables import read_table
+from pagesift.sources.versions import new_version
 
 # Root of the raw zone that the listing was taken from.
 RAW_ZONE_ROOT = "hdfs://namenode-a:9000/data/raw/scans"
@@ -29,12 +30,10 @@ def raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_catalogue(spark: SparkSession, tables_dir: str, root: str = RAW_ZONE_ROOT) -> str:
-    """Write the manifest (replacing the previous one) and return its location."""
+    """Write a new manifest version (the previous one stays, unread) and return its folder."""
     listing = raw_files(spark, tables_dir).select("path")
     catalogue.require_rows(listing, "raw-zone listing")
-    out = f"{_zone_dir(spark, tables_dir)}/manifest"
-    catalogue.write_manifest(catalogue.build_manifest(listing, root), out)
-    return out
+    return catalogue.write_manifest(catalogue.build_manifest(listing, root), f"{_zone_dir(spark, tables_dir)}/manifest")
 
 
 def catalogue_raw_zone(spark: SparkSession, tables_dir: str, root: str = RAW_ZONE_ROOT) -> DataFrame:
@@ -86,8 +85,8 @@ def extract_text_gold(spark: SparkSession, tables_dir: str, engine=None,
     manifest = catalogue.read_manifest(spark, write_catalogue(spark, tables_dir, root))
     pages = catalogue.fetch_content(manifest, raw_files(spark, tables_dir))
     gold = ocr.extract_text(pages, engine).select("image_path", "category", "label", "split", "ocr_text", "error")
-    out = f"{_zone_dir(spark, tables_dir)}/gold"
-    gold.write.mode("overwrite").partitionBy("split").parquet(out)
+    out = new_version(f"{_zone_dir(spark, tables_dir)}/gold")
+    gold.write.partitionBy("split").parquet(out)
     return (spark.read.schema("image_path string, category string, label int, ocr_text string, error string, split string")
             .parquet(out).select("image_path", "split", "category", "label", "ocr_text", "error"))
 

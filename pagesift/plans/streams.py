@@ -71,8 +71,7 @@ def land_and_catalogue(spark: SparkSession, tables_dir: str, root: str = RAW_ROO
     prefix = "file:" + raw_root.removeprefix("file:").rstrip("/") + "/"
     named = files.select(F.concat(F.lit(root.rstrip("/") + "/"),
                                   F.substring("path", len(prefix) + 1, 1 << 30)).alias("path"))
-    manifest_dir = f"{state}/manifest"
-    catalogue.write_manifest(catalogue.build_manifest(named, root), manifest_dir)
+    manifest_dir = catalogue.write_manifest(catalogue.build_manifest(named, root), f"{state}/manifest")
     return catalogue.read_manifest(spark, manifest_dir)
 
 

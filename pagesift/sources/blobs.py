@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 
-def _filesystem(root: str):
+def filesystem_for(root: str):
     from pyarrow import fs
 
     if "://" in root and not root.startswith("file:"):
@@ -26,7 +26,7 @@ def _filesystem(root: str):
 
 
 def make_dirs(root: str, relative_dirs: Iterable[str]) -> None:
-    filesystem, base = _filesystem(root)
+    filesystem, base = filesystem_for(root)
     for rel in relative_dirs:
         filesystem.create_dir(f"{base}/{rel}", recursive=True)
 
@@ -35,7 +35,7 @@ def _write_partition(root: str, overwrite: bool):
     def write(rows) -> None:
         from pyarrow import fs
 
-        filesystem, base = _filesystem(root)
+        filesystem, base = filesystem_for(root)
         for row in rows:
             target = f"{base}/{row['path']}"
             if not overwrite and filesystem.get_file_info(target).type != fs.FileType.NotFound:

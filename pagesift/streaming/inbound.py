@@ -19,7 +19,7 @@ Routing consumes the inbound topic with two queries (one per sink):
   nothing, and the decision never re-reads the archive; files are created
   without overwriting;
 * the archive log, collisions and rejects of a batch are written to
-  ``batch_id=N`` folders with overwrite, so a replayed batch is idempotent.
+  ``batch_id=N`` folders once, so a replayed batch adds nothing.
 """
 
 from __future__ import annotations
@@ -34,13 +34,14 @@ from pagesift.functions.wire import encode_inbound_message, parse_json_object, j
 from pagesift.operators import model as clf
 from pagesift.operators import ocr, routing
 from pagesift.sources.blobs import write_files
-from pagesift.streaming.sinks import read_or_empty, start_with_state_partitions
+from pagesift.sources.versions import write_batch_once
+from pagesift.streaming.sinks import read_or_empty, read_snapshot, start_with_state_partitions
 
 ARCHIVE_LOG_SCHEMA = ("archive_path string, folder string, source_path string, category string, "
-                      "confidence double, topic_offset bigint, batch_id bigint")
+                      "confidence double, topic_offset bigint, batch_id bigint, attempt string")
 COLLISION_SCHEMA = ("topic_offset bigint, archive_path string, source_path string, "
-                    "winner_offset bigint, winner_source_path string, batch_id bigint")
-REJECT_SCHEMA = "topic_offset bigint, value binary, reason string, batch_id bigint"
+                    "winner_offset bigint, winner_source_path string, batch_id bigint, attempt string")
+REJECT_SCHEMA = "topic_offset bigint, value binary, reason string, batch_id bigint, attempt string"
 
 
 def announcements(files: DataFrame, working_dir: str = routing.WORKING_DIR) -> DataFrame:
@@ -153,11 +154,11 @@ def _archive_batch(listing: DataFrame, archive_root: str, state_dir: str):
                      .join(_uploads(listing), F.col("source_path") == F.col("local_path")))
             rel = F.substring("archive_path", len(ARCHIVE_ROOT.rstrip("/")) + 2, 1 << 30)
             write_files(files.select(rel.alias("path"), "content"), archive_root, overwrite=False)
-            (winners.select("archive_path", "folder", "source_path", "category", "confidence", "topic_offset")
-             .write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}"))
-            (tagged.filter(F.col("topic_offset") != F.col("winner_offset"))
-             .select("topic_offset", "archive_path", "source_path", "winner_offset", "winner_source_path")
-             .write.mode("overwrite").parquet(f"{collision_dir}/batch_id={batch_id}"))
+            write_batch_once(winners.select("archive_path", "folder", "source_path", "category", "confidence",
+                                            "topic_offset"), log_dir, batch_id)
+            write_batch_once(tagged.filter(F.col("topic_offset") != F.col("winner_offset"))
+                             .select("topic_offset", "archive_path", "source_path", "winner_offset",
+                                     "winner_source_path"), collision_dir, batch_id)
         finally:
             tagged.unpersist()
 
@@ -166,7 +167,7 @@ def _archive_batch(listing: DataFrame, archive_root: str, state_dir: str):
 
 def _rejects_batch(state_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/rejects/batch_id={batch_id}")
+        write_batch_once(batch, f"{state_dir}/rejects", batch_id)
 
     return handle
 
@@ -209,12 +210,12 @@ def collision_result(spark: SparkSession, state_dir: str) -> DataFrame:
     ``same_source`` tells a re-announcement of the very file that holds the
     path apart from a different upload that happens to share name and class.
     """
-    collisions = read_or_empty(spark, COLLISION_SCHEMA, f"{state_dir}/collisions").drop("batch_id")
+    collisions = read_or_empty(spark, COLLISION_SCHEMA, f"{state_dir}/collisions").drop("batch_id", "attempt")
     return collisions.withColumn("same_source", F.col("source_path") == F.col("winner_source_path"))
 
 
 def reject_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_or_empty(spark, REJECT_SCHEMA, f"{state_dir}/rejects").drop("batch_id")
+    return read_or_empty(spark, REJECT_SCHEMA, f"{state_dir}/rejects").drop("batch_id", "attempt")
 
 
 def start_route_counts(spark: SparkSession, state_dir: str, available_now: bool = True,
@@ -230,7 +231,7 @@ def start_route_counts(spark: SparkSession, state_dir: str, available_now: bool
     out = f"{state_dir}/route_counts"
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        write_batch_once(batch, out, batch_id)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(snapshot)
               .option("checkpointLocation", f"{state_dir}/route_counts_checkpoint"))
@@ -239,4 +240,4 @@ def start_route_counts(spark: SparkSession, state_dir: str, available_now: bool
 
 
 def route_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_or_empty(spark, "folder string, n bigint", f"{state_dir}/route_counts")
+    return read_snapshot(spark, "folder string, n bigint", f"{state_dir}/route_counts")

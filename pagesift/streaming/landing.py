@@ -7,9 +7,8 @@ Landing runs as ``foreachBatch`` over the topic stream.  Each micro-batch
    winning, so a path is written once per batch whatever the resend count;
 3. writes those files under the raw-zone root (temp name + move);
 4. writes the batch's landing log and reject table into ``batch_id=N``
-   folders with overwrite, so a replayed batch (after a crash between the
-   sink and the checkpoint commit) replaces its own output instead of
-   appending duplicates.
+   folders once: a replayed batch (after a crash between the sink and the
+   checkpoint commit) finds its committed output and adds nothing.
 
 The final state of the raw zone is then the landing log reduced per path,
 which is exactly the batch rule applied to all valid records.  Offsets in a
@@ -25,11 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagesift.operators import topic
 from pagesift.sources.blobs import make_dirs, write_files
-from pagesift.streaming.sinks import read_or_empty, start_with_state_partitions
+from pagesift.sources.versions import write_batch_once
+from pagesift.streaming.sinks import read_or_empty, read_snapshot, start_with_state_partitions
 
 LOG_SCHEMA = ("path string, split string, category string, label int, id bigint, "
-              "content binary, topic_offset bigint, n_writes bigint, batch_id bigint")
-REJECT_SCHEMA = "topic_offset bigint, value binary, reason string, batch_id bigint"
+              "content binary, topic_offset bigint, n_writes bigint, batch_id bigint, attempt string")
+REJECT_SCHEMA = "topic_offset bigint, value binary, reason string, batch_id bigint, attempt string"
 
 
 def _land_batch(raw_root: str, log_dir: str, reject_dir: str):
@@ -45,10 +45,9 @@ def _land_batch(raw_root: str, log_dir: str, reject_dir: str):
                 F.count(F.lit(1)).alias("n_writes"),
             ).persist()
             write_files(per_path, raw_root, overwrite=True)
-            per_path.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+            write_batch_once(per_path, log_dir, batch_id)
             per_path.unpersist()
-            (topic.rejected_records(decoded).write.mode("overwrite")
-             .parquet(f"{reject_dir}/batch_id={batch_id}"))
+            write_batch_once(topic.rejected_records(decoded), reject_dir, batch_id)
         finally:
             decoded.unpersist()
 
@@ -79,22 +78,22 @@ def landed_result(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def rejected_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_or_empty(spark, REJECT_SCHEMA, f"{state_dir}/rejects").drop("batch_id")
+    return read_or_empty(spark, REJECT_SCHEMA, f"{state_dir}/rejects").drop("batch_id", "attempt")
 
 
 def start_split_counts(topic_stream: DataFrame, state_dir: str, available_now: bool = True,
                        state_partitions: int | None = None) -> StreamingQuery:
     """Running count of valid records per split (resends counted), checkpointed state.
 
-    A stateful streaming aggregation in complete mode; every trigger replaces
-    the snapshot table with the updated counts.
+    A stateful streaming aggregation in complete mode; every trigger writes a
+    snapshot of the updated counts, and readers take the newest one.
     """
     fields = topic.decode_image_messages(topic_stream)
     counts = fields.filter(F.col("valid")).groupBy("split").agg(F.count(F.lit(1)).alias("n"))
     out = f"{state_dir}/counts"
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        write_batch_once(batch, out, batch_id)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(snapshot)
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
@@ -103,5 +102,5 @@ def start_split_counts(topic_stream: DataFrame, state_dir: str, available_now: b
 
 
 def split_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    counts = read_or_empty(spark, "split string, n bigint", f"{state_dir}/counts")
+    counts = read_snapshot(spark, "split string, n bigint", f"{state_dir}/counts")
     return topic.with_totals(counts)

@@ -31,3 +31,13 @@ def start_with_state_partitions(writer, spark: SparkSession, partitions: int | N
         return writer.start()
     finally:
         spark.conf.set(key, previous)
+
+
+def read_snapshot(spark: SparkSession, schema: str, folder: str) -> DataFrame:
+    """The newest committed per-trigger snapshot written under ``folder`` (empty if none)."""
+    from pagesift.sources.versions import latest_batch
+
+    path = latest_batch(folder)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
