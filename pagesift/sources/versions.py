@@ -1,7 +1,7 @@
 """Non-destructive output folders: versions and once-per-batch writes.
 
 Jobs never delete earlier output.  "Replace the previous manifest" means
-writing a new ``version=<time>-<id>`` folder and reading the newest committed
+writing a new ``version=<nanoseconds>-<id>`` folder and reading the newest committed
 one; a micro-batch writes ``batch_id=N/attempt=<id>`` only when no earlier
 attempt of that batch committed (a replay after a crash recomputes the same
 rows, so skipping it is exact).  A write is committed when Spark's ``_SUCCESS``
@@ -42,8 +42,8 @@ def is_committed(path: str) -> bool:
 
 
 def new_version(root: str) -> str:
-    """A fresh, time-ordered version folder under ``root``."""
-    return f"{root.rstrip('/')}/version={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    """A fresh version folder under ``root``, ordered by creation time (nanoseconds)."""
+    return f"{root.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_version(root: str) -> str | None:

@@ -12,7 +12,7 @@ def test_latest_version_and_batch_once(spark, tmp_path):
     spark.createDataFrame([(1,)], "x int").write.parquet(first)
     second = versions.new_version(root)
     spark.createDataFrame([(2,)], "x int").write.parquet(second)
-    assert versions.latest_version(root) == max(first, second)
+    assert versions.latest_version(root) == second
     assert os.path.isdir(first)  # the older version is kept
 
     folder = str(tmp_path / "log")
