@@ -68,8 +68,9 @@ def trained_model(spark: SparkSession, tables_dir: str,
     settings = settings or settings_for(spark, tables_dir)
     key = _fingerprint(spark, table_path(tables_dir, "gold_pages"), settings)
     store = f"{work_root(spark)}/models/{key}"
-    if store in _LOADED:
-        return _LOADED[store]
+    cache_key = f"{spark.sparkContext.applicationId}|{store}"  # loaded frames belong to one session
+    if cache_key in _LOADED:
+        return _LOADED[cache_key]
     loaded = None
     for version in reversed(_complete_versions(store)):
         try:
@@ -79,7 +80,7 @@ def trained_model(spark: SparkSession, tables_dir: str,
             continue
     if loaded is None:
         loaded = fit_and_save(spark, tables_dir, new_version(store), settings)
-    _LOADED[store] = loaded
+    _LOADED[cache_key] = loaded
     return loaded
 
 
