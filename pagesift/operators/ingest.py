@@ -51,6 +51,19 @@ def cap_per_split(numbered: DataFrame, n: int | None = None) -> DataFrame:
     return numbered.filter(F.col("id") < F.lit(n))
 
 
+def first_ids(df: DataFrame, n: int, order_col: str = "row_pos", split_col: str = "split") -> DataFrame:
+    """(split, order_col, id) of the first ``n`` rows of each split, without numbering the rest.
+
+    ``row_number() <= n`` over a split lets Spark insert a per-task group
+    limit before the shuffle (``WindowGroupLimit``): each task forwards at most
+    n rows per split, so the window sees at most n x tasks rows of a split
+    however large the split is.
+    """
+    rn = F.row_number().over(Window.partitionBy(split_col).orderBy(order_col))
+    return (df.select(split_col, order_col).withColumn("_rn", rn).filter(F.col("_rn") <= F.lit(n))
+            .select(split_col, order_col, (F.col("_rn") - 1).cast("bigint").alias("id")))
+
+
 def fitted_sizes(df: DataFrame, max_side: int = 1000) -> DataFrame:
     w, h = fit_within("width", "height", max_side)
     return df.withColumn("out_width", w).withColumn("out_height", h)

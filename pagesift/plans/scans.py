@@ -27,8 +27,8 @@ FROM page_scans
 
 def cap_per_split(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
     """The first n scans of each split by record id (all rows when n is None or 0)."""
-    ids = ingest.record_ids(scans(spark, tables_dir).select("split", "row_pos"))
-    return ingest.cap_per_split(ids, n)
+    keys = scans(spark, tables_dir).select("split", "row_pos")
+    return ingest.first_ids(keys, n) if n else ingest.record_ids(keys)
 
 
 def cap_per_split_100(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,3 +54,8 @@ def test_column_functions_stay_in_jvm(spark, sf001):
 def test_no_cartesian_products(spark, sf001, job):
     p = plan(job(spark, sf001))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_capped_ids_limit_before_shuffle(spark, sf001):
+    p = plan(scans.cap_per_split(spark, sf001, 2))
+    assert p.count("WindowGroupLimit") == 2  # partial (before the exchange) and final
