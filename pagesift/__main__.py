@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pagesift.plans import classifier, gold, pipeline, publish, raw_zone, scans, streams, text_features, topic, uploads
+from pagesift.plans import classifier, end_to_end, gold, publish, raw_zone, scans, streams, text_features, topic, uploads
 
 JOBS = {
     name: getattr(module, name)
@@ -31,7 +31,7 @@ JOBS = {
                  "approx_distinct_landed_paths", "topic_payload_size_quantiles", "topic_resend_audit",
                  "image_reject_reasons"]),
         (raw_zone, ["catalogue_raw_zone", "extract_text_gold", "classify_raw_pages"]),
-        (pipeline, ["retrain_from_raw_zone"]),
+        (end_to_end, ["retrain_from_raw_zone"]),
         (uploads, ["normalize_page_text", "text_snippets", "accept_upload_types", "resolve_inbound_paths",
                    "quarantine_inbound_events", "inbound_reannouncements"]),
         (streams, ["land_image_stream", "stream_split_counts", "land_and_catalogue", "announce_inbound_uploads",
