@@ -91,6 +91,38 @@ def extract_text_gold(spark: SparkSession, tables_dir: str, engine=None,
             .parquet(out).select("image_path", "split", "category", "label", "ocr_text", "error"))
 
 
+def extract_text_from_files(spark: SparkSession, raw_root: str, work_dir: str, engine=None,
+                            root_name: str | None = None) -> DataFrame:
+    """Catalogue a real raw-zone folder and build the gold table from its files.
+
+    Paths are listed without reading contents, the manifest is written as a
+    new version under ``work_dir``, then every task reads its own rows' files
+    by path (no shuffle of page bytes), extracts the text and the gold table is
+    written as a new version.  ``root_name`` is the raw zone's name recorded in
+    the manifest (default: the listed paths as they are).
+    """
+    engine = engine or ocr.TextLayerEngine()
+    ocr.require_engine(engine)
+    listing = catalogue.scan_files(spark, raw_root).select("path")
+    catalogue.require_rows(listing, f"listing of {raw_root}")
+    prefix = "file:" + raw_root.removeprefix("file:").rstrip("/") + "/"
+    named = listing if root_name is None else listing.select(
+        F.concat(F.lit(root_name.rstrip("/") + "/"), F.substring("path", len(prefix) + 1, 1 << 30)).alias("path"))
+    root = root_name or prefix.rstrip("/")
+    manifest = catalogue.read_manifest(spark, catalogue.write_manifest(catalogue.build_manifest(named, root),
+                                                                      f"{work_dir}/manifest"))
+    physical = (manifest if root_name is None else manifest.withColumn(
+        "_file", F.concat(F.lit(prefix), F.substring("image_path", len(root_name.rstrip("/")) + 2, 1 << 30))))
+    pages = catalogue.fetch_from_storage(physical, "image_path" if root_name is None else "_file")
+    pages = pages.withColumn("content", F.when(F.col("fetch_error").isNull(), F.col("content")))
+    gold = ocr.extract_text(pages, engine)
+    gold = gold.withColumn("error", F.coalesce(F.col("fetch_error"), F.col("error")))
+    out = new_version(f"{work_dir}/gold")
+    gold.select("image_path", "category", "label", "split", "ocr_text", "error").write.partitionBy("split").parquet(out)
+    return (spark.read.schema("image_path string, category string, label int, ocr_text string, error string, split string")
+            .parquet(out).select("image_path", "split", "category", "label", "ocr_text", "error"))
+
+
 def classify_pages(pages: DataFrame, model, names: DataFrame, engine=None) -> DataFrame:
     """Extract text, classify it and build the snippet; blank pages are 'Unreadable'.
 

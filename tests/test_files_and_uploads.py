@@ -162,3 +162,19 @@ SQL_CASES = [
 def test_upload_jobs_match_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same(job(spark, tables_dir), sql, tables_dir)
+
+
+def test_extract_text_from_files(spark, tmp_path):
+    """A small raw-zone folder made up for the test: two text pages, one unreadable blob."""
+    zone = tmp_path / "zone"
+    for rel, data in [("train/memo_class_15/img_0.jpg", b"  Memo\nbody \n"),
+                      ("test/news article_class_9/img_1.jpg", "Über news".encode()),
+                      ("train/invoice_class_11/img_2.jpg", b"\xff\xd8\xff")]:
+        (zone / rel).parent.mkdir(parents=True, exist_ok=True)
+        (zone / rel).write_bytes(data)
+    got = {r.image_path.rsplit("/", 1)[-1]: r for r in
+           raw_zone.extract_text_from_files(spark, str(zone), str(tmp_path / "work"), root_name="/data/raw/scans").collect()}
+    assert got["img_0.jpg"].image_path == "/data/raw/scans/train/memo_class_15/img_0.jpg"
+    assert (got["img_0.jpg"].split, got["img_0.jpg"].label, got["img_0.jpg"].ocr_text) == ("train", 15, "Memo body")
+    assert (got["img_1.jpg"].category, got["img_1.jpg"].ocr_text) == ("news_article", "Über news")
+    assert got["img_2.jpg"].ocr_text == "" and got["img_2.jpg"].error
