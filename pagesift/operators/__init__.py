@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks shared by batch jobs and streams."""
