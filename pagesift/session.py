@@ -11,6 +11,7 @@ it on the session.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -45,10 +46,28 @@ def build_session(app_name: str = "pagesift", master: str | None = None,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
 _PRIVATE_ROOTS: dict[str, str] = {}
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python workers run parts of it.
+
+    ``build_session`` does so; a session made elsewhere needs this call, the
+    package on the executors' Python path, or ``--py-files``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="pagesift-code-"), "pagesift"), "zip",
+                                  os.path.dirname(package), os.path.basename(package))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
 
 
 def work_root(spark: SparkSession) -> str:
