@@ -81,13 +81,14 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     a line found in a third of all documents gives as many rows as documents.
     """
     marks = stored(fingerprints(docs, min_words), "marks")
-    repeated = (marks.groupBy(F.col("fingerprint").alias("seen")).agg(F.count("*").alias("n"))
-                .where("n > 1").select("seen"))
+    # looked up from stored tables, so that Spark can split the part of a very common line
+    repeated = stored(marks.groupBy(F.col("fingerprint").alias("seen")).agg(F.count("*").alias("n"))
+                      .where("n > 1").select("seen"), "repeated")
     runs = stored(marks.join(repeated, marks["fingerprint"] == repeated["seen"], "left_semi")
                   .select("doc_id", "text_key", F.inline("runs")), "runs")
     place = F.struct("doc_id", "text_key", "first")
-    earliest = (runs.groupBy(F.col("run").alias("kept_run")).agg(F.min(place).alias("kept_at"), F.count("*").alias("n"))
-                .where("n > 1"))
+    earliest = stored(runs.groupBy(F.col("run").alias("kept_run"))
+                      .agg(F.min(place).alias("kept_at"), F.count("*").alias("n")).where("n > 1"), "earliest")
     return (runs.join(earliest, (runs["run"] == earliest["kept_run"]) & (place > F.col("kept_at")))
             .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
 
