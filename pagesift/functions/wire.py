@@ -12,13 +12,16 @@ Everything stays a Catalyst expression, usable on batch and streaming frames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.paths import SPLITS, UPLOAD_EXTENSIONS, extension, file_name, has_parent_segment
 
 LATIN1 = "ISO-8859-1"
 
+# Columns that hold a record once it is parsed.
+PARSED, PARSED_TEXT = "_json", "_json_text"
+
 # Largest accepted encoded message (the broker's request size limit).
 MAX_MESSAGE_BYTES = 10_485_760
 
@@ -60,11 +63,24 @@ def encode_inbound_message(file_path: Column | str, status: str = "INBOUND") ->
     return F.to_json(F.struct(_col(file_path).alias("file_path"), F.lit(status).alias("status"))).cast("binary")
 
 
+def with_parsed_json(df: DataFrame, value_col: str = "value", text_field: str | None = "image_bytes") -> DataFrame:
+    """Add the parsed record and its long text field, which the ``*_message_fields`` functions read.
+
+    Both come out of a generator.  Spark neither merges a generator into the
+    expressions above it nor moves a filter below it, so each record is parsed
+    once however many fields and checks use it.
+    """
+    text = F.col(value_col).cast("string")
+    parsed = df.select("*", F.explode(F.array(F.when(F.is_valid_utf8(text), F.try_parse_json(text)))).alias(PARSED))
+    if text_field is None:
+        return parsed
+    return parsed.select("*", F.explode(F.array(json_string(F.col(PARSED), text_field))).alias(PARSED_TEXT))
+
+
 def parse_json_object(value: Column | str) -> tuple[Column, Column, Column]:
-    """(variant, is_utf8, is_object) for a binary UTF-8 JSON value."""
-    text = _col(value).cast("string")
-    utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    parsed = F.when(utf8, F.try_parse_json(text))
+    """(variant, is_utf8, is_object) for a binary UTF-8 JSON value parsed by `with_parsed_json`."""
+    utf8 = F.coalesce(F.is_valid_utf8(_col(value).cast("string")), F.lit(False))
+    parsed = F.col(PARSED)
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     return parsed, utf8, is_object
 
@@ -105,7 +121,7 @@ def image_message_fields(value: Column | str) -> dict[str, Column]:
     category = json_string(v, "category")
     width = json_int(v, "width", "int")
     height = json_int(v, "height", "int")
-    image_text = json_string(v, "image_bytes")
+    image_text = F.col(PARSED_TEXT)
     latin1 = F.coalesce(is_latin1(image_text), F.lit(False))
     n_bytes = F.when(latin1, F.length(image_text).cast("bigint"))
     error = _first_error([

@@ -1,13 +1,7 @@
 """Preparing labelled scans for publishing: numbering, caps, gates and records.
 
-Numbering scale note: the record id is a rank within a split, and a split can
-hold most of the rows (train is about 80%).  A window partitioned by split
-would put that whole split in one task, so ranks are computed in two levels
-instead: range-partition the narrow (split, row_pos) keys into evenly sized
-slices, rank inside each slice, and add the number of rows of the same split
-in earlier slices.  The per-slice counts have one row per (slice, split), a
-size bounded by the partition count, which is what makes broadcasting them
-safe.
+A split can hold most of the rows (train is about 80%), so record ids are exact
+ranks over range-partitioned slices, never a window over a whole split.
 """
 
 from __future__ import annotations
@@ -17,26 +11,15 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.images import fit_within
 from pagesift.functions.paths import SPLITS, category_slug, storage_path
-from pagesift.functions.wire import encode_image_message, image_message_fields
+from pagesift.functions.wire import encode_image_message, image_message_fields, with_parsed_json
+from pagesift.operators.ranking import ranked
 
 MAX_PAYLOAD_BYTES = 9_000_000
 
 
-def record_ids(df: DataFrame, order_col: str = "row_pos", split_col: str = "split",
-               slices: int | None = None) -> DataFrame:
+def record_ids(df: DataFrame, order_col: str = "row_pos", split_col: str = "split") -> DataFrame:
     """(split, order_col, id): zero-based position of each row within its split."""
-    spark = df.sparkSession
-    n = slices or max(spark.sparkContext.defaultParallelism, 1)
-    keys = (df.select(split_col, order_col)
-            .repartitionByRange(n, split_col, order_col)
-            .withColumn("_slice", F.spark_partition_id()))
-    local = keys.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", split_col).orderBy(order_col)) - 1)
-    per_slice = local.groupBy("_slice", split_col).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(split_col).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select("_slice", split_col, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), ["_slice", split_col])
-            .select(split_col, order_col, (F.col("_offset") + F.col("_local")).cast("bigint").alias("id")))
+    return ranked(df.select(split_col, order_col), [split_col], [order_col], "id")
 
 
 def number_within_split(df: DataFrame, order_col: str = "row_pos", split_col: str = "split") -> DataFrame:
@@ -82,7 +65,7 @@ def with_storage_path(df: DataFrame, root: str) -> DataFrame:
 def wire_roundtrip(numbered: DataFrame) -> DataFrame:
     """Encode each record as a topic message, decode it back and compare every field."""
     msg = encode_image_message("id", "split", "label", "category", "width", "height", "image")
-    encoded = numbered.withColumn("_msg", msg)
+    encoded = with_parsed_json(numbered.withColumn("_msg", msg), "_msg")
     decoded = image_message_fields("_msg")
     same = (
         (decoded["id"] == F.col("id")) & (decoded["split"] == F.col("split"))

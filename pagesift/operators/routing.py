@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagesift.functions.paths import (
     ARCHIVE_ROOT, UNREADABLE_FOLDER, archive_path, category_slug, extension, file_name, strip_file_scheme,
 )
-from pagesift.functions.wire import inbound_message_fields
+from pagesift.functions.wire import inbound_message_fields, with_parsed_json
 
 WORKING_DIR = "/srv/intake"
 
@@ -24,7 +24,7 @@ def accept_upload_types(listing: DataFrame) -> DataFrame:
 def parse_inbound(events: DataFrame, working_dir: str = WORKING_DIR) -> DataFrame:
     """Parsed announcements: file_path, local_path, file_name, safe, accepted, parse_error."""
     fields = inbound_message_fields("value", working_dir)
-    return events.select("topic_offset", "value", *[c.alias(n) for n, c in fields.items()])
+    return with_parsed_json(events, text_field=None).select("topic_offset", "value", *[c.alias(n) for n, c in fields.items()])
 
 
 def with_existence(parsed: DataFrame, listing: DataFrame) -> DataFrame:

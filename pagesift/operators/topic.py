@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.paths import SPLITS, category_slug, storage_path
-from pagesift.functions.wire import image_message_fields
+from pagesift.functions.wire import image_message_fields, with_parsed_json
 
 DECODED_COLUMNS = ["topic_offset", "id", "split", "label", "category", "width", "height", "n_bytes", "valid", "error"]
 
@@ -19,7 +19,7 @@ DECODED_COLUMNS = ["topic_offset", "id", "split", "label", "category", "width",
 def decode_image_messages(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed fields, byte count, decoded bytes, validity and error of every record."""
     fields = image_message_fields("value")
-    return topic.select("topic_offset", *keep, *[c.alias(name) for name, c in fields.items()])
+    return with_parsed_json(topic).select("topic_offset", *keep, *[c.alias(name) for name, c in fields.items()])
 
 
 def valid_records(decoded: DataFrame) -> DataFrame:

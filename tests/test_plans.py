@@ -32,7 +32,7 @@ def test_split_filter_reaches_scan(spark, sf001):
 
 
 def test_column_functions_stay_in_jvm(spark, sf001):
-    df = read_table(spark, sf001, "raw_files")
+    df = wire.with_parsed_json(read_table(spark, sf001, "raw_files"), "content")
     cat, label = paths.class_from_path("path")
     fields = wire.image_message_fields("content")
     w, h = fit_within("length", "length")

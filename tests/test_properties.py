@@ -21,8 +21,8 @@ SAFE_CHARS = st.sampled_from(list("abcXYZ éÉßΣσ_-.,;:!?0123²１\n\t 　\x
 def test_bytes_survive_the_wire(spark, blobs):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(blobs)], "id long, image binary")
     msg = wire.encode_image_message("id", F.lit("train"), F.lit(3), F.lit("news article"), F.lit(10), F.lit(20), "image")
-    decoded = wire.image_message_fields(msg)
-    rows = df.select("id", decoded["content"].alias("c"), decoded["valid"].alias("v")).collect()
+    decoded = wire.image_message_fields("msg")
+    rows = wire.with_parsed_json(df.withColumn("msg", msg), "msg").select("id", decoded["content"].alias("c"), decoded["valid"].alias("v")).collect()
     assert all(bytes(r.c) == blobs[r.id] and r.v for r in rows)
 
 
