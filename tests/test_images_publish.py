@@ -117,3 +117,12 @@ def test_capped_publish_counts_seen_rows(spark, sf001):
     assert all(ids <= {0, 1} for ids in per_split.values())
     sizes = {r.split: r["count"] for r in scans.scans(spark, sf001).groupBy("split").count().collect()}
     assert {s: len(v) for s, v in per_split.items()} == {s: min(2, n) for s, n in sizes.items()}
+
+
+def test_rejected_and_published_scans_are_all_scans(spark, sf001):
+    scans_seen = sorted(tuple(r) for r in scans.number_within_split(spark, sf001).collect())
+    undecodable = {(r.split, r.row_pos) for r in publish.normalize_images(spark, sf001).where("NOT ok").collect()}
+    rejects = publish.publish_rejects(spark, sf001).collect()
+    assert {(r.split, r.row_pos) for r in rejects} == undecodable
+    everything = publish.publish_rejects(spark, sf001, limit=0, message_limit=0).collect()
+    assert sorted((r.split, r.row_pos, r.id) for r in everything) == scans_seen and all(r.reason for r in everything)
