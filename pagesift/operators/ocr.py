@@ -65,7 +65,7 @@ class PythonEngine:
                         errors.append(None)
                     except Exception as exc:
                         texts.append(None)
-                        errors.append(f"{type(exc).__name__}: {exc}"[:500] or "extraction failed")
+                        errors.append(f"{type(exc).__name__}: {exc}")
                 yield pdf.assign(raw_text=texts, error=errors)
 
         return spread(df).mapInPandas(run, out_schema)

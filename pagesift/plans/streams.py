@@ -21,6 +21,9 @@ from pagesift.streaming import inbound, landing
 
 RAW_ROOT = "/data/raw/scans"
 
+# Topic files that one micro-batch takes, so that a backlog comes in bounded steps.
+FILES_PER_TRIGGER = 64
+
 
 def _folders(spark: SparkSession, tables_dir: str) -> list[str]:
     layout = ingest.class_layout(read_table(spark, tables_dir, "class_names"))
@@ -31,7 +34,7 @@ def run_landing(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     """Land the whole image topic; returns (state folder, raw-zone folder)."""
     state = new_run_dir(spark, "land_image_stream")
     raw_root = f"{state}/raw"
-    q = landing.start_landing(stream_table(spark, tables_dir, "image_topic"), raw_root, state,
+    q = landing.start_landing(stream_table(spark, tables_dir, "image_topic", FILES_PER_TRIGGER), raw_root, state,
                               folders=_folders(spark, tables_dir))
     q.awaitTermination()
     return state, raw_root
@@ -39,8 +42,8 @@ def run_landing(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 
 def land_image_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the image topic as a stream and land one file per storage path."""
-    state, _ = run_landing(spark, tables_dir)
-    return landing.landed_result(spark, state).select(
+    state, raw_root = run_landing(spark, tables_dir)
+    return landing.landed_result(spark, state, raw_root).select(
         "path", "split", "category", "label", "id", "content", "n_writes")
 
 
@@ -62,15 +65,12 @@ SELECT split, n FROM c UNION ALL SELECT 'total', sum(n)::BIGINT FROM c
 def land_and_catalogue(spark: SparkSession, tables_dir: str, root: str = RAW_ROOT) -> DataFrame:
     """Land the image topic, then catalogue the landed files into a manifest.
 
-    The files are listed with ``binaryFile`` reading only paths (no content);
+    Every landed file is listed, whatever its name or size, and none is read;
     ``root`` is the raw zone's name recorded in the manifest.
     """
     state, raw_root = run_landing(spark, tables_dir)
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(raw_root)
-             .select("path"))
-    prefix = "file:" + raw_root.removeprefix("file:").rstrip("/") + "/"
-    named = files.select(F.concat(F.lit(root.rstrip("/") + "/"),
-                                  F.substring("path", len(prefix) + 1, 1 << 30)).alias("path"))
+    below = F.substring("path", len(raw_root.rstrip("/")) + 2, 1 << 30)
+    named = catalogue.scan_files(spark, raw_root).select(F.concat(F.lit(root.rstrip("/") + "/"), below).alias("path"))
     manifest_dir = catalogue.write_manifest(catalogue.build_manifest(named, root), f"{state}/manifest")
     return catalogue.read_manifest(spark, manifest_dir)
 

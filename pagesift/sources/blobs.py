@@ -9,11 +9,15 @@ retried task or a replayed micro-batch never leaves a half-written file.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+# Names of files that are still being written.
+UNFINISHED = re.compile(r"\.[0-9a-f]{32}\.tmp")
+
 
 def filesystem_for(root: str):
     from pyarrow import fs

@@ -63,6 +63,15 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.parquet(f"{batch_dir}/attempt={uuid.uuid4().hex[:12]}")
 
 
+def committed_attempts(folder: str) -> list[str]:
+    """For each batch under ``folder``, its first committed attempt; a replay may have left others half done."""
+    found = []
+    for batch in subdirs(folder, "batch_id="):
+        batch_dir = f"{folder.rstrip('/')}/{batch}"
+        found += [f"{batch_dir}/{a}" for a in subdirs(batch_dir, "attempt=") if is_committed(f"{batch_dir}/{a}")][:1]
+    return found
+
+
 def latest_batch(folder: str) -> str | None:
     """The committed attempt folder of the highest batch id under ``folder``, or None."""
     batches = sorted(subdirs(folder, "batch_id="), key=lambda n: int(n.split("=", 1)[1]))

@@ -30,12 +30,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagesift.functions.paths import ARCHIVE_ROOT, UPLOAD_EXTENSIONS, extension, file_name, strip_file_scheme
 from pagesift.functions.text import is_blank, strip_ws
-from pagesift.functions.wire import encode_inbound_message, parse_json_object, json_string
+from pagesift.functions.wire import PARSED, encode_inbound_message, json_string, with_parsed_json
 from pagesift.operators import model as clf
 from pagesift.operators import ocr, routing
 from pagesift.sources.blobs import write_files
 from pagesift.sources.versions import write_batch_once
-from pagesift.streaming.sinks import read_or_empty, read_snapshot, start_with_state_partitions
+from pagesift.streaming.sinks import read_file_sink, read_or_empty, read_snapshot, start_with_state_partitions
 
 ARCHIVE_LOG_SCHEMA = ("archive_path string, folder string, source_path string, category string, "
                       "confidence double, topic_offset bigint, batch_id bigint, attempt string")
@@ -62,8 +62,8 @@ def start_announcer(files_stream: DataFrame, topic_dir: str, state_dir: str, wor
 
 def announced_result(spark: SparkSession, topic_dir: str) -> DataFrame:
     """The announcements on the topic, parsed back into (file_path, status)."""
-    msgs = read_or_empty(spark, "file_path string, value binary", topic_dir)
-    v, _, _ = parse_json_object("value")
+    msgs = with_parsed_json(read_file_sink(spark, "file_path string, value binary", topic_dir), text_field=None)
+    v = F.col(PARSED)
     return msgs.select(json_string(v, "file_path").alias("file_path"), json_string(v, "status").alias("status"))
 
 

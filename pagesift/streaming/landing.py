@@ -5,15 +5,13 @@ Landing runs as ``foreachBatch`` over the topic stream.  Each micro-batch
 1. decodes and validates every record (the same column expressions as batch);
 2. reduces valid records to one row per storage path, the latest offset
    winning, so a path is written once per batch whatever the resend count;
-3. writes those files under the raw-zone root (temp name + move);
+3. writes those files under the raw-zone root (temp name + move), except where
+   an earlier batch landed a later offset already;
 4. writes the batch's landing log and reject table into ``batch_id=N``
    folders once: a replayed batch (after a crash between the sink and the
    checkpoint commit) finds its committed output and adds nothing.
 
-The final state of the raw zone is then the landing log reduced per path,
-which is exactly the batch rule applied to all valid records.  Offsets in a
-topic partition only grow from batch to batch, so "later overwrites earlier"
-also holds for the files themselves.
+The log holds paths, offsets and counts; the bytes are in the files alone.
 """
 
 from __future__ import annotations
@@ -23,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagesift.operators import topic
+from pagesift.operators.catalogue import fetch_from_storage
 from pagesift.sources.blobs import make_dirs, write_files
 from pagesift.sources.versions import write_batch_once
 from pagesift.streaming.sinks import read_or_empty, read_snapshot, start_with_state_partitions
 
 LOG_SCHEMA = ("path string, split string, category string, label int, id bigint, "
-              "content binary, topic_offset bigint, n_writes bigint, batch_id bigint, attempt string")
+              "topic_offset bigint, n_writes bigint, batch_id bigint, attempt string")
 REJECT_SCHEMA = "topic_offset bigint, value binary, reason string, batch_id bigint, attempt string"
 
 
@@ -44,8 +43,12 @@ def _land_batch(raw_root: str, log_dir: str, reject_dir: str):
                 F.max("topic_offset").alias("topic_offset"),
                 F.count(F.lit(1)).alias("n_writes"),
             ).persist()
-            write_files(per_path, raw_root, overwrite=True)
-            write_batch_once(per_path, log_dir, batch_id)
+            landed = (read_or_empty(batch.sparkSession, LOG_SCHEMA, log_dir)
+                      .groupBy(F.col("path").alias("landed_path")).agg(F.max("topic_offset").alias("landed_offset")))
+            newest = (per_path.join(landed, F.col("path") == F.col("landed_path"), "left")
+                      .where(F.col("landed_offset").isNull() | (F.col("landed_offset") <= F.col("topic_offset"))))
+            write_files(newest, raw_root, overwrite=True)
+            write_batch_once(per_path.drop("content"), log_dir, batch_id)
             per_path.unpersist()
             write_batch_once(topic.rejected_records(decoded), reject_dir, batch_id)
         finally:
@@ -66,15 +69,17 @@ def start_landing(topic_stream: DataFrame, raw_root: str, state_dir: str, folder
     return writer.start()
 
 
-def landed_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """One row per landed path: latest bytes and the number of valid writes."""
+def landed_result(spark: SparkSession, state_dir: str, raw_root: str) -> DataFrame:
+    """One row per landed path: its file's bytes and the number of valid writes."""
     log = read_or_empty(spark, LOG_SCHEMA, f"{state_dir}/log")
-    return log.groupBy("path").agg(
+    landed = log.groupBy("path").agg(
         F.first("split").alias("split"), F.first("category").alias("category"),
         F.first("label").alias("label"), F.first("id").alias("id"),
-        F.max_by("content", "topic_offset").alias("content"),
         F.sum("n_writes").cast("bigint").alias("n_writes"),
-    )
+    ).withColumn("file", F.concat(F.lit(raw_root.rstrip("/") + "/"), "path"))
+    fetched = fetch_from_storage(landed, raw_root, "file")
+    lost = F.raise_error(F.concat(F.lit("a landed file is gone: "), "fetch_error"))
+    return fetched.withColumn("content", F.when(F.col("fetch_error").isNull(), F.col("content")).otherwise(lost))
 
 
 def rejected_result(spark: SparkSession, state_dir: str) -> DataFrame:

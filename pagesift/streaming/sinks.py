@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from pagesift.sources.versions import committed_attempts, latest_batch
+
 
 def read_or_empty(spark: SparkSession, schema: str, path: str) -> DataFrame:
-    """Read a sink table; a stream that saw no data yet has written nothing, so that is empty."""
+    """Read what a stream's committed batches hold; one that saw no data yet has written nothing."""
+    attempts = committed_attempts(path)
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*attempts)
+
+
+def read_file_sink(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """Read the folder of a streaming file sink, which keeps its own list of committed files."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def start_with_state_partitions(writer, spark: SparkSession, partitions: int | None):
@@ -35,8 +46,6 @@ def start_with_state_partitions(writer, spark: SparkSession, partitions: int | N
 
 def read_snapshot(spark: SparkSession, schema: str, folder: str) -> DataFrame:
     """The newest committed per-trigger snapshot written under ``folder`` (empty if none)."""
-    from pagesift.sources.versions import latest_batch
-
     path = latest_batch(folder)
     if path is None:
         return spark.createDataFrame([], schema)

@@ -34,12 +34,20 @@ def test_scan_and_fetch_from_storage(spark, tmp_path):
     (root / "train" / "memo_class_15" / "img_0.jpg").write_bytes(b"memo text")
     (root / "val").mkdir()
     (root / "val" / "x.txt").write_bytes(b"\xff\xfe")
+    (root / "val" / "a b" / "c").mkdir(parents=True)
+    odd = ["val/a b/c/_empty", "val/a b/.hidden file#1.jpg", "_top"]
+    for name in odd:
+        (root / name).write_bytes(b"")
     listing = catalogue.scan_files(spark, str(root))
     assert sorted(listing.columns) == ["length", "modificationTime", "path"]
-    manifest = catalogue.build_manifest(listing, "file:" + str(root))
+    manifest = catalogue.build_manifest(listing, str(root))
+    assert {r.path for r in listing.collect()} == {
+        f"{root}/{name}" for name in [*odd, "train/memo_class_15/img_0.jpg", "val/x.txt"]}
+    assert catalogue.scan_files(spark, f"file://{root}").count() == 5
     manifest = manifest.union(spark.createDataFrame([(str(root / "gone.jpg"), None, "", None)], manifest.schema))
     got = {os.path.basename(r.image_path): (r.split, r.content, r.fetch_error is None)
-           for r in catalogue.fetch_from_storage(manifest).collect()}
+           for r in catalogue.fetch_from_storage(manifest, str(root)).collect()}
+    assert all(got[name.rsplit("/", 1)[-1]][1] == b"" for name in odd)
     assert got["img_0.jpg"] == ("train", b"memo text", True)
     assert got["x.txt"] == (None, b"\xff\xfe", True)
     assert got["gone.jpg"][1] is None and got["gone.jpg"][2] is False

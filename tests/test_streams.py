@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pagesift.functions import wire
+from pagesift.operators import catalogue
 from pagesift.operators import topic as topic_ops
 from pagesift.plans import classifier, streams, uploads
 from pagesift.sources.tables import TOPIC, FILE_LISTING, read_table
@@ -43,7 +45,7 @@ def test_landing_stream_equals_batch_across_restart(spark, sf001, tmp_path):
         folder = staged(tmp_path, files, upto)
         stream = spark.readStream.schema(TOPIC).option("maxFilesPerTrigger", 1).parquet(folder)
         landing.start_landing(stream, raw_root, state, folders=["train/letter_class_0"]).awaitTermination()
-    got = {r.path: (bytes(r.content), r.n_writes) for r in landing.landed_result(spark, state).collect()}
+    got = {r.path: (bytes(r.content), r.n_writes) for r in landing.landed_result(spark, state, raw_root).collect()}
     batch = topic_ops.landed_files(topic_ops.valid_records(
         topic_ops.decode_image_messages(read_table(spark, sf001, "image_topic"))))
     want = {r.path: (bytes(r.content), r.n_writes) for r in batch.collect()}
@@ -60,12 +62,28 @@ def test_landing_batch_replay_is_idempotent(spark, sf001, tmp_path):
     batch = read_table(spark, sf001, "image_topic")
     handler(batch, 0)
     handler(batch, 0)  # a crash before the checkpoint commit replays the same batch id
-    once = {r.path: r.n_writes for r in landing.landed_result(spark, state).collect()}
+    once = {r.path: r.n_writes for r in landing.landed_result(spark, state, str(tmp_path / "raw")).collect()}
     batch_counts = {r.path: r.n_writes for r in topic_ops.landed_files(topic_ops.valid_records(
         topic_ops.decode_image_messages(batch))).collect()}
     assert once == batch_counts
 
 
+def test_late_older_records_leave_newer_files(spark, tmp_path):
+    state, raw_root = str(tmp_path / "state"), str(tmp_path / "raw")
+    handler = landing._land_batch(raw_root, f"{state}/log", f"{state}/rejects")
+    # records made up for the test: an empty page, a folder that looks hidden, and one page sent three times
+    sent = [(5, "memo", 1, "new"), (3, "memo", 1, "old"), (9, "memo", 1, "newest"), (1, "_draft", 2, "d"), (2, "memo", 3, "")]
+    message = wire.encode_image_message("id", F.lit("train"), F.lit(4), "category", F.lit(1), F.lit(1), "image")
+    for number, record in enumerate(sent):
+        batch = spark.createDataFrame([record], "topic_offset long, category string, id long, image string")
+        handler(batch.select("topic_offset", message.alias("value")), number)
+    got = {r.path: (bytes(r.content), r.n_writes) for r in landing.landed_result(spark, state, raw_root).collect()}
+    assert got == {"train/memo_class_4/img_1.jpg": (b"newest", 3), "train/_draft_class_4/img_2.jpg": (b"d", 1),
+                   "train/memo_class_4/img_3.jpg": (b"", 1)}
+    for root in (raw_root, f"file://{raw_root}"):
+        assert {r.path.removeprefix(root + "/") for r in catalogue.scan_files(spark, root).collect()} == set(got)
+
+
 def test_split_counts_across_restart(spark, sf001, tmp_path):
     files = split_table(f"{sf001}/image_topic.parquet", str(tmp_path / "all"), 3, "topic_offset")
     state = str(tmp_path / "state")
