@@ -65,10 +65,6 @@ def storage_path(split: Column | str, category: Column | str, label: Column | st
     return F.concat(F.lit(root.rstrip("/") + "/"), rel)
 
 
-def class_folder(category: Column | str, label: Column | str) -> Column:
-    return F.concat(_col(category), F.lit("_class_"), _col(label).cast("string"))
-
-
 def file_name(path: Column | str) -> Column:
     """Text after the last '/'."""
     return F.substring_index(_col(path), "/", -1)

@@ -127,7 +127,7 @@ def approx_distinct_terms(clean_docs: DataFrame, group_col: str, rsd: float = 0.
     rsd 0.01 means 2^14 registers per group: a standard error of about 0.8%,
     so a 3% bound is almost four standard errors away.
     """
-    return (clean_docs.select(group_col, F.explode(tokens_col).alias("term"))
+    return (clean_docs.select(group_col, F.explode_outer(tokens_col).alias("term"))
             .groupBy(group_col)
             .agg(F.approx_count_distinct("term", rsd).alias("n_terms")))
 
@@ -154,3 +154,26 @@ def frequent_terms(clean_docs: DataFrame, min_share: float = 0.001, candidate_sh
     return (counts.withColumn("_total", total)
             .filter(F.col("term").isNotNull() & (F.col("est_count") >= F.col("_total") * F.lit(min_share)))
             .select("term", "est_count"))
+
+
+def characteristic_terms(train_docs: DataFrame, vocabulary: DataFrame, n: int = 20, tokens_col: str = "tokens") -> DataFrame:
+    """(label, rank, term, in_share, out_share): the terms that most set each label's documents apart.
+
+    A term's share is that of documents holding it.  Terms rank by the label's
+    share minus that of all other documents.  For one label this difference
+    grows with ``with_term * all_docs - all_with_term * docs``, a whole number,
+    so rounding never decides a rank.
+    """
+    sizes = train_docs.groupBy("label").agg(F.count("*").alias("docs"))
+    sizes = sizes.withColumn("all_docs", F.sum("docs").over(Window.partitionBy()))  # one row per label
+    counts = (train_docs.select("label", F.explode(F.array_distinct(tokens_col)).alias("term"))
+              .groupBy("label", "term").agg(F.count("*").alias("with_term")))
+    shares = (counts.join(F.broadcast(vocabulary.select("term", F.col("df").alias("all_with_term"))), "term")
+              .join(F.broadcast(sizes), "label"))
+    others = F.col("all_docs") - F.col("docs")
+    lead = F.when(others == 0, F.col("with_term")).otherwise(
+        F.col("with_term") * F.col("all_docs") - F.col("all_with_term") * F.col("docs"))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.col("lead").desc(), "term"))
+    return (shares.withColumn("lead", lead).where("lead > 0").withColumn("rank", rank).where(F.col("rank") <= n)
+            .select("label", "rank", "term", (F.col("with_term") / F.col("docs")).alias("in_share"),
+                    F.when(others == 0, 0.0).otherwise((F.col("all_with_term") - F.col("with_term")) / others).alias("out_share")))

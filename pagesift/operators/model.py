@@ -135,9 +135,10 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add prediction, confidence and probability (array<double>) to ``df``."""
     scored = model.transform(df)
     pred, conf = top_class("probability")
-    keep = [c for c in df.columns]
-    return scored.select(*keep, pred.alias("prediction"), conf.alias("confidence"),
-                         vector_to_array(F.col("probability")).alias("probability"))
+    # Coming out of a generator, the results can be filtered without scoring again.
+    result = F.struct(pred.alias("prediction"), conf.alias("confidence"),
+                      vector_to_array(F.col("probability")).alias("probability"))
+    return scored.select(*df.columns, F.inline(F.array(result)))
 
 
 def decode_labels(pred: DataFrame, dictionary: DataFrame, label_col: str = "prediction",

@@ -157,10 +157,9 @@ def spot_check_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the model twice (the second overwrites), load it back and compare predictions."""
-    model, dictionary = trained_model(spark, tables_dir)
+    """Train and save a model, save it again over itself, load it back and compare predictions."""
     path = new_run_dir(spark, "model_roundtrip")
-    clf.save_model(model, dictionary, path)
+    model, dictionary = fit_and_save(spark, tables_dir, path)
     clf.save_model(model, dictionary, path, overwrite=True)  # replaces the save made just above
     loaded, _ = clf.load_model(spark, path)
     test = cleaning.usable(gold(spark, tables_dir), "test").select("image_path", "ocr_text")

@@ -118,10 +118,6 @@ FROM m
 """
 
 
-def usable_test(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.usable(gold(spark, tables_dir), "test")
-
-
 
 def gold_path_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold paths extracted more than once with different texts (re-extraction conflicts)."""

@@ -118,3 +118,22 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter terms (at least 0.1% of all tokens) found with a bounded-memory sketch."""
     return features.frequent_terms(_clean_docs(spark, tables_dir))
+
+
+def characteristic_terms_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty vocabulary terms that most set each class apart in the training text."""
+    train = _train_docs(spark, tables_dir)
+    return features.characteristic_terms(train, features.fit_vocabulary(train, features.VOCAB_SIZE))
+
+
+CHARACTERISTIC_TERMS_BY_CLASS_SQL = f"""
+WITH {_TERM_STATS_SQL},
+l AS (SELECT label, {tokens()} AS toks FROM gold_pages WHERE {usable_where('train')}),
+size AS (SELECT label, count(*)::HUGEINT AS n, (SELECT count(*) FROM l)::HUGEINT AS total FROM l GROUP BY label),
+hit AS (SELECT label, term, count(*)::HUGEINT AS a FROM (SELECT label, unnest(list_distinct(toks)) AS term FROM l) GROUP BY ALL),
+s AS (SELECT label, term, a, n, total, top.df, CASE WHEN n = total THEN a ELSE a * (total - n) - (top.df - a) * n END AS lead
+      FROM hit JOIN top USING (term) JOIN size USING (label))
+SELECT label, rank::INTEGER AS rank, term, a / n AS in_share, CASE WHEN n = total THEN 0 ELSE (df - a) / (total - n) END AS out_share
+FROM (SELECT *, row_number() OVER (PARTITION BY label ORDER BY lead DESC, term) AS rank FROM s WHERE lead > 0)
+WHERE rank <= 20
+"""

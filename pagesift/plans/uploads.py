@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.text import WHITESPACE, decode_utf8, normalize_text, snippet, strip_ws
 from pagesift.operators import routing
+from pagesift.functions.paths import strip_file_scheme
+from pagesift.functions.wire import encode_inbound_message
 from pagesift.plans.sqltext import clean_line, inbound_resolved, utf8
+from pagesift.session import new_run_dir
 from pagesift.sources.tables import read_table
+from pagesift.sources.topics import write_topic
 
 WORKING_DIR = routing.WORKING_DIR
 
@@ -134,3 +138,32 @@ q AS (SELECT topic_offset, value, CASE
       END AS reason FROM c)
 SELECT topic_offset, value, reason FROM q WHERE reason IS NOT NULL
 """
+
+
+def missed_uploads(listing: DataFrame, events: DataFrame, working_dir: str = WORKING_DIR) -> DataFrame:
+    """(file_path, status) of a new announcement for each accepted upload that no announcement refers to."""
+    announced = (routing.parse_inbound(events, working_dir).where("parse_error IS NULL")
+                 .select(F.col("local_path").alias("announced")).distinct())
+    uploads = (routing.accept_upload_types(listing.select("path")).where("accepted")
+               .select(strip_file_scheme("path").alias("local")))
+    inside = working_dir.rstrip("/") + "/"
+    relative = F.when(F.startswith("local", F.lit(inside)), F.substring("local", len(inside) + 1, 1 << 30))
+    return (uploads.join(announced, F.col("local") == F.col("announced"), "left_anti")
+            .select(F.coalesce(relative, "local").alias("file_path"), F.lit("INBOUND").alias("status")))
+
+
+def recover_missed_uploads(spark: SparkSession, tables_dir: str, topic_target: str | None = None,
+                           kafka_servers: str | None = None) -> DataFrame:
+    """Announce the accepted uploads whose announcement was lost; returns the new announcements."""
+    missed = missed_uploads(landing_files(spark, tables_dir), inbound_events(spark, tables_dir)).persist()
+    write_topic(missed.select("file_path", encode_inbound_message("file_path").alias("value")),
+                topic_target or f"{new_run_dir(spark, 'recover_missed_uploads')}/inbound_topic", kafka_servers, "inbound")
+    return missed
+
+
+RECOVER_MISSED_UPLOADS_SQL = f"""
+WITH {inbound_resolved()}
+SELECT replace(path, 'file:/srv/intake/', '') AS file_path, 'INBOUND' AS status
+FROM ({ACCEPT_UPLOAD_TYPES_SQL})
+WHERE accepted AND regexp_replace(path, '^file:', '') NOT IN (SELECT local_path FROM n)
+"""

@@ -71,9 +71,15 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the shared folder for job output, creating a private one if unset."""
+    """Return the shared folder for job output, creating a private one if unset.
+
+    A private folder is seen by one machine only, so on a cluster the setting is required.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         app = spark.sparkContext.applicationId
         root = _PRIVATE_ROOTS.get(app)
         if root is None:

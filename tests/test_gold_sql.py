@@ -2,7 +2,7 @@
 
 import pytest
 
-from pagesift.plans import gold, text_features
+from pagesift.plans import gold, text_features, uploads
 from tests.compare import assert_same
 
 CASES = [
@@ -22,6 +22,8 @@ CASES = [
     (text_features.tfidf_features, text_features.TFIDF_FEATURES_SQL),
     (text_features.feature_shape, text_features.FEATURE_SHAPE_SQL),
     (text_features.out_of_vocabulary_docs, text_features.OUT_OF_VOCABULARY_DOCS_SQL),
+    (text_features.characteristic_terms_by_class, text_features.CHARACTERISTIC_TERMS_BY_CLASS_SQL),
+    (uploads.recover_missed_uploads, uploads.RECOVER_MISSED_UPLOADS_SQL),
 ]
 
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from pagesift.operators import cleaning
+from pagesift.operators import cleaning, features
 from pagesift.operators import topic as topic_ops
 from pagesift.plans import gold, text_features, topic
 from pagesift.sources.tables import read_table
@@ -68,3 +68,9 @@ def test_frequent_terms_bounds(spark, request, which):
     got = {r.term: r.est_count for r in text_features.approx_frequent_terms(spark, tables_dir).collect()}
     assert {t for t, c in exact.items() if c >= 0.001 * n} <= set(got)
     assert all(exact[t] >= 0.0008 * n and abs(c - exact[t]) <= 0.0002 * n for t, c in got.items())
+
+
+def test_a_split_without_tokens_is_reported(spark):
+    docs = spark.createDataFrame([("train", ["a", "b", "a"]), ("test", []), ("validation", None)], "split string, tokens array<string>")
+    got = {r.split: r.n_terms for r in features.approx_distinct_terms(docs, "split").collect()}
+    assert got == {"train": 2, "test": 0, "validation": 0}
