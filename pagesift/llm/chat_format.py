@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.tables import ranked, same, stored
+from pagesift.operators.ranking import ranked, same, stored
 
 CONTEXT_ROLES = ("system",)
 PART_TURNS = 256

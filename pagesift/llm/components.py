@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.tables import stored
+from pagesift.operators.ranking import stored
 
 
 def _attached(edges: DataFrame) -> DataFrame:

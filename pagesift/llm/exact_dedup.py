@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.tables import stored
+from pagesift.operators.ranking import stored
 
 FAN_IN = 16
 

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.tables import same, stored
+from pagesift.operators.ranking import same, stored
 
 MIN_WORDS = 8
 

@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.llm.tables import ranked, same, stored, word_count
+from pagesift.llm.words import word_count
+from pagesift.operators.ranking import ranked, same, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.llm.components import connected_components
-from pagesift.llm.tables import same, stored
+from pagesift.operators.ranking import same, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2

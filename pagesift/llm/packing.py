@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.tables import ranked, same, stored
+from pagesift.operators.ranking import ranked, same, stored
 
 CAPACITY = 2048
 END_ID = 0

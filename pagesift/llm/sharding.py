@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from pagesift.llm.tables import ranked, same, stored
+from pagesift.operators.ranking import ranked, same, stored
 
 N_SHARDS = 40
 BITS = 4

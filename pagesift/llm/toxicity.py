@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.tables import stored
+from pagesift.operators.ranking import stored
 
 NGRAMS = (4, 5)
 HASH_BITS = 18
