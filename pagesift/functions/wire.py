@@ -12,7 +12,7 @@ Everything stays a Catalyst expression, usable on batch and streaming frames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.functions.paths import SPLITS, UPLOAD_EXTENSIONS, extension, file_name, has_parent_segment
@@ -63,6 +63,18 @@ def encode_inbound_message(file_path: Column | str, status: str = "INBOUND") ->
     return F.to_json(F.struct(_col(file_path).alias("file_path"), F.lit(status).alias("status"))).cast("binary")
 
 
+def require_utf8_jvm(spark: SparkSession) -> None:
+    """Fail unless the JVM's default charset is UTF-8.
+
+    Spark reads the strings of a parsed record in that charset.  With another
+    one, which Java 17 takes from a plain C locale, image bytes would be spoilt
+    and every record rejected.
+    """
+    charset = spark.sparkContext._jvm.java.nio.charset.Charset.defaultCharset().name()
+    if charset != "UTF-8":
+        raise RuntimeError(f"the JVM reads text as {charset}; start driver and executors with -Dfile.encoding=UTF-8")
+
+
 def with_parsed_json(df: DataFrame, value_col: str = "value", text_field: str | None = "image_bytes") -> DataFrame:
     """Add the parsed record and its long text field, which the ``*_message_fields`` functions read.
 
@@ -74,6 +86,7 @@ def with_parsed_json(df: DataFrame, value_col: str = "value", text_field: str |
     parsed = df.select("*", F.explode(F.array(F.when(F.is_valid_utf8(text), F.try_parse_json(text)))).alias(PARSED))
     if text_field is None:
         return parsed
+    require_utf8_jvm(df.sparkSession)
     return parsed.select("*", F.explode(F.array(json_string(F.col(PARSED), text_field))).alias(PARSED_TEXT))
 
 

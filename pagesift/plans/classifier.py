@@ -146,8 +146,7 @@ def spot_check_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = gold(spark, tables_dir)
     rows = cleaning.sample_documents(g, n=5, seed=42, split="test", keep_text=True)
     names = class_names(spark, tables_dir)
-    scored = clf.predict(model, rows.select("image_path", "label", "ocr_text"))
-    scored = clf.decode_labels(scored, names, "label", "actual_name")
+    scored = clf.predict(model, rows.select("image_path", F.col("category").alias("actual_name"), "ocr_text"))
     scored = clf.decode_labels(scored, names, "prediction", "predicted_name")
     actual, predicted = F.upper("actual_name"), F.upper("predicted_name")
     return scored.select(
