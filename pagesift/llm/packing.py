@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections.abc import Iterator, Mapping
@@ -12,38 +11,66 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pagesift.operators.ranking import ranked, same, stored
 
 CAPACITY = 2048
 END_ID = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
-SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-# How byte-level BPE cuts a text before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+VOCABULARY = "byte_bpe_50k.json"
+# Words whose ids a Python worker remembers; about 100 MB.
+KNOWN_WORDS = 500_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def vocabulary_path(folder: str | None = None) -> str:
-    """The rank file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    """The tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+class WordTokenizer:
+    """A byte-level BPE tokenizer that encodes a word once, however often it occurs.
+
+    Such a tokenizer never joins a word to the single space after it, so the ids
+    of a text are those of its words, each with the space before it.  Texts with
+    wider gaps are encoded whole.
+    """
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def ids(self, text: str) -> bytes:
+        first, *words = text.split(" ")
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = list(set(words).difference(self.known))
+        if first[-1:].isspace() or any(not word or word[0].isspace() or word[-1].isspace() for word in new):
+            return self.encode(text)
+        if new:
+            ids = self.encode(" " + " ".join(new))
+            starts = (4 * np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")])).tolist()
+            self.known.update((word, ids[start:end]) for word, start, end in zip(new, starts, [*starts[1:], len(ids)], strict=True))
+        return self.encode(first) + b"".join(map(self.known.__getitem__, words))
+
+
 @lru_cache(maxsize=2)
-def encoding(path: str):
+def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer, built once for each Python worker."""
-    import tiktoken
-
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+    return WordTokenizer(path)
 
 
 def token_ids(text: bytes | None, path: str) -> np.ndarray:
     """A text's ids and the closing id, as little-endian unsigned 32-bit integers."""
-    ids = encoding(path).encode_to_numpy((text or b"").decode("utf-8", "replace"), allowed_special="all")
-    return np.append(ids, END_ID).astype("<u4")
+    ids = word_tokenizer(path).ids((text or b"").decode("utf-8", "replace"))
+    return np.append(np.frombuffer(ids, "<u4"), END_ID).astype("<u4")
 
 
 def cuts(length: int, capacity: int) -> list[tuple[int, int]]:

@@ -19,13 +19,20 @@ def reference_ids():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
-def test_ids_agree_with_the_vocabularys_own_library(reference_ids):
+def test_ids_equal_those_of_the_whole_text(reference_ids):
     odd = ["a <|endoftext|> b", "<|endoftext|", "  \n\n  a\xa0b", "it's DON'T 'S", "a\r\n\r\nb  ", "٣٤ x²", "​‍𝄞",
-           " " * 3000, "x" * 3000, "\x00퟿"] + [r[1] for r in rows()]
+           " " * 3000, "x" * 3000, "one two  two", " one two", "one two ", "one \ntwo", "one\n two", "one\ntwo one\ntwo", "", " ",
+           "a\x1c b", "one\u3000 two", "it 's Ġ Ġa", "\x00퟿"] + [r[1] for r in rows()]
     for text in odd:
         assert token_ids(None if text is None else text.encode(), vocabulary_path()).tolist() == reference_ids(text)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.sampled_from("ab's1. \n\t\xa0\u3000é$Ġ") | st.characters(codec="utf-8"), max_size=40))
+def test_ids_of_any_text(reference_ids, text):
+    assert token_ids(text.encode(), vocabulary_path()).tolist() == reference_ids(text)
+
+
 @pytest.mark.parametrize("extra", [False, True])
 def test_pieces_fill_sequences_without_gaps(spark, reference_ids, extra):
     made = rows()
