@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pagesift.plans import classifier, end_to_end, gold, publish, raw_zone, scans, streams, text_features, topic, uploads
+from pagesift.plans import classifier, end_to_end, gold, publish, raw_zone, scans, streams, text_features, topic, uploads, zone_upkeep
 
 JOBS = {
     name: getattr(module, name)
@@ -23,7 +23,7 @@ JOBS = {
                          "out_of_vocabulary_docs", "approx_vocabulary_size", "approx_frequent_terms"]),
         (classifier, ["train_document_classifier", "evaluate_holdout", "predict_documents",
                       "misclassified_test_documents", "confidence_by_class", "spot_check_predictions",
-                      "model_roundtrip", "cross_validate_classifier", "cross_validate_refit"]),
+                      "model_roundtrip", "cross_validate_classifier", "cross_validate_refit", "tune_classifier"]),
         (scans, ["number_within_split", "cap_per_split", "fit_image_sizes", "storage_paths", "wire_roundtrip",
                  "inspect_dataset_splits", "payload_gate", "class_folder_layout"]),
         (publish, ["normalize_images", "publish_labelled_images", "publish_summary"]),
@@ -32,9 +32,10 @@ JOBS = {
                  "image_reject_reasons"]),
         (raw_zone, ["catalogue_raw_zone", "extract_text_gold", "classify_raw_pages"]),
         (end_to_end, ["retrain_from_raw_zone"]),
+        (zone_upkeep, ["pack_raw_zone"]),
         (uploads, ["normalize_page_text", "text_snippets", "accept_upload_types", "resolve_inbound_paths",
                    "quarantine_inbound_events", "inbound_reannouncements"]),
-        (streams, ["land_image_stream", "stream_split_counts", "land_and_catalogue", "announce_inbound_uploads",
+        (streams, ["land_image_stream", "stream_split_counts", "land_and_catalogue", "ingest_labelled_dataset", "announce_inbound_uploads",
                    "classify_and_route_inbound", "stream_route_counts", "archive_name_collisions"]),
     ]
     for name in names

@@ -6,7 +6,7 @@ The manifest is built from paths alone, so the file scan reads only the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -60,13 +60,14 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
             .mapInArrow(walk, "path string, modificationTime timestamp, length long"))
 
 
-def build_manifest(listing: DataFrame, root: str, path_col: str = "path") -> DataFrame:
+def build_manifest(listing: DataFrame, root: str, path_col: str = "path", keep: Sequence[str] = ()) -> DataFrame:
     category, label = class_from_path(path_col)
     return listing.select(
         F.col(path_col).alias("image_path"),
         split_from_path(path_col, root).alias("split"),
         category.alias("category"),
         label.alias("label"),
+        *keep,
     )
 
 

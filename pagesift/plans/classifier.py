@@ -12,6 +12,8 @@ model is reused ("load once per process").
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,9 @@ _LOADED: dict[str, tuple[PipelineModel, DataFrame]] = {}
 # Part of the model-store key: bump when the saved pipeline's stages change.
 MODEL_FORMAT = 2
 
+# Vocabulary sizes and numbers of trees to compare.
+TUNING_GRID = ((1000, 20), (1000, 100), (5000, 20), (5000, 100))
+
 
 def _fingerprint(spark: SparkSession, path: str, settings: clf.ClassifierSettings) -> str:
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
@@ -226,3 +231,19 @@ def cross_validate_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = cleaning.usable(gold(spark, tables_dir), "train")
     return _cross_validate(train, settings_for(spark, tables_dir), refit=True)
 
+
+def tune_classifier(spark: SparkSession, tables_dir: str, grid: Sequence[tuple[int, int]] = TUNING_GRID) -> DataFrame:
+    """Compare vocabulary sizes and numbers of trees by cross-validation, then train and save the best setting.
+
+    Every pair is judged on the same folds of the training split, with
+    vocabulary and IDF refitted for each.  Of equally accurate settings the one
+    with fewer terms wins, then the one with fewer trees.
+    """
+    train, base = cleaning.usable(gold(spark, tables_dir), "train"), settings_for(spark, tables_dir)
+    settings = {(n_terms, n_trees): replace(base, vocab_size=n_terms, num_trees=n_trees) for n_terms, n_trees in sorted(grid)}
+    accuracy = {pair: _cross_validate(train, s, refit=True).where("fold IS NULL").first()["accuracy"]
+                for pair, s in settings.items()}
+    best = max(accuracy, key=accuracy.get)  # the first of equal ones
+    trained_model(spark, tables_dir, settings[best])
+    return spark.createDataFrame([(*pair, mean, pair == best) for pair, mean in accuracy.items()],
+                                 "n_terms int, n_trees int, mean_accuracy double, best boolean")

@@ -24,7 +24,7 @@ RAW_ZONE_ROOT = "hdfs://namenode-a:9000/data/raw/scans"
 TEXT_LAYER = ocr.TextLayerEngine()
 
 
-def _zone_dir(spark: SparkSession, tables_dir: str) -> str:
+def zone_dir(spark: SparkSession, tables_dir: str) -> str:
     key = hashlib.sha256(tables_dir.encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/raw_zone/{key}"
 
@@ -37,7 +37,7 @@ def write_catalogue(spark: SparkSession, tables_dir: str, root: str = RAW_ZONE_R
     """Write a new manifest version (the previous one stays, unread) and return its folder."""
     listing = raw_files(spark, tables_dir).select("path")
     catalogue.require_rows(listing, "raw-zone listing")
-    return catalogue.write_manifest(catalogue.build_manifest(listing, root), f"{_zone_dir(spark, tables_dir)}/manifest")
+    return catalogue.write_manifest(catalogue.build_manifest(listing, root), f"{zone_dir(spark, tables_dir)}/manifest")
 
 
 def catalogue_raw_zone(spark: SparkSession, tables_dir: str, root: str = RAW_ZONE_ROOT) -> DataFrame:
@@ -90,7 +90,7 @@ def extract_text_gold(spark: SparkSession, tables_dir: str, engine=TEXT_LAYER,
     manifest = catalogue.read_manifest(spark, write_catalogue(spark, tables_dir, root))
     texts = ocr.extract_text(raw_files(spark, tables_dir).select("path", "content"), engine).select("path", "ocr_text", "error")
     gold = manifest.join(texts, F.col("image_path") == F.col("path")).select("image_path", "category", "label", "split", "ocr_text", "error")
-    out = new_version(f"{_zone_dir(spark, tables_dir)}/gold")
+    out = new_version(f"{zone_dir(spark, tables_dir)}/gold")
     gold.write.partitionBy("split").parquet(out)
     return (spark.read.schema("image_path string, category string, label int, ocr_text string, error string, split string")
             .parquet(out).select("image_path", "split", "category", "label", "ocr_text", "error"))

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.functions.paths import SPLITS
 from pagesift.operators import catalogue, ingest
-from pagesift.plans import classifier
+from pagesift.plans import classifier, publish
+from pagesift.plans.raw_zone import zone_dir
 from pagesift.plans.sqltext import image_decoded
 from pagesift.session import new_run_dir
 from pagesift.sources.tables import read_table, stream_table
@@ -62,6 +64,12 @@ SELECT split, n FROM c UNION ALL SELECT 'total', sum(n)::BIGINT FROM c
 """
 
 
+def _named_files(spark: SparkSession, raw_root: str, root: str) -> DataFrame:
+    """``path`` and ``length`` of every file below ``raw_root``, as if it lay below ``root``."""
+    below = F.substring("path", len(raw_root.rstrip("/")) + 2, 1 << 30)
+    return catalogue.scan_files(spark, raw_root).select(F.concat(F.lit(root.rstrip("/") + "/"), below).alias("path"), "length")
+
+
 def land_and_catalogue(spark: SparkSession, tables_dir: str, root: str = RAW_ROOT) -> DataFrame:
     """Land the image topic, then catalogue the landed files into a manifest.
 
@@ -69,10 +77,8 @@ def land_and_catalogue(spark: SparkSession, tables_dir: str, root: str = RAW_ROO
     ``root`` is the raw zone's name recorded in the manifest.
     """
     state, raw_root = run_landing(spark, tables_dir)
-    below = F.substring("path", len(raw_root.rstrip("/")) + 2, 1 << 30)
-    named = catalogue.scan_files(spark, raw_root).select(F.concat(F.lit(root.rstrip("/") + "/"), below).alias("path"))
-    manifest_dir = catalogue.write_manifest(catalogue.build_manifest(named, root), f"{state}/manifest")
-    return catalogue.read_manifest(spark, manifest_dir)
+    manifest = catalogue.build_manifest(_named_files(spark, raw_root, root), root)
+    return catalogue.read_manifest(spark, catalogue.write_manifest(manifest, f"{state}/manifest"))
 
 
 LAND_AND_CATALOGUE_SQL = f"""
@@ -83,6 +89,26 @@ FROM ok
 """
 
 
+def ingest_labelled_dataset(spark: SparkSession, tables_dir: str, root: str = RAW_ROOT) -> DataFrame:
+    """From labelled scans to a catalogued raw zone: publish them, land the messages, write the manifest.
+
+    Every run lands in the same folder, so a repeated one replaces files and adds
+    none.  Scans that cannot be published and messages that cannot be landed go
+    to reject tables with their reasons.
+    """
+    run, zone = new_run_dir(spark, "ingest_labelled_dataset"), f"{zone_dir(spark, tables_dir)}/ingested"
+    publish.publish(spark, tables_dir, f"{run}/image_topic", f"{run}/publish_rejects")
+    messages = (spark.readStream.schema("split string, id long, value binary").option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+                .parquet(f"{run}/image_topic"))
+    # each path has one message, so the record id does for an offset
+    landing.start_landing(messages.select(F.col("id").alias("topic_offset"), "value"), f"{zone}/raw", run,
+                          folders=list(SPLITS)).awaitTermination()
+    manifest = catalogue.build_manifest(_named_files(spark, f"{zone}/raw", root), root, keep=["length"])
+    written = catalogue.write_manifest(manifest, f"{zone}/manifest")
+    return (spark.read.schema("image_path string, category string, label int, length long, split string").parquet(written)
+            .select("image_path", "split", "category", "label", "length"))
+
+
 def announce_inbound_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watch the upload listing as a stream and announce each accepted image once."""
     state = new_run_dir(spark, "announce_inbound_uploads")
