@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import e, log
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that never hold a page's article.
-SKIPPED = frozenset("script style noscript template head title nav header footer aside form button select textarea "
+SKIPPED = frozenset("script style noscript template head title nav header footer aside button select textarea "
                     "iframe object svg canvas audio video dialog menu".split())
 # Words in a class, id or role that mark what stands around an article.
 SKIPPED_NAMES = frozenset(
@@ -20,6 +21,8 @@ SKIPPED_NAMES = frozenset(
     "cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted recommended related reply replies share sharing sidebar social sponsor sponsored subscribe "
     "subscription toolbar widget complementary contentinfo search".split())
+# Of these, names of what can be longer than the article and still isn't part of it.
+OTHER_TEXTS = frozenset("comment comments consent cookie cookies disqus replies reply".split())
 # Elements inside a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
@@ -37,23 +40,33 @@ ABOUT_OTHERS = frozenset("has no with without".split())
 CONTAINERS, CONTAINER_NAMES = ("article", "main"), frozenset("ad advert comment comments promo related reply sponsored".split())
 
 
-def names_surroundings(value: str, names: frozenset[str] = SKIPPED_NAMES) -> bool:
-    """Whether a class, id or role, by its whole or its first or last part, is one of ``names``."""
+def surrounding_names(value: str, names: frozenset[str] = SKIPPED_NAMES) -> list[str]:
+    """What a class, id or role holds that, as a whole or by its first or last part, is one of ``names``."""
+    found = []
     for name in value.lower().split():
         parts = re.split(r"[-_:]+", name)
         if (name in names or parts[0] in names or parts[-1] in names) and ABOUT_OTHERS.isdisjoint(parts):
-            return True
-    return False
+            found.append(name)
+    return found
 
 
 class Node:
-    """An element: its texts and children in page order, and the counts of its whole subtree."""
+    """An element: its texts and children in page order, and the counts of its whole subtree.
 
-    __slots__ = ("tag", "parent", "content", "skipped", "own_chars", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    ``names`` are those that mark it as standing around the article, if the page
+    as a whole bears them out (`set_aside`).
+    """
+
+    __slots__ = ("tag", "parent", "content", "skipped", "names", "linked", "code", "nodes", "plain_chars", "own_chars", "chars", "tags", "link_chars", "link_tags",
+                 "density", "density_sum")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool):
         self.tag, self.parent, self.skipped = tag, parent, skipped
         self.content: list[Node | str] = []
+        self.names: list[str] = []
+        self.linked = tag == "a" or (parent is not None and parent.linked)
+        self.code = tag in ("pre", "code") or (parent is not None and parent.code)
+        self.nodes, self.plain_chars = 1, 0
         self.own_chars = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
@@ -81,18 +94,26 @@ class TreeBuilder(HTMLParser):
         elif tag in CLOSED_BY:
             tags, stops = CLOSED_BY[tag]
             self.close_within(tags.split(), stops.split())
-        aside = tag in SKIPPED
-        if attrs and not aside and tag not in ("html", "body"):
-            names = CONTAINER_NAMES if tag in CONTAINERS else SKIPPED_NAMES
-            aside = any(key == "hidden" or (key == "aria-hidden" and value == "true")
-                        or (key in ("class", "id", "role") and value and names_surroundings(value, names))
-                        for key, value in attrs)
-        node = Node(tag, self.open, self.open.skipped or aside)
+        node = Node(tag, self.open, self.open.skipped or tag in SKIPPED)
+        if not node.skipped and tag not in ("html", "body"):
+            self.mark(node, attrs)
         self.open.content.append(node)
         self.order.append(node)
         if tag not in VOID:
             self.open = node
 
+    def mark(self, node: Node, attrs: list[tuple[str, str | None]]) -> None:
+        """Skip a hidden element or one with others' texts; note the names that may set it aside."""
+        if node.tag == "form":
+            node.names.append(f"form {len(self.order)}")  # every form stands for itself
+        names = CONTAINER_NAMES if node.tag in CONTAINERS else SKIPPED_NAMES
+        for key, value in attrs:
+            if key == "hidden" or (key == "aria-hidden" and value == "true"):
+                node.skipped = True
+            elif key in ("class", "id", "role") and value and node.tag not in INLINE and not node.code:
+                node.names += surrounding_names(value, names)
+                node.skipped |= bool(surrounding_names(value, names & OTHER_TEXTS))
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
@@ -110,6 +131,39 @@ class TreeBuilder(HTMLParser):
             self.open.content.append(data)
 
 
+def set_aside(nodes: list[Node]) -> None:
+    """Skip the elements whose names mark them as standing around the article.
+
+    Layouts give such names to the whole page too, and page builders to each
+    part of an article.  So a name doesn't count on a page where its elements
+    together hold most of the unlinked text, or where hardly any would be left
+    without them.  ``nodes`` has each element right before its subtree.
+    """
+    for node in reversed(nodes):
+        if not node.skipped and not node.linked:
+            node.plain_chars += sum(len(text) for text in node.content if isinstance(text, str) and not text.isspace())
+        if node.parent:
+            node.parent.nodes += node.nodes
+            node.parent.plain_chars += node.plain_chars
+    marked = [(i, node) for i, node in enumerate(nodes) if node.names and not node.skipped]
+    held, ends = Counter(), {}
+    for i, node in marked:
+        for name in node.names:
+            if i >= ends.get(name, 0):
+                held[name] += node.plain_chars
+                ends[name] = i + node.nodes
+    while held:
+        left, end, most = nodes[0].plain_chars, 0, max(held.values())
+        for i, node in marked:
+            if i >= end and not held.keys().isdisjoint(node.names):
+                left, end = left - node.plain_chars, i + node.nodes
+        if 2 * most <= nodes[0].plain_chars and 10 * left >= most:
+            break
+        held = Counter({name: chars for name, chars in held.items() if chars < most})
+    for node in nodes[1:]:
+        node.skipped |= node.parent.skipped or not held.keys().isdisjoint(node.names)
+
+
 def measure(nodes: list[Node]) -> None:
     """Composite density of every block: characters per block in it, lowered by the share of links.
 
@@ -194,6 +248,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    set_aside(builder.order)
     measure(builder.order)
     return "\n\n".join(blocks(main_node(builder.order)))
 

@@ -52,6 +52,27 @@ def test_article_without_its_surroundings(page):
     assert main_text(page.format(*AROUND, *PROSE)) == WANT
 
 
+@pytest.mark.parametrize("page", [
+    "<body><form id='form1'>{0}<div><h1>Headline</h1><p>{2}</p><p>{3}</p><p>{4}</p></div><div class='login-form'>Your name</div>{1}</form>",
+    "<body>{0}<main><div class='box elementor-widget'><h1>Headline</h1></div><div class='box elementor-widget'><p>{2}</p></div>"
+    "<div class='box elementor-widget'><p>{3}</p></div><div class='box elementor-widget'><p>{4}</p></div></main>"
+    "<div class='sidebar'><div class='widget'>Latest news</div></div>{1}",
+    "<body>{0}<div class='sidebar-layout'><article><h1>Headline</h1><p>{2}</p><p>{3}</p><p>{4}</p></article></div>{1}",
+])
+def test_names_that_hold_the_article_do_not_hide_it(page):
+    assert main_text(page.format(*AROUND, *PROSE)) == WANT
+
+
+def test_long_comments_stay_out():
+    comments = f"<div class='comments'>{'<p>I liked this story a lot and want to say so.</p>' * 50}</div>"
+    assert main_text(f"<body><form><div><p>{PROSE[0]}</p></div>{comments}</form>") == PROSE[0]
+
+
+def test_highlighted_code_keeps_its_comments():
+    code = "<pre><code>x = 1 <span class='hljs-comment'># one</span></code><div class='token comment'># two</div></pre>"
+    assert main_text(f"<article><p>{PROSE[0]}</p>{code}</article>") == f"{PROSE[0]}\n\nx = 1 # one\n\n# two"
+
+
 def test_odd_pages(spark):
     made = [(1, None, None), (2, "u", ""), (3, "u", "no tags\n at   all"), (4, "u", "<p>x</p></div></b>&lt;b&gt; <"), (4, "u", "<nav>x</nav>"),
             (5, "u", "<div>" * 3000 + "deep")]
