@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.llm.components import connected_components
+from pagesift.llm.words import text_key
 from pagesift.operators.ranking import same, stored
 
 SHINGLE_WORDS = 3
@@ -44,16 +45,21 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return fingerprint
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and its fingerprint as a signed 64-bit number; NULL counts as a text without words."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, with_key: bool = False) -> DataFrame:
+    """``doc_id`` and its fingerprint as a signed 64-bit number; NULL counts as a text without words.
+
+    ``with_key`` adds the text's ``text_key``.
+    """
+    key = [text_key("text")] if with_key else []
+    names = ["doc_id", "fingerprint", "text_key"][:2 + len(key)]
+
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([simhash(t or b"", shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64)), *batch.columns[2:]], names=names)
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInArrow(mark, "doc_id long, fingerprint long"))
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), *key)
+            .mapInArrow(mark, "doc_id long, fingerprint long" + (", text_key string" if with_key else "")))
 
 
 class Trees:
@@ -197,6 +203,13 @@ def _whole_shards(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tupl
         yield stretch(np.concatenate(held))
 
 
+def _owned(distinct: DataFrame, max_bits: int, shard_rows: int) -> DataFrame:
+    """Add ``owner``, the smallest fingerprint of the group, to a table of distinct fingerprints."""
+    groups = connected_components(near_links(distinct, max_bits, shard_rows))
+    return (distinct.join(groups, distinct["fingerprint"] == groups["vertex"], "left")
+            .select(*distinct.columns, F.coalesce("component", "fingerprint").alias("owner")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                     shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row per document with the group of near-duplicates it belongs to.
@@ -213,16 +226,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "distinct")
-    groups = connected_components(near_links(distinct, max_bits, shard_rows))
-    owner = F.coalesce("component", "fingerprint").alias("owner")
-    owned = distinct.join(groups, distinct["fingerprint"] == groups["vertex"], "left").select("fingerprint", "smallest", owner)
+    owned = _owned(distinct, max_bits, shard_rows)
     heads = owned.groupBy(F.col("owner").alias("head")).agg(F.min("smallest").alias("component_id"))
     labels = owned.join(heads, owned["owner"] == heads["head"]).select(F.col("fingerprint").alias("label"), "component_id")
     return (marked.join(labels, marked["fingerprint"] == labels["label"])
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
 
 
-def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """The documents without near-duplicates: the smallest ``doc_id`` of each group stays, with one row."""
-    kept = near_duplicates(docs, **options).select(F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                      shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """The documents without near-duplicates: the smallest ``doc_id`` of each group stays, with one row.
+
+    NULL comes after all others, and the text's hash decides between rows with
+    the same ``doc_id``.  So texts of different groups all stay, whether their
+    ``doc_id`` is missing, repeated or their own.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    distinct = stored(fingerprints(docs, shingle_words, with_key=True).groupBy("fingerprint").agg(first), "distinct")
+    kept = (_owned(distinct, max_bits, shard_rows).groupBy("owner").agg(F.min("first").alias("first"))
+            .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key")))
+    keyed = docs.withColumn("near_dedup_key", text_key("text"))
+    return (keyed.join(kept, same([keyed["doc_id"], keyed["near_dedup_key"]], [kept["kept_id"], kept["kept_key"]]), "left_semi")
+            .dropDuplicates(["doc_id", "near_dedup_key"]).drop("near_dedup_key"))

@@ -14,3 +14,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 def word_count(text: Column | str) -> Column:
     """Number of words in a text; NULL has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def text_key(column: str) -> Column:
+    """A hash that tells texts apart where a ``doc_id`` is missing or repeated."""
+    return F.md5(F.col(column).cast("binary"))

@@ -77,3 +77,13 @@ def test_empty_and_repeated_rows(spark):
     made = [(1, "a b c d", None, None, None)] * 2 + [(None, "a b c d", None, None, None), (None, "q", None, None, None)]
     assert [r["component_id"] for r in near_dedup.near_duplicates(documents(spark, made)).orderBy("fingerprint", "doc_id").collect()].count(1) == 3
     assert near_dedup.one_of_each_group(documents(spark, made)).count() == 2
+
+
+def test_every_group_keeps_one_text_without_usable_ids(spark):
+    texts = ["a b c d", "A b  c d", "q", "entirely different words here", "and once more something else"]
+    for ids in ([None] * 5, [7] * 5, [None, 3, 3, None, None]):
+        made = [(i, text, None, None, None) for i, text in zip(ids, texts)] * 2
+        got = [(r["doc_id"], r["text"]) for r in near_dedup.one_of_each_group(documents(spark, made)).collect()]
+        assert len(got) == 4 and set(got) <= set(zip(ids, texts)) and {t.lower().replace("  ", " ") for _, t in got} == {
+            t.lower().replace("  ", " ") for t in texts}
+    assert (3, "A b  c d") in got  # a document with an id goes before one without
