@@ -9,7 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -174,11 +174,20 @@ def token_sequences(docs: DataFrame, packed: DataFrame, capacity: int = CAPACITY
                     vocabulary: str | None = None) -> DataFrame:
     """The training rows: ``sequence_id``, its ``ids`` and the ``starts`` of its pieces.
 
-    ``docs`` must not repeat a ``doc_id``; a sequence is a bounded group.
+    ``docs`` are the documents that were packed.  A ``doc_id`` may be missing or
+    repeated: equal pieces share one row of ids, and different ones that look
+    equal by number, length and checksum are told apart by their ids.  A sequence
+    is a bounded group.
     """
-    tokens = token_pieces(docs, capacity, vocabulary, with_ids=True).select(
-        F.col("doc_id").alias("token_doc"), F.col("piece").alias("token_piece"), "ids")
-    keys = [packed["doc_id"], packed["piece"]], [tokens["token_doc"], tokens["token_piece"]]
+    keys = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    earlier = Window.partitionBy(*keys).orderBy("ids").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    tokens = (token_pieces(docs, capacity, vocabulary, with_ids=True).groupBy(*keys, "ids").agg(F.count("*").alias("n"))
+              .withColumn("first", first)
+              .select(*[F.col(c).alias(f"token_{c}") for c in keys], "ids", "first", (F.col("first") + F.col("n")).alias("end")))
+    placed = ranked(packed, keys, ["sequence_id", "offset"])
+    on = same([placed[c] for c in keys], [tokens[f"token_{c}"] for c in keys])
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return (packed.join(tokens, same(*keys)).groupBy("sequence_id").agg(parts.alias("parts"))
+    return (placed.join(tokens, on & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
+            .groupBy("sequence_id").agg(parts.alias("parts"))
             .select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.offset").alias("starts")))

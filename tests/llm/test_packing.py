@@ -92,3 +92,16 @@ def test_plan_is_best_fit_decreasing(counts):
 def test_cuts_and_empty_table(spark):
     assert cuts(1, 4) == [(0, 1)] and cuts(4, 4) == [(0, 4)] and cuts(9, 4) == [(0, 1), (1, 5), (5, 9)] and cuts(8, 4) == [(0, 4), (4, 8)]
     assert pack_documents(documents(spark, [])).count() == 0
+
+
+def test_sequences_of_repeated_and_unnamed_documents(spark, reference_ids):
+    # The last two texts, made up for this, have equally many ids and the same checksum.
+    made = [(1, "taken twice " * 900, None, None, None)] * 2 + [(2, "taken once", None, None, None), (1, "another text", None, None, None)]
+    made += [(None, text, None, None, None) for text in ("a rotated search wizard", "a broke gib cran", "a broke gib cran")]
+    docs = documents(spark, made)
+    got = []
+    for r in token_sequences(docs, pack_documents(docs)).collect():
+        assert len(r["ids"]) <= 2048
+        got += [r["ids"][a:b] for a, b in zip(r["starts"], [*r["starts"][1:], len(r["ids"])])]
+    ids = [reference_ids(r[1]) for r in made]
+    assert sorted(got) == sorted(i[a:b] for i in ids for a, b in cuts(len(i), 2048))
