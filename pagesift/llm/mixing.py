@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.llm.words import word_count
+from pagesift.llm.words import text_key, word_count
 from pagesift.operators.ranking import ranked, same, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -85,7 +85,8 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, dp_words: i
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = TOTAL_SHARE,
-                passes: int = MAX_PASSES, seed: int = 7, dp_words: int = DP_WORDS) -> DataFrame:
+                passes: int = MAX_PASSES, seed: int = 7, dp_words: int = DP_WORDS,
+                also: Sequence[str] = ()) -> DataFrame:
     """One row per document: how often the mix takes it.
 
     Documents are counted by source and exact length in words.  Each source's
@@ -96,9 +97,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     Result: ``doc_id, source, size, source_size, target, copies, taken``.  A
     NULL or blank text has no words and is never taken.  NULL is a source of its
     own.  Rows that repeat a ``doc_id`` count one by one.  The same documents
-    always give the same mix.
+    always give the same mix.  Columns named in ``also`` are added to the result
+    and settle the order of rows with the same ``doc_id``.
     """
-    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+    sized = stored(docs.select("doc_id", "source", *also, word_count("text").alias("size")), "sizes")
     counted = sized.groupBy("source", "size").agg(F.count("*").alias("n"))
     targets = source_targets(counted.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")),
                              weights, share, passes)
@@ -118,21 +120,42 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
 
     planned = stored(histogram.groupBy("source").applyInPandas(
         plan, "source string, size long, n long, source_size long, target double, whole long, extra long"), "plan")
-    placed = ranked(sized.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))), ["source", "size"], ["draw", "doc_id"])
+    placed = ranked(sized.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))), ["source", "size"], ["draw", "doc_id", *also])
     copies = F.col("p.whole") + (F.col("rank") < F.col("p.extra")).cast("long")
     return (placed.alias("d").join(planned.alias("p"), same([F.col("d.source"), F.col("d.size")],
                                                            [F.col("p.source"), F.col("p.size")]))
             .select("d.doc_id", "d.source", "d.size", "p.source_size", "p.target", copies.alias("copies"),
-                    (copies * F.col("d.size")).alias("taken")))
+                    (copies * F.col("d.size")).alias("taken"), *[F.col(f"d.{c}") for c in also]))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, left out, once or repeated as `mix_sources` says.
 
-    Rows that repeat a ``doc_id`` are all taken as often as the one taken most.
+    Documents are known by ``doc_id``, source and text.  Of rows equal in all
+    three, some may be taken once more than the others; only those are ranked.
     """
-    copies = (mix_sources(docs, **options).groupBy(F.col("doc_id").alias("mixed_id"))
-              .agg(F.max("copies").alias("mixed_copies")).where("mixed_copies > 0"))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
+    keys = ["doc_id", "source", "mixed_text"]
+    keyed = docs.withColumn("mixed_text", text_key("text"))
+    least = F.min("copies")
+    copies = stored(
+        mix_sources(keyed, also=["mixed_text"], **options)
+        .groupBy(*[F.col(c).alias(f"plan_{i}") for i, c in enumerate(keys)])
+        .agg(least.alias("mixed_copies"), (F.sum("copies") - least * F.count("*")).alias("mixed_more"))
+        .where("mixed_copies + mixed_more > 0"), "copies")
+
+    def planned(part: DataFrame) -> DataFrame:
+        on = same([keyed[c] for c in keys], [part[f"plan_{i}"] for i in range(len(keys))])
+        return keyed.join(part, on).select(*keyed.columns, "mixed_copies", "mixed_more")
+
+    uneven = copies.where("mixed_more > 0")
+    if uneven.isEmpty():
+        taken = planned(copies)
+    else:
+        placed = ranked(stored(planned(uneven), "uneven").withColumn("mixed_place", F.monotonically_increasing_id()),
+                        keys, ["mixed_place"], "mixed_rank")
+        more = (F.col("mixed_rank") < F.col("mixed_more")).cast("long")
+        taken = planned(copies.where("mixed_more = 0")).unionByName(
+            placed.withColumn("mixed_copies", F.col("mixed_copies") + more).drop("mixed_place", "mixed_rank"))
+    return (taken.where("mixed_copies > 0")
             .withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), F.col("mixed_copies").cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+            .select(*docs.columns))

@@ -57,6 +57,21 @@ def test_mixed_documents_repeat_rows(spark):
     assert mixed.columns == docs.columns and dict(got) == {i: n for i, n in copies.items() if n}
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_mix_meets_targets_without_usable_ids(spark, doc_id):
+    made = [(doc_id, r[1], r[2], r[3], i) for i, r in enumerate(rows(150))]
+    made += [(doc_id, "the same three", "en", "b", 1000 + i) for i in range(9)]
+    sizes, taken, times = defaultdict(int), defaultdict(int), defaultdict(int)
+    for r in made:
+        sizes[r[3]] += len((r[1] or "").encode().split())
+    for r in mixed_documents(documents(spark, made)).collect():
+        taken[r["source"]] += len(r["text"].encode().split())
+        times[r["n_chars"]] += 1
+    assert max(times.values()) <= 2
+    for source, want in plain_targets(sizes).items():
+        assert abs(taken[source] - want) <= 1, source
+
+
 def test_empty_and_wordless(spark):
     assert mix_sources(documents(spark, [])).count() == 0
     assert [r["taken"] for r in mix_sources(documents(spark, [(1, None, None, None, None), (2, " ", "x", "s", 1)])).collect()] == [0, 0]
