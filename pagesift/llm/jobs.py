@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from pagesift.llm import (
     chat_format,
     exact_dedup,
+    filter_audit,
     html_text,
     line_dedup,
     mixing,
     near_dedup,
     packing,
+    personal_data,
     quality,
     sharding,
     toxicity,
+    whitening,
 )
 
 
@@ -74,3 +77,28 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the runs of lines that occur earlier."""
     return line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding on its four leading components, one row each.
+
+    ``deviation`` is NULL where it exceeds 64 bits.
+    """
+    white = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    return (white.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "on"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", F.expr("try_cast(deviation AS long)").alias("deviation"),
+                    F.col("on.whitened").alias("whitened"), F.col("on.explained").alias("explained"), "identity_error"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five corpus filters remove in each language, for every order of applying them."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a digest of what fixed patterns find."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    counts = [personal_data.span_count(F.col("spans"), kind).alias(f"n_{kind}") for kind in personal_data.PATTERN_KINDS]
+    base = personal_data.span_list(F.col("spans"), personal_data.PATTERN_KINDS)
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"),
+                        personal_data.span_list(F.col("spans")).alias("spans"))
