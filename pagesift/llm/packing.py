@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -18,8 +19,10 @@ from pagesift.operators.ranking import ranked, same, stored
 CAPACITY = 2048
 END_ID = 0
 VOCABULARY = "byte_bpe_50k.json"
-# Words whose ids a Python worker remembers; about 100 MB.
-KNOWN_WORDS = 500_000
+# Words whose ids a Python worker remembers; about 200 MB.
+KNOWN_WORDS = 1_000_000
+# Texts whose new words are encoded together.
+GROUP_BYTES = 1 << 20
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -29,36 +32,66 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def words_of(text: str) -> list[str]:
+    """A text cut at its spaces, and before its line ends where these are plain ones."""
+    if "\r" not in text:
+        text = text.replace("\n", " \n").replace("\n \n", "\n\n").replace("\n \n", "\n\n")
+    return text.split(" ")
+
+
 class WordTokenizer:
     """A byte-level BPE tokenizer that encodes a word once, however often it occurs.
 
-    Such a tokenizer never joins a word to the single space after it, so the ids
-    of a text are those of its words, each with the space before it.  Texts with
-    wider gaps are encoded whole.
+    Such a tokenizer never joins a word to the space or line ends before it, so
+    the ids of a text are those of its words, each with what is before it.  Texts
+    with wider gaps are encoded whole.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark keeps the cores busy
         self.tokenizer = Tokenizer.from_file(path)
         self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.opens_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
-        self.known: dict[str, bytes] = {}
+        # Words of late and those before them; a word that comes back moves to the first.
+        self.recent: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as little-endian unsigned 32-bit integers."""
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def ids(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set(words).difference(self.known))
-        if first[-1:].isspace() or any(not word or word[0].isspace() or word[-1].isspace() for word in new):
-            return self.encode(text)
-        if new:
-            ids = self.encode(" " + " ".join(new))
-            starts = (4 * np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")])).tolist()
-            self.known.update((word, ids[start:end]) for word, start, end in zip(new, starts, [*starts[1:], len(ids)], strict=True))
-        return self.encode(first) + b"".join(map(self.known.__getitem__, words))
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: set[str]) -> dict[str, bytes | None]:
+        """Ids of all ``words`` and more; None for gaps, which are no words."""
+        new = words.difference(self.recent)
+        if len(self.recent) + len(new) > KNOWN_WORDS // 2:
+            self.older, self.recent, new = self.recent, {}, words
+        again = new.intersection(self.older)
+        self.recent.update((word, self.older[word]) for word in again)
+        new = new - again
+        gaps = {word for word in new if not word or word[-1].isspace()}
+        self.recent.update(dict.fromkeys(gaps))
+        led = [word for word in new if "\n" in word and word not in gaps]
+        self.recent.update(zip(led, self.encode([w if w[0] == "\n" else " " + w for w in led]), strict=True))
+        new = list(new.difference(gaps, led))
+        if not new:
+            return self.recent
+        ids = b"".join(self.encode([" " + " ".join(new[i:i + 100]) for i in range(0, len(new), 100)]))
+        starts = (4 * np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")])).tolist()
+        self.recent.update((w, ids[start:end]) for w, start, end in zip(new, starts, [*starts[1:], len(ids)], strict=True))
+        return self.recent
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text."""
+        split = [words_of(text) for text in texts]
+        firsts = self.encode([words.pop(0) for words in split])
+        known = self.learn(set().union(*split))
+        found = []
+        for text, first, words in zip(texts, firsts, split, strict=True):
+            try:
+                found.append(first + b"".join(map(known.__getitem__, words)))
+            except TypeError:  # a gap
+                found += self.encode([text])
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -67,10 +100,19 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def token_ids(text: bytes | None, path: str) -> np.ndarray:
-    """A text's ids and the closing id, as little-endian unsigned 32-bit integers."""
-    ids = word_tokenizer(path).ids((text or b"").decode("utf-8", "replace"))
-    return np.append(np.frombuffer(ids, "<u4"), END_ID).astype("<u4")
+def token_ids(texts: Iterable[bytes | None], path: str) -> Iterator[np.ndarray]:
+    """Each text's ids and the closing id, as little-endian unsigned 32-bit integers."""
+    group, size, texts = [], 0, iter(texts)
+    while True:
+        text = next(texts, group)
+        if size > GROUP_BYTES or text is group:
+            for ids in word_tokenizer(path).ids(group):
+                yield np.frombuffer(ids + END_ID.to_bytes(4, "little"), "<u4")
+            if text is group:
+                return
+            group, size = [], 0
+        group.append((text or b"").decode("utf-8", "replace"))
+        size += len(text or b"")
 
 
 def cuts(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -89,8 +131,8 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | No
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = token_ids(text, path)
+            texts = (text.as_py() for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), token_ids(texts, path), strict=True):
                 for piece, (start, end) in enumerate(cuts(len(ids), capacity)):
                     part = ids[start:end]
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(part.tobytes()))

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pagesift.llm import packing
 from pagesift.llm.packing import cuts, pack_documents, plan_sequences, token_ids, token_sequences, vocabulary_path
 from tests.llm.tables import documents, rows
 
@@ -21,16 +22,26 @@ def reference_ids():
 
 def test_ids_equal_those_of_the_whole_text(reference_ids):
     odd = ["a <|endoftext|> b", "<|endoftext|", "  \n\n  a\xa0b", "it's DON'T 'S", "a\r\n\r\nb  ", "٣٤ x²", "​‍𝄞",
-           " " * 3000, "x" * 3000, "one two  two", " one two", "one two ", "one \ntwo", "one\n two", "one\ntwo one\ntwo", "", " ",
+           " " * 3000, "x" * 3000, "one two  two", " one two", "one two ", "one \ntwo", "one\n two", "one\ntwo one\ntwo", "a\n\nb", "a\n\n\nb c", "a\n" * 9, "\n\n\n\n\nb", "a \n\n b", "\n", "", " ",
            "a\x1c b", "one\u3000 two", "it 's Ġ Ġa", "\x00퟿"] + [r[1] for r in rows()]
-    for text in odd:
-        assert token_ids(None if text is None else text.encode(), vocabulary_path()).tolist() == reference_ids(text)
+    found = token_ids([None if text is None else text.encode() for text in odd * 2], vocabulary_path())
+    for text, ids in zip(odd * 2, found, strict=True):
+        assert ids.tolist() == reference_ids(text)
+
+
+def test_forgotten_words_are_learned_again(reference_ids, monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 40)
+    tokenizer = packing.WordTokenizer(vocabulary_path())
+    for text in [r[1] for r in rows(40) if r[1]] * 2:
+        assert np.frombuffer(tokenizer.ids([text])[0], "<u4").tolist() == reference_ids(text)[:-1]
+        assert len(tokenizer.older) <= 20 or len(tokenizer.recent) <= len(set(text.split(" "))) + 20
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.sampled_from("ab's1. \n\t\xa0\u3000é$Ġ") | st.characters(codec="utf-8"), max_size=40))
+@given(st.text(st.sampled_from("ab's1. \n\n\t\r\xa0\u3000é$Ġ") | st.characters(codec="utf-8"), max_size=40))
 def test_ids_of_any_text(reference_ids, text):
-    assert token_ids(text.encode(), vocabulary_path()).tolist() == reference_ids(text)
+    ids, = token_ids([text.encode()], vocabulary_path())
+    assert ids.tolist() == reference_ids(text)
 
 
 @pytest.mark.parametrize("extra", [False, True])
