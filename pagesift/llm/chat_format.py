@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.operators.ranking import ranked, same, stored
@@ -12,6 +12,12 @@ from pagesift.operators.ranking import ranked, same, stored
 CONTEXT_ROLES = ("system",)
 PART_TURNS = 256
 UNNAMED = "unknown"
+# Marks of a turn; inside a text or a name they are written with spaces, so that only real turns have them.
+MARKS = r"<\|(im_start|im_end)\|>"
+
+
+def defused(text: Column) -> Column:
+    return F.regexp_replace(text, MARKS, "<| $1 |>")
 
 
 def perspectives(conversations: DataFrame, context_roles: Sequence[str] = CONTEXT_ROLES,
@@ -30,9 +36,12 @@ def perspectives(conversations: DataFrame, context_roles: Sequence[str] = CONTEX
     follow each other without a gap, so that no task holds a dialogue of any
     length.  A NULL role speaks as "unknown", a NULL text is empty, and NULL is
     a ``conv_id`` of its own.  A dialogue without participants gives no row.
+    Turn marks inside texts and names are defused, and white space in names is
+    one space, so nobody can speak for another.
     """
-    turns = stored(conversations.select("conv_id", "turn", F.coalesce("role", F.lit(UNNAMED)).alias("role"),
-                                        F.coalesce("text", F.lit("")).alias("text")), "turns")
+    role = F.coalesce(defused(F.regexp_replace("role", r"\s+", " ")), F.lit(UNNAMED))
+    turns = stored(conversations.select("conv_id", "turn", role.alias("role"),
+                                        F.coalesce(defused(F.col("text")), F.lit("")).alias("text")), "turns")
     parts = (ranked(turns, ["conv_id"], ["turn", "role", "text"])
              .groupBy("conv_id", F.floor(F.col("rank") / part_turns).cast("int").alias("part"))
              .agg(F.array_sort(F.collect_list(F.struct("rank", "role", "text"))).alias("turns")))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
 from math import e, log
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that never hold a page's article.
-SKIPPED = frozenset("script style noscript template head title nav header footer aside button select textarea "
+SKIPPED = frozenset("script style noscript template head title nav footer aside button select textarea "
                     "iframe object svg canvas audio video dialog menu".split())
 # Words in a class, id or role that mark what stands around an article.
 SKIPPED_NAMES = frozenset(
@@ -21,6 +23,11 @@ SKIPPED_NAMES = frozenset(
     "cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted recommended related reply replies share sharing sidebar social sponsor sponsored subscribe "
     "subscription toolbar widget complementary contentinfo search".split())
+# Of these, names that parts of an article have too; there the text decides.
+SHARED_NAMES = frozenset("header masthead menu nav navbar navigation pagination recommended related search share sharing social "
+                         "toolbar widget".split())
+# Unlinked characters that such an element needs outside of an article.
+PROSE_CHARS = 80
 # Of these, names of what can be longer than the article and still isn't part of it.
 OTHER_TEXTS = frozenset("comment comments consent cookie cookies disqus replies reply".split())
 # Elements inside a line of text; all others begin and end a block.
@@ -54,10 +61,11 @@ class Node:
     """An element: its texts and children in page order, and the counts of its whole subtree.
 
     ``names`` are those that mark it as standing around the article, if the page
-    as a whole bears them out (`set_aside`).
+    as a whole bears them out (`set_aside`).  A ``doubtful`` one has a name that
+    articles use as well.
     """
 
-    __slots__ = ("tag", "parent", "content", "skipped", "names", "linked", "code", "nodes", "plain_chars", "own_chars", "chars", "tags", "link_chars", "link_tags",
+    __slots__ = ("tag", "parent", "content", "skipped", "names", "doubtful", "inside", "linked", "linked_chars", "code", "nodes", "plain_chars", "own_chars", "chars", "tags", "link_chars", "link_tags",
                  "density", "density_sum")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool):
@@ -66,25 +74,44 @@ class Node:
         self.names: list[str] = []
         self.linked = tag == "a" or (parent is not None and parent.linked)
         self.code = tag in ("pre", "code") or (parent is not None and parent.code)
-        self.nodes, self.plain_chars = 1, 0
+        self.doubtful, self.inside = tag == "header", parent is not None and (parent.inside or parent.tag in CONTAINERS)
+        self.nodes, self.plain_chars, self.linked_chars = 1, 0, 0
         self.own_chars = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
+    @property
+    def plain_density(self) -> float:
+        return (self.chars - self.link_chars) / max(self.tags, 1)
+
 
 class TreeBuilder(HTMLParser):
-    """Builds the node tree, closing what authors leave open as browsers do."""
+    """Builds the node tree, closing what authors leave open as browsers do.
+
+    ``path`` has the open elements, and ``places`` where in it each tag stands,
+    so that a tag is matched without a walk through the tree.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.open = Node("html", None, False)
-        self.order = [self.root]
-
-    def close_within(self, tags: frozenset[str] | list[str], stops: frozenset[str] | list[str]) -> None:
-        node = self.open
-        while node.parent and node.tag not in stops:
-            if node.tag in tags:
-                self.open = node.parent
-            node = node.parent
+        self.root = Node("html", None, False)
+        self.order, self.path = [self.root], [self.root]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks = [0]
+
+    def close_from(self, place: int) -> None:
+        while len(self.path) > place:
+            node = self.path.pop()
+            self.places[node.tag].pop()
+            if node.tag not in INLINE:
+                self.blocks.pop()
+
+    def close_within(self, tags: Iterable[str], stops: Iterable[str]) -> None:
+        """Close the outermost open element of ``tags`` that has none of ``stops`` inside."""
+        stop = max((self.places[tag][-1] for tag in stops if self.places[tag]), default=0)
+        found = [self.places[tag][bisect_right(self.places[tag], stop)] for tag in tags
+                 if self.places[tag] and self.places[tag][-1] > stop]
+        if found:
+            self.close_from(min(found))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") and tag in {n.tag for n in self.order[:8]}:
@@ -94,41 +121,41 @@ class TreeBuilder(HTMLParser):
         elif tag in CLOSED_BY:
             tags, stops = CLOSED_BY[tag]
             self.close_within(tags.split(), stops.split())
-        node = Node(tag, self.open, self.open.skipped or tag in SKIPPED)
+        above = self.path[-1]
+        node = Node(tag, above, above.skipped or tag in SKIPPED)
         if not node.skipped and tag not in ("html", "body"):
             self.mark(node, attrs)
-        self.open.content.append(node)
+        above.content.append(node)
         self.order.append(node)
         if tag not in VOID:
-            self.open = node
+            self.places[tag].append(len(self.path))
+            if tag not in INLINE:
+                self.blocks.append(len(self.path))
+            self.path.append(node)
 
     def mark(self, node: Node, attrs: list[tuple[str, str | None]]) -> None:
         """Skip a hidden element or one with others' texts; note the names that may set it aside."""
-        if node.tag == "form":
+        if node.tag == "form" and not self.places["form"]:
             node.names.append(f"form {len(self.order)}")  # every form stands for itself
         names = CONTAINER_NAMES if node.tag in CONTAINERS else SKIPPED_NAMES
         for key, value in attrs:
             if key == "hidden" or (key == "aria-hidden" and value == "true"):
                 node.skipped = True
             elif key in ("class", "id", "role") and value and node.tag not in INLINE and not node.code:
-                node.names += surrounding_names(value, names)
+                node.names += surrounding_names(value, names - SHARED_NAMES if node.tag not in CONTAINERS else names)
+                node.doubtful |= node.tag not in CONTAINERS and bool(surrounding_names(value, SHARED_NAMES))
                 node.skipped |= bool(surrounding_names(value, names & OTHER_TEXTS))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        node = self.open
-        while node.parent and node.tag != tag:
-            if tag in INLINE and node.tag not in INLINE:
-                return  # a stray inline end tag doesn't close the block around it
-            node = node.parent
-        if node.parent:
-            self.open = node.parent
+        if self.places[tag] and (tag not in INLINE or self.places[tag][-1] > self.blocks[-1]):
+            self.close_from(self.places[tag][-1])  # a stray inline end tag doesn't close the block around it
 
     def handle_data(self, data: str) -> None:
-        if not self.open.skipped:
-            self.open.content.append(data)
+        if not self.path[-1].skipped:
+            self.path[-1].content.append(data)
 
 
 def set_aside(nodes: list[Node]) -> None:
@@ -137,14 +164,25 @@ def set_aside(nodes: list[Node]) -> None:
     Layouts give such names to the whole page too, and page builders to each
     part of an article.  So a name doesn't count on a page where its elements
     together hold most of the unlinked text, or where hardly any would be left
-    without them.  ``nodes`` has each element right before its subtree.
+    without them.  A doubtful element goes if links make up half of it, and
+    outside of an article also if it is short, unless it holds the only headline.
+    ``nodes`` has each element right before its subtree.
     """
     for node in reversed(nodes):
-        if not node.skipped and not node.linked:
-            node.plain_chars += sum(len(text) for text in node.content if isinstance(text, str) and not text.isspace())
+        if not node.skipped:
+            chars = sum(len(text) for text in node.content if isinstance(text, str) and not text.isspace())
+            node.plain_chars += 0 if node.linked else chars
+            node.linked_chars += chars if node.linked else 0
         if node.parent:
             node.parent.nodes += node.nodes
             node.parent.plain_chars += node.plain_chars
+            node.parent.linked_chars += node.linked_chars
+    headlines = [i for i, node in enumerate(nodes) if node.tag == "h1" and not node.skipped]
+    for i, node in enumerate(nodes):
+        if node.doubtful and not node.skipped:
+            headline = len(headlines) == 1 and i < headlines[0] < i + node.nodes
+            long_enough = node.inside or headline or node.plain_chars >= PROSE_CHARS
+            node.skipped = node.linked_chars >= node.plain_chars or not long_enough
     marked = [(i, node) for i, node in enumerate(nodes) if node.names and not node.skipped]
     held, ends = Counter(), {}
     for i, node in marked:
@@ -203,9 +241,9 @@ def main_node(nodes: list[Node]) -> Node:
     """The subtree to keep.
 
     The block whose densities sum highest marks the text; of equal ones the
-    innermost.  An ``article`` around it is taken whole.  Elsewhere the smallest
-    density on the path up to the body is the threshold, and the subtree grows
-    to its parent while another block there is as dense.
+    innermost.  An ``article`` around it is taken whole.  Elsewhere the fewest
+    unlinked characters per block on the path up to the body are the threshold,
+    and the subtree grows to its parent while another block there reaches it.
     """
     best = nodes[0]
     for node in nodes:
@@ -218,9 +256,9 @@ def main_node(nodes: list[Node]) -> Node:
     if articles := [n for n in path if n.tag == "article"] or [
             n for n in nodes if n.tag == "article" and n.chars and not n.skipped and not path]:
         return articles[-1] if path else max(articles, key=lambda n: n.density_sum)
-    threshold = min((n.density for n in path), default=0.0)
+    threshold = min((n.plain_density for n in path), default=0.0)
     while path and best.tag != "main" and best.parent and best.tag not in ("body", "html") and any(
-            isinstance(c, Node) and c is not best and not c.skipped and c.density >= threshold for c in best.parent.content):
+            isinstance(c, Node) and c is not best and not c.skipped and c.plain_density >= threshold for c in best.parent.content):
         best = best.parent
     return best
 

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagesift.llm.words import carrying_others
 from pagesift.operators.ranking import same, stored
 
 MIN_WORDS = 8
@@ -132,6 +133,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                        F.col("_cut.removed").alias("lines_removed"))
 
 
+@carrying_others
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """`drop_repeated_lines` with exactly the columns of ``docs``; ``n_chars``, if there, counts the new text."""
     cleaned = drop_repeated_lines(docs, min_words)

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.llm.words import text_key, word_count
+from pagesift.llm.words import carrying_others, text_key, word_count
 from pagesift.operators.ranking import ranked, same, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -128,6 +128,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
                     (copies * F.col("d.size")).alias("taken"), *[F.col(f"d.{c}") for c in also]))
 
 
+@carrying_others
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, left out, once or repeated as `mix_sources` says.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.llm.components import connected_components
-from pagesift.llm.words import text_key
+from pagesift.llm.words import carrying_others, text_key
 from pagesift.operators.ranking import same, stored
 
 SHINGLE_WORDS = 3
@@ -233,6 +233,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
 
 
+@carrying_others
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                       shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The documents without near-duplicates: the smallest ``doc_id`` of each group stays, with one row.

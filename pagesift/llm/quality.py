@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.llm.boosted_trees import BoostedTrees, fit
+from pagesift.llm.words import carrying_others
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -123,6 +124,7 @@ def _judged(docs: DataFrame, labels: DataFrame, min_score: float, max_rows: int)
             .withColumn("kept", ~F.col("base_failed") & (F.col("measured.score") >= min_score)))
 
 
+@carrying_others
 def good_documents(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE,
                    max_rows: int = TRAINING_ROWS) -> DataFrame:
     """The rows of ``docs`` that `quality_verdicts` keeps; no text is shuffled."""

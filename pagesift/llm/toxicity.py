@@ -21,6 +21,8 @@ FOLDS = 4
 HELD_OUT_FOLD = 2
 MIN_DOCS = 4
 MIN_RATIO = 1.5
+# With TRAINING_ROWS this bounds what fitting gathers on the driver: 4 bytes for each text and n-gram in it.
+MAX_NGRAMS = 1 << 14
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -83,6 +85,13 @@ def log_count_ratios(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.log(toxic / toxic.sum()) - np.log(clean / clean.sum()), clean + toxic - 2
 
 
+def telling_ngrams(ratios: np.ndarray, seen: np.ndarray, most: int = MAX_NGRAMS) -> np.ndarray:
+    """N-grams that get a weight: those that set toxic texts apart, at most ``most`` of them, in order."""
+    chosen = np.flatnonzero((seen >= MIN_DOCS) & (np.abs(ratios) >= MIN_RATIO))
+    strength = np.abs(ratios[chosen]) * np.sqrt(seen[chosen])
+    return np.sort(chosen[np.argsort(-strength, kind="stable")[:most]])
+
+
 def fit_weights(rows: list[np.ndarray], ratios: np.ndarray, labels: np.ndarray, l2: float = 1.0,
                 steps: int = 200) -> tuple[np.ndarray, float]:
     """Logistic regression on features of value ``ratios``, by accelerated gradient descent; returns n-gram weights."""
@@ -123,7 +132,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
                     .join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id"))
                     .select("doc_id", "text", "toxic"), "labelled")
     ratios, seen = log_count_ratios(sample)
-    chosen = np.flatnonzero((seen >= MIN_DOCS) & (np.abs(ratios) >= MIN_RATIO))
+    chosen = telling_ngrams(ratios, seen)
     slot = np.full(len(ratios), -1, np.int32)
     slot[chosen] = np.arange(len(chosen))
     blank = ToxicityModel(slot, np.zeros(len(chosen)), 0.0)
