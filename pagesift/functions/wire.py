@@ -80,8 +80,10 @@ def with_parsed_json(df: DataFrame, value_col: str = "value", text_field: str |
 
     Both come out of a generator.  Spark neither merges a generator into the
     expressions above it nor moves a filter below it, so each record is parsed
-    once however many fields and checks use it.
+    once however many fields and checks use it.  Of a field that an object
+    repeats, the last value counts.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(value_col).cast("string")
     parsed = df.select("*", F.explode(F.array(F.when(F.is_valid_utf8(text), F.try_parse_json(text)))).alias(PARSED))
     if text_field is None:

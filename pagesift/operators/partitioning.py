@@ -16,6 +16,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.isStreaming:
         return df  # micro-batches are sized by the source's trigger limits
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if len(df._jdf.inputFiles()) >= target:
         return df
     return df.repartition(target)

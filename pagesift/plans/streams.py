@@ -64,6 +64,20 @@ SELECT split, n FROM c UNION ALL SELECT 'total', sum(n)::BIGINT FROM c
 """
 
 
+def hourly_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid image records and their bytes per hour and split, from the stream's state."""
+    state = new_run_dir(spark, "hourly_landings")
+    landing.start_hourly_counts(stream_table(spark, tables_dir, "image_topic", FILES_PER_TRIGGER), state).awaitTermination()
+    return landing.hourly_counts_result(spark, state)
+
+
+HOURLY_LANDINGS_SQL = f"""
+WITH {image_decoded()}
+SELECT date_trunc('hour', broker_ts AT TIME ZONE 'UTC') AS hour, split, count(*) AS n_records, sum(n_bytes)::BIGINT AS n_bytes
+FROM ok JOIN image_topic USING (topic_offset) GROUP BY ALL
+"""
+
+
 def _named_files(spark: SparkSession, raw_root: str, root: str) -> DataFrame:
     """``path`` and ``length`` of every file below ``raw_root``, as if it lay below ``root``."""
     below = F.substring("path", len(raw_root.rstrip("/")) + 2, 1 << 30)
@@ -93,8 +107,10 @@ def ingest_labelled_dataset(spark: SparkSession, tables_dir: str, root: str = RA
     """From labelled scans to a catalogued raw zone: publish them, land the messages, write the manifest.
 
     Every run lands in the same folder, so a repeated one replaces files and adds
-    none.  Scans that cannot be published and messages that cannot be landed go
-    to reject tables with their reasons.
+    none.  The manifest lists what this run landed: the file of a scan that has
+    left the source stays but is no longer part of the dataset.  Scans that cannot
+    be published and messages that cannot be landed go to reject tables with
+    their reasons.
     """
     run, zone = new_run_dir(spark, "ingest_labelled_dataset"), f"{zone_dir(spark, tables_dir)}/ingested"
     publish.publish(spark, tables_dir, f"{run}/image_topic", f"{run}/publish_rejects")
@@ -103,7 +119,9 @@ def ingest_labelled_dataset(spark: SparkSession, tables_dir: str, root: str = RA
     # each path has one message, so the record id does for an offset
     landing.start_landing(messages.select(F.col("id").alias("topic_offset"), "value"), f"{zone}/raw", run,
                           folders=list(SPLITS)).awaitTermination()
-    manifest = catalogue.build_manifest(_named_files(spark, f"{zone}/raw", root), root, keep=["length"])
+    landed = landing.landed_paths(spark, run).select(F.concat(F.lit(root.rstrip("/") + "/"), "path").alias("path"))
+    files = _named_files(spark, f"{zone}/raw", root).join(landed, "path", "left_semi")
+    manifest = catalogue.build_manifest(files, root, keep=["length"])
     written = catalogue.write_manifest(manifest, f"{zone}/manifest")
     return (spark.read.schema("image_path string, category string, label int, length long, split string").parquet(written)
             .select("image_path", "split", "category", "label", "length"))
@@ -154,3 +172,9 @@ def stream_route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads not archived because an earlier document holds the same name in the same folder."""
     return inbound.collision_result(spark, run_routing(spark, tables_dir))
+
+
+def trace_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every upload: archived, kept out by a name collision, rejected, unsupported or still waiting."""
+    return inbound.upload_outcomes(spark, run_routing(spark, tables_dir), read_table(spark, tables_dir, "landing_files"),
+                                   read_table(spark, tables_dir, "inbound_events"))

@@ -5,21 +5,21 @@ message per accepted image to the inbound topic.  The file source and the
 Parquet topic sink share one checkpoint, so a file is announced exactly once
 across restarts.
 
-Routing consumes the inbound topic with two queries (one per sink):
-
-* announcements are parsed and resolved; the ones that cannot be routed (bad
-  JSON, unsafe path, wrong extension, missing file, unreadable bytes) go to a
-  reject table with a reason;
-* routed uploads are fetched by path (a stream-static join with the upload
-  listing), their text is extracted once and feeds both the prediction and the
-  archive folder (blank pages go to ``unreadable``);
-* per archive path the first announcement by topic offset wins.  The winner
-  is kept in keyed streaming state (``applyInPandasWithState``), so a later
-  record with the same name and class is reported as a collision, changes
-  nothing, and the decision never re-reads the archive; files are created
-  without overwriting;
-* the archive log, collisions and rejects of a batch are written to
-  ``batch_id=N`` folders once, so a replayed batch adds nothing.
+Routing runs in two steps, each a query with its own checkpoint:
+
+* the first judges the announcements.  Those that cannot be routed (bad JSON,
+  unsafe path, wrong extension, missing file, unreadable bytes) go to a reject
+  table with a reason.  Every other upload is read and classified once per
+  micro-batch, however often it was announced, and its announcements go to the
+  routing log with their archive path;
+* the second reads that log as a stream and keeps the first announcement of
+  each archive path as a streaming aggregate.  Announcements are reduced before
+  they are shuffled, so a path announced a million times is one row per task,
+  and the decision never re-reads the archive.  Only winners' bytes are copied,
+  and files are created without overwriting.
+
+Tables of a batch are written to ``batch_id=N`` folders once, so a replayed
+batch adds nothing.  Collisions are the logged announcements that didn't win.
 """
 
 from __future__ import annotations
@@ -33,14 +33,15 @@ from pagesift.functions.text import is_blank, strip_ws
 from pagesift.functions.wire import PARSED, encode_inbound_message, json_string, with_parsed_json
 from pagesift.operators import model as clf
 from pagesift.operators import ocr, routing
-from pagesift.sources.blobs import write_files
+from pagesift.operators.catalogue import fetch_from_storage
+from pagesift.sources.blobs import make_dirs, write_files
 from pagesift.sources.versions import write_batch_once
 from pagesift.streaming.sinks import read_file_sink, read_or_empty, read_snapshot, start_with_state_partitions
 
 ARCHIVE_LOG_SCHEMA = ("archive_path string, folder string, source_path string, category string, "
                       "confidence double, topic_offset bigint, batch_id bigint, attempt string")
-COLLISION_SCHEMA = ("topic_offset bigint, archive_path string, source_path string, "
-                    "winner_offset bigint, winner_source_path string, batch_id bigint, attempt string")
+ROUTED_SCHEMA = ("topic_offset bigint, archive_path string, folder string, source_path string, category string, "
+                 "confidence double, batch_id bigint, attempt string")
 REJECT_SCHEMA = "topic_offset bigint, value binary, reason string, batch_id bigint, attempt string"
 
 
@@ -67,136 +68,109 @@ def announced_result(spark: SparkSession, topic_dir: str) -> DataFrame:
     return msgs.select(json_string(v, "file_path").alias("file_path"), json_string(v, "status").alias("status"))
 
 
-def _resolved(events: DataFrame, listing: DataFrame, working_dir: str) -> DataFrame:
-    parsed = routing.with_existence(routing.parse_inbound(events, working_dir), listing.select("path"))
-    return parsed.withColumn("reason", routing.route_reason(parsed))
+def _fetched(paths: DataFrame, uploads: DataFrame | str) -> DataFrame:
+    """``local_path, content`` of those ``paths`` that are there.
 
-
-def _uploads(listing: DataFrame) -> DataFrame:
-    return listing.select(strip_file_scheme("path").alias("local_path"), "content")
+    ``uploads`` is the folder that holds them, read by path, or a listing with bytes.
+    """
+    if isinstance(uploads, str):
+        return fetch_from_storage(paths, uploads, "local_path").where("fetch_error IS NULL").drop("fetch_error")
+    listed = uploads.select(strip_file_scheme("path").alias("local_path"), "content")
+    return listed.join(paths, "local_path", "left_semi")
 
 
-def classified_announcements(events: DataFrame, model, names: DataFrame, listing: DataFrame,
-                             working_dir: str, engine) -> DataFrame:
-    """Routable announcements with their archive folder, path, class and confidence.
+def classified_uploads(paths: DataFrame, uploads: DataFrame | str, model, names: DataFrame, engine) -> DataFrame:
+    """``local_path, folder, category, confidence, error`` of each upload that exists, read once.
 
-    Works on a stream or a batch: parsing, resolution, the stream-static
-    joins with the upload listing, text extraction and scoring are all
-    stateless.  Uploads whose bytes are unreadable are left out (they are
-    rejects); the page bytes are dropped once the text is extracted.
+    The page bytes are dropped once the text is extracted.
     """
-    routed = _resolved(events, listing, working_dir).filter(F.col("reason").isNull()).join(_uploads(listing), "local_path")
-    text = ocr.extract_text(routed, engine).filter(F.col("error").isNull()).drop("content")
+    text = ocr.extract_text(_fetched(paths, uploads), engine).drop("content")
     scored = clf.decode_labels(clf.predict(model, text), names)
     blank = is_blank(strip_ws("raw_text"))
-    docs = scored.select(
-        "topic_offset", F.col("local_path").alias("source_path"), "file_name",
-        routing.archive_folder(F.col("category"), blank).alias("folder"),
+    return scored.select(
+        "local_path", routing.archive_folder(F.col("category"), blank).alias("folder"),
         F.when(blank, F.lit(clf.UNREADABLE)).otherwise(F.col("category")).alias("category"),
-        F.when(blank, F.lit(0.0)).otherwise(F.col("confidence")).alias("confidence"),
-    )
-    return routing.with_archive_path(docs, ARCHIVE_ROOT)
-
-
-def rejected_announcements(events: DataFrame, listing: DataFrame, working_dir: str, engine) -> DataFrame:
-    """Announcements that cannot be routed, plus routed uploads whose bytes are unreadable."""
-    resolved = _resolved(events, listing, working_dir)
-    rejects = resolved.filter(F.col("reason").isNotNull()).select("topic_offset", "value", "reason")
-    routed = resolved.filter(F.col("reason").isNull()).join(_uploads(listing), "local_path")
-    unreadable = ocr.extract_text(routed, engine).filter(F.col("error").isNotNull()).select(
-        "topic_offset", "value", F.concat(F.lit("upload is unreadable: "), F.col("error")).alias("reason"))
-    return rejects.unionByName(unreadable)
-
+        F.when(blank, F.lit(0.0)).otherwise(F.col("confidence")).alias("confidence"), "error").dropDuplicates(["local_path"])
 
-FIRST_WINS_OUTPUT = ("archive_path string, folder string, source_path string, category string, "
-                     "confidence double, topic_offset bigint, winner_offset bigint, winner_source_path string")
-FIRST_WINS_STATE = "winner_offset bigint, winner_source_path string"
 
+def _judge_batch(uploads: DataFrame | str, model, names: DataFrame, state_dir: str, working_dir: str, engine):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = routing.parse_inbound(batch, working_dir).withColumn("exists", F.lit(True))
+        parsed = parsed.withColumn("reason", routing.route_reason(parsed)).persist()
+        results = classified_uploads(parsed.where("reason IS NULL").select("local_path").distinct(), uploads, model, names,
+                                     engine).withColumn("exists", F.lit(True)).persist()
+        try:
+            judged = parsed.drop("exists").join(results, "local_path", "left")
+            unreadable = F.concat(F.lit("upload is unreadable: "), F.col("error"))
+            missing = F.when(F.col("exists").isNull(), F.lit("file does not exist"))
+            judged = judged.withColumn("reason", F.coalesce("reason", missing, unreadable))
+            routed = routing.with_archive_path(judged.where("reason IS NULL"), ARCHIVE_ROOT)
+            write_batch_once(routed.select("topic_offset", "archive_path", "folder", F.col("local_path").alias("source_path"),
+                                           "category", "confidence"), f"{state_dir}/routed", batch_id)
+            write_batch_once(judged.where("reason IS NOT NULL").select("topic_offset", "value", "reason"),
+                             f"{state_dir}/rejects", batch_id)
+        finally:
+            results.unpersist()
+            parsed.unpersist()
 
-def _first_wins(key, batches, state):
-    """Per archive path: the earliest announcement ever seen owns the path; the rest collide."""
-    import pandas as pd
-
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("topic_offset", kind="stable")
-    if state.exists:
-        winner_offset, winner_source = state.get
-    else:
-        winner_offset, winner_source = int(pdf["topic_offset"].iloc[0]), pdf["source_path"].iloc[0]
-        state.update((winner_offset, winner_source))
-    yield pdf.assign(winner_offset=winner_offset, winner_source_path=winner_source)[
-        ["archive_path", "folder", "source_path", "category", "confidence", "topic_offset",
-         "winner_offset", "winner_source_path"]]
+    return handle
 
 
-def first_wins(docs: DataFrame) -> DataFrame:
-    """Tag each document with the first announcement of its archive path (keyed state).
+def first_announcements(routed: DataFrame) -> DataFrame:
+    """``archive_path, first, seen``: the announcement that owns each path.
 
-    The state per archive path is two small values (winning offset and source),
-    kept in the checkpointed state store, so the decision never re-reads the
-    archive and survives restarts.
+    The one with the smallest offset wins among those that arrive together; a
+    later arrival never takes a path over.  ``seen`` is the last arrival, so a
+    path is new when its owner arrived then.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    narrow = docs.select("archive_path", "folder", "source_path", "category", "confidence", "topic_offset")
-    return narrow.groupBy("archive_path").applyInPandasWithState(
-        _first_wins, FIRST_WINS_OUTPUT, FIRST_WINS_STATE, "append", GroupStateTimeout.NoTimeout)
-
+    owner = F.struct("arrival", "topic_offset", "source_path", "folder", "category", "confidence")
+    # the time is one value per micro-batch, the same when it is replayed
+    return (routed.withColumn("arrival", F.current_timestamp()).groupBy("archive_path")
+            .agg(F.min(owner).alias("first"), F.max("arrival").alias("seen")))
 
-def _archive_batch(listing: DataFrame, archive_root: str, state_dir: str):
-    log_dir, collision_dir = f"{state_dir}/archive", f"{state_dir}/collisions"
 
+def _archive_batch(uploads: DataFrame | str, archive_root: str, state_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.persist()
+        winners = batch.where("first.arrival = seen").select("archive_path", "first.*").persist()
         try:
-            winners = tagged.filter(F.col("topic_offset") == F.col("winner_offset"))
-            # The winners' bytes are fetched from the upload listing by path.
-            files = (winners.select("archive_path", "source_path")
-                     .join(_uploads(listing), F.col("source_path") == F.col("local_path")))
+            files = _fetched(winners.select(F.col("source_path").alias("local_path")), uploads)
+            files = winners.select("archive_path", "source_path").join(files, F.col("source_path") == F.col("local_path"))
             rel = F.substring("archive_path", len(ARCHIVE_ROOT.rstrip("/")) + 2, 1 << 30)
             write_files(files.select(rel.alias("path"), "content"), archive_root, overwrite=False)
             write_batch_once(winners.select("archive_path", "folder", "source_path", "category", "confidence",
-                                            "topic_offset"), log_dir, batch_id)
-            write_batch_once(tagged.filter(F.col("topic_offset") != F.col("winner_offset"))
-                             .select("topic_offset", "archive_path", "source_path", "winner_offset",
-                                     "winner_source_path"), collision_dir, batch_id)
+                                            "topic_offset"), f"{state_dir}/archive", batch_id)
         finally:
-            tagged.unpersist()
+            winners.unpersist()
 
     return handle
 
 
-def _rejects_batch(state_dir: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{state_dir}/rejects", batch_id)
-
-    return handle
-
-
-def start_router(events_stream: DataFrame, model, names: DataFrame, listing: DataFrame, archive_root: str,
+def start_router(events_stream: DataFrame, model, names: DataFrame, uploads: DataFrame | str, archive_root: str,
                  state_dir: str, working_dir: str = routing.WORKING_DIR, engine=None,
                  available_now: bool = True, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Classify and archive every routable announcement; reject the rest.
 
-    Two queries over the same topic, one per sink, each with its own
-    checkpoint: the archive (keyed first-wins state, files, archive log and
-    collisions) and the reject table.
+    ``uploads`` is the upload folder, or a table that lists it with its bytes.
+    With ``available_now`` the archive query starts once all announcements are judged.
     """
     engine = engine or ocr.TextLayerEngine()
     ocr.require_engine(engine)
+    spark = events_stream.sparkSession
 
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
-    tagged = first_wins(classified_announcements(events_stream, model, names, listing, working_dir, engine))
+    make_dirs(state_dir, ["routed"])
+    judge = trigger(events_stream.writeStream.foreachBatch(_judge_batch(uploads, model, names, state_dir, working_dir, engine))
+                    .option("checkpointLocation", f"{state_dir}/checkpoint_routed")).start()
+    if available_now:
+        judge.awaitTermination()
+    routed = spark.readStream.schema(ROUTED_SCHEMA).parquet(f"{state_dir}/routed")
     archive = start_with_state_partitions(
-        trigger(tagged.writeStream.outputMode("append")
-                .foreachBatch(_archive_batch(listing, archive_root, state_dir))
-                .option("checkpointLocation", f"{state_dir}/checkpoint_archive")),
-        events_stream.sparkSession, state_partitions)
-    rejects = trigger(rejected_announcements(events_stream, listing, working_dir, engine).writeStream
-                      .foreachBatch(_rejects_batch(state_dir))
-                      .option("checkpointLocation", f"{state_dir}/checkpoint_rejects")).start()
-    return [archive, rejects]
+        trigger(first_announcements(routed).writeStream.outputMode("update")
+                .foreachBatch(_archive_batch(uploads, archive_root, state_dir))
+                .option("checkpointLocation", f"{state_dir}/checkpoint_archive")), spark, state_partitions)
+    return [judge, archive]
 
 
 def archive_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -210,8 +184,40 @@ def collision_result(spark: SparkSession, state_dir: str) -> DataFrame:
     ``same_source`` tells a re-announcement of the very file that holds the
     path apart from a different upload that happens to share name and class.
     """
-    collisions = read_or_empty(spark, COLLISION_SCHEMA, f"{state_dir}/collisions").drop("batch_id", "attempt")
-    return collisions.withColumn("same_source", F.col("source_path") == F.col("winner_source_path"))
+    winners = archive_result(spark, state_dir).select(
+        F.col("archive_path").alias("won_path"), F.col("topic_offset").alias("winner_offset"),
+        F.col("source_path").alias("winner_source_path"))
+    routed = read_or_empty(spark, ROUTED_SCHEMA, f"{state_dir}/routed")
+    return (routed.join(winners, (F.col("archive_path") == F.col("won_path")) & (F.col("topic_offset") != F.col("winner_offset")))
+            .select("topic_offset", "archive_path", "source_path", "winner_offset", "winner_source_path",
+                    (F.col("source_path") == F.col("winner_source_path")).alias("same_source")))
+
+
+def upload_outcomes(spark: SparkSession, state_dir: str, listing: DataFrame, events: DataFrame,
+                    working_dir: str = routing.WORKING_DIR) -> DataFrame:
+    """What became of every file of the upload folder.
+
+    ``outcome`` is "unsupported" for files that are no images, "waiting" without
+    an announcement, "archived" for the file that holds its archive path,
+    "collided" if another one holds it, and "rejected" if no announcement of it
+    could be routed.  Result: ``path, outcome, n_announced, first_offset,
+    archive_path``.
+    """
+    announced = (routing.parse_inbound(events, working_dir).where("parse_error IS NULL").groupBy("local_path")
+                 .agg(F.count("*").alias("n_announced"), F.min("topic_offset").alias("first_offset")))
+    # an upload has one class per model, but may be judged in several batches
+    routed = (read_or_empty(spark, ROUTED_SCHEMA, f"{state_dir}/routed").groupBy(F.col("source_path").alias("routed_source"))
+              .agg(F.min_by("archive_path", "topic_offset").alias("archive_path")))
+    holders = archive_result(spark, state_dir).select(F.col("archive_path").alias("held_path"), F.col("source_path").alias("holder"))
+    files = routing.accept_upload_types(listing.select("path")).withColumn("file", strip_file_scheme("path"))
+    traced = (files.join(announced, F.col("file") == F.col("local_path"), "left")
+              .join(routed, F.col("file") == F.col("routed_source"), "left")
+              .join(holders, F.col("archive_path") == F.col("held_path"), "left"))
+    outcome = (F.when(~F.col("accepted"), "unsupported").when(F.col("n_announced").isNull(), "waiting")
+               .when(F.col("archive_path").isNull(), "rejected").when(F.col("holder") == F.col("file"), "archived")
+               .otherwise("collided"))
+    return traced.select("path", outcome.alias("outcome"), F.coalesce("n_announced", F.lit(0)).alias("n_announced"),
+                         "first_offset", "archive_path")
 
 
 def reject_result(spark: SparkSession, state_dir: str) -> DataFrame:

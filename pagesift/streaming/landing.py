@@ -6,7 +6,8 @@ Landing runs as ``foreachBatch`` over the topic stream.  Each micro-batch
 2. reduces valid records to one row per storage path, the latest offset
    winning, so a path is written once per batch whatever the resend count;
 3. writes those files under the raw-zone root (temp name + move), except where
-   an earlier batch landed a later offset already;
+   an earlier batch landed a later offset already; that is looked up for the
+   batch's own record ids (`streaming.offsets`), not in the log;
 4. writes the batch's landing log and reject table into ``batch_id=N``
    folders once: a replayed batch (after a crash between the sink and the
    checkpoint commit) finds its committed output and adds nothing.
@@ -24,6 +25,7 @@ from pagesift.operators import topic
 from pagesift.operators.catalogue import fetch_from_storage
 from pagesift.sources.blobs import make_dirs, write_files
 from pagesift.sources.versions import write_batch_once
+from pagesift.streaming.offsets import landed_offsets, remember_offsets
 from pagesift.streaming.sinks import read_or_empty, read_snapshot, start_with_state_partitions
 
 LOG_SCHEMA = ("path string, split string, category string, label int, id bigint, "
@@ -32,6 +34,8 @@ REJECT_SCHEMA = "topic_offset bigint, value binary, reason string, batch_id bigi
 
 
 def _land_batch(raw_root: str, log_dir: str, reject_dir: str):
+    offset_dir = f"{log_dir}_offsets"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = topic.decode_image_messages(batch, keep=("value",)).persist()
         try:
@@ -43,11 +47,10 @@ def _land_batch(raw_root: str, log_dir: str, reject_dir: str):
                 F.max("topic_offset").alias("topic_offset"),
                 F.count(F.lit(1)).alias("n_writes"),
             ).persist()
-            landed = (read_or_empty(batch.sparkSession, LOG_SCHEMA, log_dir)
-                      .groupBy(F.col("path").alias("landed_path")).agg(F.max("topic_offset").alias("landed_offset")))
-            newest = (per_path.join(landed, F.col("path") == F.col("landed_path"), "left")
+            newest = (per_path.join(landed_offsets(per_path, offset_dir), F.col("path") == F.col("landed_path"), "left")
                       .where(F.col("landed_offset").isNull() | (F.col("landed_offset") <= F.col("topic_offset"))))
             write_files(newest, raw_root, overwrite=True)
+            remember_offsets(per_path, offset_dir)
             write_batch_once(per_path.drop("content"), log_dir, batch_id)
             per_path.unpersist()
             write_batch_once(topic.rejected_records(decoded), reject_dir, batch_id)
@@ -69,6 +72,11 @@ def start_landing(topic_stream: DataFrame, raw_root: str, state_dir: str, folder
     return writer.start()
 
 
+def landed_paths(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``path`` of every file that the stream landed."""
+    return read_or_empty(spark, LOG_SCHEMA, f"{state_dir}/log").select("path").distinct()
+
+
 def landed_result(spark: SparkSession, state_dir: str, raw_root: str) -> DataFrame:
     """One row per landed path: its file's bytes and the number of valid writes."""
     log = read_or_empty(spark, LOG_SCHEMA, f"{state_dir}/log")
@@ -109,3 +117,35 @@ def start_split_counts(topic_stream: DataFrame, state_dir: str, available_now: b
 def split_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
     counts = read_snapshot(spark, "split string, n bigint", f"{state_dir}/counts")
     return topic.with_totals(counts)
+
+
+HOURS_SCHEMA = "hour timestamp, split string, n_records bigint, n_bytes bigint, batch_id bigint, attempt string"
+
+
+def start_hourly_counts(topic_stream: DataFrame, state_dir: str, available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
+    """Valid records and image bytes for each hour of broker time and split.
+
+    Each trigger writes the hours that it changed.  A late record corrects its
+    own hour, however late it is, so no hour is ever closed; the state is three
+    rows an hour.
+    """
+    valid = topic.decode_image_messages(topic_stream, keep=("broker_ts",)).where("valid")
+    hours = (valid.groupBy(F.window("broker_ts", "1 hour").alias("hour"), "split")
+             .agg(F.count("*").alias("n_records"), F.sum("n_bytes").cast("bigint").alias("n_bytes"))
+             .select(F.col("hour.start").alias("hour"), "split", "n_records", "n_bytes"))
+
+    def changed(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch, f"{state_dir}/hours", batch_id)
+
+    writer = (hours.writeStream.outputMode("update").foreachBatch(changed)
+              .option("checkpointLocation", f"{state_dir}/checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return start_with_state_partitions(writer, topic_stream.sparkSession, state_partitions)
+
+
+def hourly_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The newest counts of every hour: ``hour, split, n_records, n_bytes``."""
+    written = read_or_empty(spark, HOURS_SCHEMA, f"{state_dir}/hours")
+    return (written.groupBy("hour", "split").agg(F.max_by(F.struct("n_records", "n_bytes"), "batch_id").alias("newest"))
+            .select("hour", "split", "newest.*"))

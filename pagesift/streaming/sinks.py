@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pagesift.sources.versions import committed_attempts, latest_batch
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def read_or_empty(spark: SparkSession, schema: str, path: str) -> DataFrame:
     """Read what a stream's committed batches hold; one that saw no data yet has written nothing."""
     attempts = committed_attempts(path)
@@ -33,15 +36,18 @@ def start_with_state_partitions(writer, spark: SparkSession, partitions: int | N
     ``spark.sql.shuffle.partitions`` when it first starts and keeps it in the
     checkpoint; AQE does not resize state.  Size it to the cluster (default:
     its core count) rather than to whatever the session's batch setting is.
+    State is kept on disk, so it may outgrow the executors' memory.
     """
-    n = partitions or spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    settings = {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
+                "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def read_snapshot(spark: SparkSession, schema: str, folder: str) -> DataFrame:

@@ -16,6 +16,16 @@ def test_every_published_scan_is_landed_once(spark, sf0001):
         assert sorted(tuple(r) for r in streams.ingest_labelled_dataset(spark, sf0001).collect()) == expected
 
 
+def test_a_scan_that_left_the_source_leaves_the_dataset(spark, sf0001, tmp_path):
+    scans = spark.read.parquet(f"{sf0001}/page_scans.parquet").where("split = 'train'").orderBy("row_pos").limit(6).toPandas()
+    found = []
+    for kept in (6, 3):
+        scans.iloc[:kept].to_parquet(tmp_path / "page_scans.parquet")
+        found.append({r["image_path"] for r in streams.ingest_labelled_dataset(spark, str(tmp_path)).collect()})
+    published = {r["id"] for r in publish.publish_labelled_images(spark, str(tmp_path)).collect()}
+    assert found[1] < found[0] and len(found[1]) == len(published)
+
+
 def test_tuning_marks_and_saves_one_best_setting(spark, sf001):
     rows = classifier.tune_classifier(spark, sf001, [(300, 6), (5, 2)]).collect()
     assert [(r["n_terms"], r["n_trees"]) for r in rows] == [(5, 2), (300, 6)]

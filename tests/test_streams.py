@@ -12,6 +12,7 @@ from pagesift.operators import topic as topic_ops
 from pagesift.plans import classifier, streams, uploads
 from pagesift.sources.tables import TOPIC, FILE_LISTING, read_table
 from pagesift.streaming import inbound, landing
+from tests.compare import assert_same
 
 
 def split_table(src: str, dest: str, parts: int, key: str) -> list[str]:
@@ -84,6 +85,31 @@ def test_late_older_records_leave_newer_files(spark, tmp_path):
         assert {r.path.removeprefix(root + "/") for r in catalogue.scan_files(spark, root).collect()} == set(got)
 
 
+def test_a_batch_reads_the_offsets_of_its_own_records_only(spark, tmp_path):
+    handler = landing._land_batch(str(tmp_path / "raw"), str(tmp_path / "log"), str(tmp_path / "rejects"))
+    message = wire.encode_image_message("id", F.lit("train"), F.lit(4), F.lit("memo"), F.lit(1), F.lit(1), F.lit("x"))
+
+    def land(first, batch_id):
+        ids = spark.range(first, first + 3)
+        handler(ids.select((F.col("id") + 10 * batch_id).alias("topic_offset"), message.alias("value")), batch_id)
+
+    for number, first in enumerate([0, 5000, 10_000, 15_000]):
+        land(first, number)
+    index = tmp_path / "log_offsets" / "train"
+    assert len(list(index.glob("*.parquet"))) == 4
+    for old in sorted(index.glob("*.parquet"))[1:]:
+        old.write_bytes(b"not to be read")
+    land(1, 4)  # late records of the first range, one of them new
+
+
+def test_hours_equal_batch_across_restart(spark, sf001, tmp_path):
+    files = split_table(f"{sf001}/image_topic.parquet", str(tmp_path / "all"), 3, "topic_offset")
+    for upto in (1, 3):
+        stream = spark.readStream.schema(TOPIC).option("maxFilesPerTrigger", 1).parquet(staged(tmp_path, files, upto))
+        landing.start_hourly_counts(stream, str(tmp_path / "state")).awaitTermination()
+    assert_same(landing.hourly_counts_result(spark, str(tmp_path / "state")), streams.HOURLY_LANDINGS_SQL, sf001)
+
+
 def test_split_counts_across_restart(spark, sf001, tmp_path):
     files = split_table(f"{sf001}/image_topic.parquet", str(tmp_path / "all"), 3, "topic_offset")
     state = str(tmp_path / "state")
@@ -169,6 +195,51 @@ def test_routing_restart_keeps_first_winner(spark, sf001, tmp_path):
     assert rejected(state) == rejected(one_shot)
 
 
+def test_hot_path_and_uploads_read_by_name(spark, sf001, tmp_path):
+    """Announcements and files made up for the test; two desks send a file of one name."""
+    for desk, text in (("a", "letter about an invoice"), ("b", "letter about an invoice"), ("c", " ")):
+        (tmp_path / "uploads" / desk).mkdir(parents=True)
+        (tmp_path / "uploads" / desk / "page one.jpg").write_text(text)
+    (tmp_path / "uploads/a/bad.jpg").write_bytes(b"\xff\xd8\xff")
+    root, model = str(tmp_path), classifier.trained_model(spark, sf001)[0]
+    path = F.when(F.col("id") < 100_000, "uploads/b/page one.jpg").otherwise(
+        F.element_at(F.array(*map(F.lit, ["uploads/a/page one.jpg", "uploads/c/page one.jpg", "uploads/a/bad.jpg", "uploads/a/gone.jpg"])),
+                     (F.col("id") - 99_999).cast("int")))
+    events = spark.range(100_004).select((F.col("id") + 7).alias("topic_offset"), F.current_timestamp().alias("broker_ts"),
+                                         wire.encode_inbound_message(path).alias("value"))
+    events.write.parquet(f"{root}/topic")
+    state = f"{root}/state"
+    for q in inbound.start_router(spark.readStream.schema(TOPIC).parquet(f"{root}/topic"), model, classifier.class_names(spark, sf001),
+                                  root, f"{root}/archive", state, working_dir=root):
+        q.awaitTermination()
+    archived = {r.source_path.removeprefix(root): r for r in inbound.archive_result(spark, state).collect()}
+    assert archived.keys() == {"/uploads/b/page one.jpg", "/uploads/c/page one.jpg"}
+    assert archived["/uploads/b/page one.jpg"].topic_offset == 7 and archived["/uploads/c/page one.jpg"].category == "Unreadable"
+    collisions = inbound.collision_result(spark, state).groupBy("same_source").count().collect()
+    assert {r.same_source: r["count"] for r in collisions} == {True: 99_999, False: 1}
+    assert sorted(r.reason.split(":")[0] for r in inbound.reject_result(spark, state).collect()) == ["file does not exist", "upload is unreadable"]
+    files = spark.createDataFrame([(f"file:{root}/uploads/{n}",) for n in ("a/page one.jpg", "b/page one.jpg", "a/bad.jpg", "x.jpg", "x.pdf")], "path string")
+    outcomes = inbound.upload_outcomes(spark, state, files, spark.read.schema(TOPIC).parquet(f"{root}/topic"), root).collect()
+    assert {r.path.rsplit("uploads/", 1)[1]: (r.outcome, r.n_announced, r.first_offset) for r in outcomes} == {
+        "a/page one.jpg": ("collided", 1, 100_007), "b/page one.jpg": ("archived", 100_000, 7), "a/bad.jpg": ("rejected", 1, 100_009),
+        "x.jpg": ("waiting", 0, None), "x.pdf": ("unsupported", 0, None)}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_every_upload_is_traced_to_one_end(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    traced = streams.trace_uploads(spark, tables_dir).collect()
+    listing = [r.path for r in read_table(spark, tables_dir, "landing_files").select("path").collect()]
+    assert sorted(r.path for r in traced) == sorted(listing)
+    archived = sorted((r.archive_path, r.path.removeprefix("file:")) for r in traced if r.outcome == "archived")
+    assert len(set(archived)) == len({a for a, _ in archived})
+    assert sorted(set(archived)) == sorted((r.archive_path, r.source_path) for r in streams.classify_and_route_inbound(spark, tables_dir).collect())
+    assert {r.archive_path for r in traced if r.outcome == "collided"} <= {a for a, _ in archived}
+    missed = {r.file_path for r in uploads.recover_missed_uploads(spark, tables_dir).collect()}
+    assert {r.path.removeprefix("file:/srv/intake/") for r in traced if r.outcome == "waiting"} == missed
+    assert all((r.archive_path is not None) == (r.outcome in ("archived", "collided")) for r in traced)
+
+
 def test_router_with_python_engine(spark, sf001, tmp_path):
     """A Python text engine runs inside the streaming router too (made-up engine: UTF-8 decode)."""
     from pagesift.operators import ocr

@@ -112,3 +112,10 @@ SQL_CASES = [
 def test_topic_jobs_match_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same(job(spark, tables_dir), sql, tables_dir)
+
+
+def test_the_last_of_repeated_fields_counts(spark):
+    """A record made up for the test."""
+    value = b'{"id": 1, "split": "val", "label": 2, "category": "memo", "split": "train", "image_bytes": "x"}'
+    row, = topic_ops.decode_image_messages(spark.createDataFrame([(1, value)], "topic_offset long, value binary")).collect()
+    assert (row["valid"], row["split"], row["error"]) == (True, "train", None)
