@@ -49,12 +49,31 @@ def term_stats(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
             .agg(F.sum("e.tf").cast("bigint").alias("tf"), F.sum("e.df").cast("bigint").alias("df")))
 
 
+def term_stats_by_fold(docs: DataFrame, folds: int, tokens_col: str = "tokens") -> DataFrame:
+    """(term, tf, df) with one count per fold, from a single shuffle; `stats_without_fold` leaves one out."""
+    tokens = docs.select("fold", F.explode(tokens_col).alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("df"))
+    held = docs.select("fold", F.explode(F.array_distinct(tokens_col)).alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("df"))
+    of_fold = lambda count: F.array(*[F.sum(F.when(F.col("fold") == f, F.col(count)).otherwise(0)) for f in range(1, folds + 1)])
+    return tokens.unionByName(held).groupBy("term").agg(of_fold("tf").alias("tf"), of_fold("df").alias("df"))
+
+
+def stats_without_fold(by_fold: DataFrame, fold: int) -> DataFrame:
+    """(term, tf, df) of all folds but one: the total minus that fold's own counts, if there is such a fold."""
+    rest = lambda count: (F.aggregate(count, F.lit(0).cast("long"), lambda a, b: a + b) - F.coalesce(F.get(count, F.lit(fold - 1)), F.lit(0))).alias(count)
+    return by_fold.select("term", rest("tf"), rest("df")).where("tf > 0")
+
+
 def fit_vocabulary(train_docs: DataFrame, k: int = VOCAB_SIZE, tokens_col: str = "tokens") -> DataFrame:
-    """(term, index, tf, df) of the ``k`` most frequent terms, ties by term.
+    """(term, index, tf, df) of the ``k`` most frequent terms, ties by term."""
+    return top_terms(term_stats(train_docs, tokens_col), k)
+
+
+def top_terms(stats: DataFrame, k: int = VOCAB_SIZE) -> DataFrame:
+    """The vocabulary in a table of term counts.
 
     ``index`` numbers the kept terms from 0 in code point order of the term.
     """
-    top = term_stats(train_docs, tokens_col).orderBy(F.col("tf").desc(), F.col("term").asc()).limit(k)
+    top = stats.orderBy(F.col("tf").desc(), F.col("term").asc()).limit(k)
     # At most k rows: a single ordered window is the cheapest way to number them.
     index = (F.row_number().over(Window.orderBy("term")) - 1).cast("int")
     return top.select("term", index.alias("index"), "tf", "df")

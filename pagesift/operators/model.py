@@ -68,7 +68,12 @@ def fit_feature_stages(docs: DataFrame, settings: ClassifierSettings) -> tuple[l
     stages 1-3 are what ``featurize_tokens`` applies to already tokenised rows.
     """
     vocab = features.fit_vocabulary(docs, settings.vocab_size)
-    idf = features.fit_idf(vocab, docs.count())
+    return feature_stages(vocab, docs.count(), settings), vocab
+
+
+def feature_stages(vocab: DataFrame, n_docs: int, settings: ClassifierSettings) -> list:
+    """The feature stages for a fitted vocabulary over ``n_docs`` documents."""
+    idf = features.fit_idf(vocab, n_docs)
     rows = idf.orderBy("index").select("term", "idf").collect()  # at most vocab_size rows
     terms = [r.term for r in rows] or ["\u0000"]
     weights = [r.idf for r in rows] or [0.0]
@@ -79,7 +84,7 @@ def fit_feature_stages(docs: DataFrame, settings: ClassifierSettings) -> tuple[l
         ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="tf", outputCol="tfidf"),
         Normalizer(p=2.0, inputCol="tfidf", outputCol="features"),
     ]
-    return stages, vocab
+    return stages
 
 
 def featurize_tokens(stages: list, docs: DataFrame) -> DataFrame:

@@ -13,14 +13,18 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.operators import cleaning, metrics
+from pagesift.operators import calibration, cleaning, features, metrics
 from pagesift.operators import model as clf
+from pagesift.operators.ranking import stored
 from pagesift.plans.gold import gold
 from pagesift.plans.sqltext import usable_where
 from pagesift.session import new_run_dir, work_root
@@ -67,12 +71,16 @@ def fit_and_save(spark: SparkSession, tables_dir: str, path: str,
     return model, dictionary
 
 
+def model_store(spark: SparkSession, tables_dir: str, settings: clf.ClassifierSettings) -> str:
+    """The folder for models of this gold snapshot and these settings."""
+    return f"{work_root(spark)}/models/{_fingerprint(spark, table_path(tables_dir, 'gold_pages'), settings)}"
+
+
 def trained_model(spark: SparkSession, tables_dir: str,
                   settings: clf.ClassifierSettings | None = None) -> tuple[PipelineModel, DataFrame]:
     """The classifier for this gold snapshot: from memory, the store, or trained now."""
     settings = settings or settings_for(spark, tables_dir)
-    key = _fingerprint(spark, table_path(tables_dir, "gold_pages"), settings)
-    store = f"{work_root(spark)}/models/{key}"
+    store = model_store(spark, tables_dir, settings)
     cache_key = f"{spark.sparkContext.applicationId}|{store}"  # loaded frames belong to one session
     if cache_key in _LOADED:
         return _LOADED[cache_key]
@@ -81,8 +89,9 @@ def trained_model(spark: SparkSession, tables_dir: str,
         try:
             loaded = clf.load_model(spark, version)
             break
-        except Exception:
-            continue
+        except (AnalysisException, Py4JJavaError) as error:
+            if not any(sign in str(error) for sign in ("PATH_NOT_FOUND", "does not exist")):
+                raise  # only a version with missing files is passed over
     if loaded is None:
         loaded = fit_and_save(spark, tables_dir, new_version(store), settings)
     _LOADED[cache_key] = loaded
@@ -179,71 +188,105 @@ SELECT image_path, true AS same FROM gold_pages WHERE {usable_where('test')}
 """
 
 
-def _cross_validate(train: DataFrame, settings: clf.ClassifierSettings, refit: bool, k: int = 5,
+@dataclass(frozen=True)
+class FoldedTerms:
+    """Tokenised training rows in folds, and their term counts by fold, for any number of fits."""
+
+    rows: DataFrame
+    stats: DataFrame
+    sizes: dict[int, int]
+
+    def without(self, fold: int) -> DataFrame:
+        return self.rows.where(F.col("fold") != fold)
+
+    def stages_without(self, fold: int, settings: clf.ClassifierSettings) -> list:
+        """Feature stages fitted on all folds but one, by subtracting that fold's counts."""
+        vocab = features.top_terms(features.stats_without_fold(self.stats, fold), settings.vocab_size)
+        return clf.feature_stages(vocab, sum(self.sizes.values()) - self.sizes.get(fold, 0), settings)
+
+
+def fold_terms(train: DataFrame, settings: clf.ClassifierSettings, k: int = 5) -> FoldedTerms:
+    """Split the rows into folds, tokenise them and count their terms, each once."""
+    folded = cleaning.assign_folds(train.select("image_path", "label", "ocr_text"), k=k, seed=42)
+    rows = stored(clf.tokenized(folded, settings), "folded_terms")
+    sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}  # k rows
+    return FoldedTerms(rows, stored(features.term_stats_by_fold(rows, k), "fold_counts"), sizes)
+
+
+def _cross_validate(folded: FoldedTerms, settings: clf.ClassifierSettings, refit: bool, k: int = 5,
                     parallelism: int | None = None) -> DataFrame:
     """Fit on k - 1 folds and score the held-out fold, k times; returns the fold summary.
 
     The k fits are independent Spark jobs, so they are submitted from a small
     driver thread pool (as MLlib's CrossValidator does with ``parallelism``);
     the cluster interleaves their tasks instead of idling between the many
-    short jobs of level-by-level tree growing.
+    short jobs of level-by-level tree growing.  With ``refit`` each fold has its
+    own vocabulary and IDF, else all share those of all training rows.
     """
+    return metrics.fold_summary(_score_folds(folded, settings, refit, k, parallelism).select("fold", "label", "prediction"))
+
+
+def _score_folds(folded: FoldedTerms, settings: clf.ClassifierSettings, refit: bool, k: int = 5,
+                 parallelism: int | None = None) -> DataFrame:
+    """Every row scored by the model that was fitted on the other folds."""
     from concurrent.futures import ThreadPoolExecutor
 
-    work_root(train.sparkSession)
-    folded = clf.tokenized(cleaning.assign_folds(train.select("image_path", "label", "ocr_text"), k=k, seed=42),
-                           settings).persist()
-    held_out = folded.drop("tokens")
-    if refit:
-        def fit_fold(f: int) -> DataFrame:
-            part = folded.filter(F.col("fold") != f)
-            stages, _ = clf.fit_feature_stages(part, settings)
-            model = PipelineModel(stages + [clf.train_forest(stages, part, settings)])
-            return clf.predict(model, held_out.filter(F.col("fold") == f))
-    else:
-        # Features fitted once on all training rows, then k forests on the folds.
-        stages, _ = clf.fit_feature_stages(folded, settings)
-
-        def fit_fold(f: int) -> DataFrame:
-            forest = clf.train_forest(stages, folded.filter(F.col("fold") != f), settings)
-            return clf.predict(PipelineModel(stages + [forest]), held_out.filter(F.col("fold") == f))
+    shared = None if refit else folded.stages_without(0, settings)  # there is no fold 0 to leave out
+
+    def fit_fold(f: int) -> DataFrame:
+        stages = shared or folded.stages_without(f, settings)
+        forest = clf.train_forest(stages, folded.without(f), settings)
+        return clf.predict(PipelineModel(stages + [forest]), folded.rows.drop("tokens").where(F.col("fold") == f))
 
     with ThreadPoolExecutor(max_workers=parallelism or k) as pool:
         scored = list(pool.map(fit_fold, range(1, k + 1)))
-    out = scored[0]
-    for s in scored[1:]:
-        out = out.unionByName(s)
-    summary = metrics.fold_summary(out.select("fold", "label", "prediction"))
-    # k + 1 rows: materialise them so the cached folds can be released.
-    rows = summary.collect()
-    folded.unpersist()
-    return train.sparkSession.createDataFrame(rows, summary.schema)
+    return reduce(DataFrame.unionByName, scored)
 
 
 def cross_validate_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold cross-validation with features fitted once on all training rows."""
-    train = cleaning.usable(gold(spark, tables_dir), "train")
-    return _cross_validate(train, settings_for(spark, tables_dir), refit=False)
+    settings = settings_for(spark, tables_dir)
+    return _cross_validate(fold_terms(cleaning.usable(gold(spark, tables_dir), "train"), settings), settings, refit=False)
 
 
 def cross_validate_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold cross-validation refitting vocabulary and IDF on each fold's training part."""
-    train = cleaning.usable(gold(spark, tables_dir), "train")
-    return _cross_validate(train, settings_for(spark, tables_dir), refit=True)
+    settings = settings_for(spark, tables_dir)
+    return _cross_validate(fold_terms(cleaning.usable(gold(spark, tables_dir), "train"), settings), settings, refit=True)
 
 
 def tune_classifier(spark: SparkSession, tables_dir: str, grid: Sequence[tuple[int, int]] = TUNING_GRID) -> DataFrame:
     """Compare vocabulary sizes and numbers of trees by cross-validation, then train and save the best setting.
 
     Every pair is judged on the same folds of the training split, with
-    vocabulary and IDF refitted for each.  Of equally accurate settings the one
+    vocabulary and IDF refitted for each; terms are counted once for all.  Of equally accurate settings the one
     with fewer terms wins, then the one with fewer trees.
     """
-    train, base = cleaning.usable(gold(spark, tables_dir), "train"), settings_for(spark, tables_dir)
+    base = settings_for(spark, tables_dir)
+    folded = fold_terms(cleaning.usable(gold(spark, tables_dir), "train"), base)
     settings = {(n_terms, n_trees): replace(base, vocab_size=n_terms, num_trees=n_trees) for n_terms, n_trees in sorted(grid)}
-    accuracy = {pair: _cross_validate(train, s, refit=True).where("fold IS NULL").first()["accuracy"]
+    accuracy = {pair: _cross_validate(folded, s, refit=True).where("fold IS NULL").first()["accuracy"]
                 for pair, s in settings.items()}
     best = max(accuracy, key=accuracy.get)  # the first of equal ones
     trained_model(spark, tables_dir, settings[best])
     return spark.createDataFrame([(*pair, mean, pair == best) for pair, mean in accuracy.items()],
                                  "n_terms int, n_trees int, mean_accuracy double, best boolean")
+
+
+def calibrate_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test predictions with the confidence adjusted to how often such predictions are right.
+
+    The adjustment is learned from training rows, each scored by a model that was
+    fitted on other folds.  It is saved with the classifier, along with bands of
+    confidence against the share of right predictions, before and after.
+    """
+    settings = settings_for(spark, tables_dir)
+    folded = fold_terms(cleaning.usable(gold(spark, tables_dir), "train"), settings)
+    model = calibration.fit_calibration(_score_folds(folded, settings, refit=True))
+    pred = stored(calibration.calibrate(predictions(spark, tables_dir).drop("ocr_text", "probability"), model), "calibrated")
+    saved = new_version(f"{model_store(spark, tables_dir, settings)}/calibration")
+    if model is not None:
+        model.save(f"{saved}/adjustment")
+    bands = [calibration.reliability(pred, c).withColumn("column", F.lit(c)) for c in ("confidence", "calibrated")]
+    bands[0].unionByName(bands[1]).coalesce(1).write.parquet(f"{saved}/bands")
+    return pred.select("image_path", "label", "prediction", "confidence", "calibrated")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import DEFAULT_STOP_WORDS
-from pagesift.operators import cleaning, features
+from pagesift.operators import cleaning, features, similarity
 from pagesift.plans.gold import gold
 from pagesift.plans.sqltext import blank, tokens, usable_where
 
@@ -137,3 +137,10 @@ SELECT label, rank::INTEGER AS rank, term, a / n AS in_share, CASE WHEN n = tota
 FROM (SELECT *, row_number() OVER (PARTITION BY label ORDER BY lead DESC, term) AS rank FROM s WHERE lead > 0)
 WHERE rank <= 20
 """
+
+
+def similar_training_pages(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The training pages most similar in text to each test page."""
+    train, test = _train_docs(spark, tables_dir), features.with_tokens(cleaning.usable(gold(spark, tables_dir), "test"))
+    idf = features.fit_idf(features.fit_vocabulary(train), train.count())
+    return similarity.most_similar(similarity.sparse_weights(test, idf), similarity.sparse_weights(train, idf), n)
