@@ -290,3 +290,13 @@ def calibrate_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     bands = [calibration.reliability(pred, c).withColumn("column", F.lit(c)) for c in ("confidence", "calibrated")]
     bands[0].unionByName(bands[1]).coalesce(1).write.parquet(f"{saved}/bands")
     return pred.select("image_path", "label", "prediction", "confidence", "calibrated")
+
+
+def contradicted_labels(train: DataFrame, settings: clf.ClassifierSettings) -> DataFrame:
+    """(image_path, label, suggested_label, confidence): pages whose label a classifier that never saw them contradicts.
+
+    Each page is judged by a model of the other folds.  Copies of a page share a
+    fold, so no model knows a page by its copy.
+    """
+    judged = _score_folds(fold_terms(train, settings), settings, refit=True)
+    return judged.where("prediction <> label").select("image_path", "label", F.col("prediction").alias("suggested_label"), "confidence")

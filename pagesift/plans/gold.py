@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesift.operators import cleaning
+from pagesift.operators import cleaning, settling
 from pagesift.plans.sqltext import blank, usable_where
+from pagesift.session import new_run_dir
 from pagesift.sources.tables import read_table
+from pagesift.sources.versions import new_version
 
 
 def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,3 +147,11 @@ GROUP BY sha256(ocr_text)
 HAVING count(*) FILTER (WHERE split = 'train') > 0
    AND (count(*) FILTER (WHERE split = 'test') > 0 OR count(*) FILTER (WHERE split = 'validation') > 0)
 """
+
+
+def settle_repeated_extractions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give pages with several extracted texts one agreed text, and write the settled gold table."""
+    out = new_version(f"{new_run_dir(spark, 'settle_repeated_extractions')}/gold")
+    settling.settle_texts(gold(spark, tables_dir)).write.partitionBy("split").parquet(out)
+    return (spark.read.schema("image_path string, ocr_text string, n_texts long, disagreement double").parquet(out)
+            .select("image_path", "ocr_text", "n_texts", "disagreement"))
