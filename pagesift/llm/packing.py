@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,10 +20,8 @@ from pagesift.operators.ranking import ranked, same, stored
 CAPACITY = 2048
 END_ID = 0
 VOCABULARY = "byte_bpe_50k.json"
-# Words whose ids a Python worker remembers; about 200 MB.
-KNOWN_WORDS = 1_000_000
-# Texts whose new words are encoded together.
-GROUP_BYTES = 1 << 20
+# Texts whose distinct words are encoded together; memory in a task is some ten times as much.
+GROUP_BYTES = 8 << 20
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -32,15 +31,16 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def words_of(text: str) -> list[str]:
-    """A text cut at its spaces, and before its line ends where these are plain ones."""
-    if "\r" not in text:
-        text = text.replace("\n", " \n").replace("\n \n", "\n\n").replace("\n \n", "\n\n")
-    return text.split(" ")
+def words_of(texts: pa.StringArray) -> pa.ListArray:
+    """Texts cut at their spaces, and before their line ends where these are plain ones."""
+    cut = texts
+    for old, new in (("\n", " \n"), ("\n \n", "\n\n"), ("\n \n", "\n\n")):
+        cut = pc.replace_substring(cut, old, new)
+    return pc.split_pattern(pc.if_else(pc.match_substring(texts, "\r"), texts, cut), " ")
 
 
 class WordTokenizer:
-    """A byte-level BPE tokenizer that encodes a word once, however often it occurs.
+    """A byte-level BPE tokenizer that encodes each distinct word of many texts once.
 
     Such a tokenizer never joins a word to the space or line ends before it, so
     the ids of a text are those of its words, each with what is before it.  Texts
@@ -52,46 +52,45 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.opens_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
-        # Words of late and those before them; a word that comes back moves to the first.
-        self.recent: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids as little-endian unsigned 32-bit integers."""
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, words: set[str]) -> dict[str, bytes | None]:
-        """Ids of all ``words`` and more; None for gaps, which are no words."""
-        new = words.difference(self.recent)
-        if len(self.recent) + len(new) > KNOWN_WORDS // 2:
-            self.older, self.recent, new = self.recent, {}, words
-        again = new.intersection(self.older)
-        self.recent.update((word, self.older[word]) for word in again)
-        new = new - again
-        gaps = {word for word in new if not word or word[-1].isspace()}
-        self.recent.update(dict.fromkeys(gaps))
-        led = [word for word in new if "\n" in word and word not in gaps]
-        self.recent.update(zip(led, self.encode([w if w[0] == "\n" else " " + w for w in led]), strict=True))
-        new = list(new.difference(gaps, led))
-        if not new:
-            return self.recent
-        ids = b"".join(self.encode([" " + " ".join(new[i:i + 100]) for i in range(0, len(new), 100)]))
-        starts = (4 * np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")])).tolist()
-        self.recent.update((w, ids[start:end]) for w, start, end in zip(new, starts, [*starts[1:], len(ids)], strict=True))
-        return self.recent
-
-    def ids(self, texts: list[str]) -> list[bytes]:
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one array, and how many each text has."""
+        found = [array("I", e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.frombuffer(b"".join(found), "<u4"), np.array([len(ids) for ids in found], np.int64)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words without line ends, each with a space before it."""
+        ids, _ = self.encode([" " + " ".join(words[i:i + 100]) for i in range(0, len(words), 100)])
+        return ids, np.diff(np.append(np.flatnonzero(self.opens_word[ids]), len(ids)))
+
+    def ids(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
         """Ids of each text."""
-        split = [words_of(text) for text in texts]
-        firsts = self.encode([words.pop(0) for words in split])
-        known = self.learn(set().union(*split))
-        found = []
-        for text, first, words in zip(texts, firsts, split, strict=True):
-            try:
-                found.append(first + b"".join(map(known.__getitem__, words)))
-            except TypeError:  # a gap
-                found += self.encode([text])
-        return found
+        split = words_of(texts)
+        first = split.offsets.to_numpy()[:-1]
+        coded = split.flatten().dictionary_encode()
+        codes, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+        gap = np.array([not word or word[-1].isspace() for word in words], bool)
+        led = np.array(["\n" in word for word in words], bool) & ~gap
+        opening = [words[code] for code in codes[first]]
+        gaps = gap[codes]
+        gaps[first] = [word[-1:].isspace() for word in opening]
+        whole = np.logical_or.reduceat(gaps, first)
+
+        # A table of ids: of the words, of those led by line ends, and of each text's first word.
+        tables = [self.encode_words([words[i] for i in np.flatnonzero(~gap & ~led)]),
+                  self.encode([words[i] if words[i][0] == "\n" else " " + words[i] for i in np.flatnonzero(led)]), self.encode(opening)]
+        lengths = np.zeros(len(words) + len(opening), np.int64)
+        begins = np.zeros_like(lengths)
+        places = np.concatenate([np.flatnonzero(~gap & ~led), np.flatnonzero(led), len(words) + np.arange(len(opening))])
+        lengths[places] = counts = np.concatenate([n for _, n in tables])
+        begins[places] = np.cumsum(counts) - counts
+        codes[first] = len(words) + np.arange(len(opening))
+        taken = lengths[codes]
+        ends = np.cumsum(taken)
+        ids = np.concatenate([ids for ids, _ in tables])[np.repeat(begins[codes] - ends + taken, taken) + np.arange(ends[-1])]
+        stops = ends[np.append(first[1:], len(codes)) - 1]
+        for i, (start, stop) in enumerate(zip((ends - taken)[first].tolist(), stops.tolist(), strict=True)):
+            yield self.encode([texts[i].as_py()])[0] if whole[i] else ids[start:stop]
 
 
 @lru_cache(maxsize=2)
@@ -100,19 +99,19 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def token_ids(texts: Iterable[bytes | None], path: str) -> Iterator[np.ndarray]:
-    """Each text's ids and the closing id, as little-endian unsigned 32-bit integers."""
-    group, size, texts = [], 0, iter(texts)
-    while True:
-        text = next(texts, group)
-        if size > GROUP_BYTES or text is group:
-            for ids in word_tokenizer(path).ids(group):
-                yield np.frombuffer(ids + END_ID.to_bytes(4, "little"), "<u4")
-            if text is group:
-                return
-            group, size = [], 0
-        group.append((text or b"").decode("utf-8", "replace"))
-        size += len(text or b"")
+def token_ids(texts: pa.BinaryArray, path: str) -> Iterator[np.ndarray]:
+    """Each text's ids and the closing id, as little-endian unsigned 32-bit integers; NULL is empty."""
+    texts = texts.fill_null(b"")
+    group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // GROUP_BYTES
+    starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts, len(texts)][1:], strict=True):
+        part = texts.slice(start, end - start)
+        try:
+            part = part.cast(pa.string())
+        except pa.ArrowInvalid:  # not all is UTF-8
+            part = pa.array([t.decode("utf-8", "replace") for t in part.to_pylist()], pa.string())
+        for ids in word_tokenizer(path).ids(part):
+            yield np.append(ids, np.uint32(END_ID))
 
 
 def cuts(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -131,8 +130,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | No
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            texts = (text.as_py() for text in batch.column(1))
-            for doc_id, ids in zip(batch.column(0).to_pylist(), token_ids(texts, path), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), token_ids(batch.column(1), path), strict=True):
                 for piece, (start, end) in enumerate(cuts(len(ids), capacity)):
                     part = ids[start:end]
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(part.tobytes()))

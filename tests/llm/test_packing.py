@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,24 +25,24 @@ def test_ids_equal_those_of_the_whole_text(reference_ids):
     odd = ["a <|endoftext|> b", "<|endoftext|", "  \n\n  a\xa0b", "it's DON'T 'S", "a\r\n\r\nb  ", "٣٤ x²", "​‍𝄞",
            " " * 3000, "x" * 3000, "one two  two", " one two", "one two ", "one \ntwo", "one\n two", "one\ntwo one\ntwo", "a\n\nb", "a\n\n\nb c", "a\n" * 9, "\n\n\n\n\nb", "a \n\n b", "\n", "", " ",
            "a\x1c b", "one\u3000 two", "it 's Ġ Ġa", "\x00퟿"] + [r[1] for r in rows()]
-    found = token_ids([None if text is None else text.encode() for text in odd * 2], vocabulary_path())
+    found = token_ids(pa.array([None if text is None else text.encode() for text in odd * 2], pa.binary()), vocabulary_path())
     for text, ids in zip(odd * 2, found, strict=True):
         assert ids.tolist() == reference_ids(text)
 
 
-def test_forgotten_words_are_learned_again(reference_ids, monkeypatch):
-    monkeypatch.setattr(packing, "KNOWN_WORDS", 40)
-    tokenizer = packing.WordTokenizer(vocabulary_path())
-    for text in [r[1] for r in rows(40) if r[1]] * 2:
-        assert np.frombuffer(tokenizer.ids([text])[0], "<u4").tolist() == reference_ids(text)[:-1]
-        assert len(tokenizer.older) <= 20 or len(tokenizer.recent) <= len(set(text.split(" "))) + 20
+def test_texts_in_small_groups(reference_ids, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 500)
+    texts = [r[1] for r in rows(40)]
+    found = token_ids(pa.array([None if t is None else t.encode() for t in texts], pa.binary()), vocabulary_path())
+    assert [ids.tolist() for ids in found] == [reference_ids(t) for t in texts]
+    assert list(token_ids(pa.array([], pa.binary()), vocabulary_path())) == []
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from("ab's1. \n\n\t\r\xa0\u3000é$Ġ") | st.characters(codec="utf-8"), max_size=40))
 def test_ids_of_any_text(reference_ids, text):
-    ids, = token_ids([text.encode()], vocabulary_path())
-    assert ids.tolist() == reference_ids(text)
+    for ids in token_ids(pa.array([text.encode(), b"and", text.encode()], pa.binary()).take([0, 2]), vocabulary_path()):
+        assert ids.tolist() == reference_ids(text)
 
 
 @pytest.mark.parametrize("extra", [False, True])
