@@ -75,6 +75,42 @@ def test_trees_keep_their_direction():
     assert ((model.score(x) > 0.5) == y).mean() > 0.78
 
 
+def test_tree_scores_match_walking_each_tree():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(500, 4))
+    model = boosted_trees.fit(x, (x[:, 0] + x[:, 2] > 0).astype(float), [0] * 4, n_trees=12)
+    for row, score in zip(x[:80], model.score(x[:80]), strict=True):
+        total = model.start
+        for tree in range(12):
+            node = 0
+            while 2 * node + 1 < len(model.feature[tree]):
+                node = 2 * node + (2 if row[model.feature[tree][node]] > model.threshold[tree][node] else 1)
+            total += model.value[tree][node]
+        assert abs(score - 1 / (1 + np.exp(-total))) < 1e-12
+
+
+def test_ratios_match_counting_each_text(spark):
+    texts = [("you are mean and bad", 1), ("so bad and mean", 1), ("mean and bad people", 1), ("a kind and good day", 0),
+             ("good and kind people", 0), ("kind and good", 0), ("and", 0), ("bad and mean and bad", 1)]
+    ratios, seen = toxicity.log_count_ratios(spark.createDataFrame(texts, "text string, toxic int").repartition(3))
+    counts = [np.ones(1 << toxicity.HASH_BITS) for _ in range(2)]
+    for text, toxic in texts:
+        for ngram in set(toxicity.ngram_hashes(text).tolist()):
+            counts[toxic][ngram] += 1
+    total = counts[0] + counts[1] - 2
+    for side in counts:
+        side[total < toxicity.MIN_DOCS] = 1
+    np.testing.assert_allclose(ratios, np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum()))
+    np.testing.assert_array_equal(seen, np.where(total < toxicity.MIN_DOCS, 0, total))
+    assert (seen > 0).any()
+
+
+def test_strongest_ngrams_are_chosen_first():
+    ratios, seen = np.array([2.0, -3, 0.1, 1.6, 5, -2]), np.array([9.0, 9, 99, 100, 1, 4])
+    assert toxicity.telling_ngrams(ratios, seen).tolist() == [0, 1, 3, 5]
+    assert toxicity.telling_ngrams(ratios, seen, 2).tolist() == [1, 3]
+
+
 def test_toxicity_on_held_out_documents(spark):
     docs, labels = labelled(spark)
     truth = {r["doc_id"]: r["toxic"] for r in labels.where("toxic IS NOT NULL").collect()}

@@ -48,3 +48,15 @@ def test_few_and_no_rows(spark):
     assert hilbert_shards(documents(spark, [])).count() == 0
     made = [(None, None, None, None, None), (1, "", None, "s", 0), (1, "", None, "s", 0)]
     assert len({r["shard"] for r in hilbert_shards(documents(spark, made)).collect()}) == 3
+
+
+def test_rows_follow_the_curve_through_their_metadata(spark):
+    made = rows(150)
+    cell = [{}, {}]
+    for i, column in enumerate((2, 3)):
+        values = sorted({r[column] for r in made}, key=lambda v: (v is not None, v))  # NULL comes first
+        cell[i] = {v: place * 16 // len(values) for place, v in enumerate(values)}
+    place = {r[0]: int(hilbert_index(np.array([[cell[0][r[2]], cell[1][r[3]]]]), 4)[0]) for r in made}
+    got = hilbert_shards(documents(spark, made), 7, ("lang", "source")).orderBy("shard", "slot").collect()
+    assert [r["doc_id"] for r in got] == sorted(place, key=lambda doc_id: (place[doc_id], doc_id))
+    assert [r["curve"] for r in got] == sorted(place.values())
