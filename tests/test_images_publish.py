@@ -126,3 +126,11 @@ def test_rejected_and_published_scans_are_all_scans(spark, sf001):
     assert {(r.split, r.row_pos) for r in rejects} == undecodable
     everything = publish.publish_rejects(spark, sf001, limit=0, message_limit=0).collect()
     assert sorted((r.split, r.row_pos, r.id) for r in everything) == scans_seen and all(r.reason for r in everything)
+
+
+def test_judging_without_images_equals_preparing_messages(spark, sf0001):
+    sizes = sorted(r[0] for r in publish.prepared_scans(spark, sf0001).where("value IS NOT NULL").selectExpr("octet_length(value)").collect())
+    for limits in ((4000, 10**7), (10**7, sizes[len(sizes) // 2])):
+        judged, prepared = (f(spark, sf0001, **dict(zip(("limit", "message_limit"), limits, strict=True)))
+                            .select("split", "row_pos", "id", "skip_reason").collect() for f in (publish.judged_scans, publish.prepared_scans))
+        assert sorted(judged, key=str) == sorted(prepared, key=str)
