@@ -2,21 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagesift.session import new_run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing_tables", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what `stored` writes inside the block when the block ends, also after an error.
+
+    Write the result before that, as its frame may still read those tables; one
+    stored with ``keep`` stays.  Without such a block stored tables are left in
+    place, because nobody knows who reads them.
+    """
+    folders: list[str] = []
+    token = _PASSING.set(folders)
+    try:
+        yield
+    finally:
+        _PASSING.reset(token)
+        for folder in folders:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write a frame as Parquet in the shared work folder and read it back.
 
     This cuts the lineage at a table that every executor sees, so a lost
     executor costs its own tasks only, and later uses don't compute it again.
+    ``keep`` it beyond the end of `temporary_tables`.
     """
-    path = f"{new_run_dir(df.sparkSession, 'stored')}/{name}"
+    folder, passing = new_run_dir(df.sparkSession, "stored"), _PASSING.get()
+    if passing is not None and not keep:
+        passing.append(folder)
+    path = f"{folder}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
