@@ -2,7 +2,8 @@
 
 Five stages run in order.  Each takes the documents that the one before it
 kept, and its result is written as Parquet and read again for the next, so a
-restart or a lost executor never goes back beyond one stage.
+restart or a lost executor never goes back beyond one stage.  What a stage
+stores on the way is removed once its result is written.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesift.llm import line_dedup, mixing, near_dedup, packing, quality
-from pagesift.operators.ranking import stored
+from pagesift.operators.ranking import stored, temporary_tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,5 +52,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "_"))
+        with temporary_tables(spark):
+            docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "_"), keep=True)
     return docs
