@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.llm.words import carrying_others, text_key, word_count
@@ -24,22 +24,30 @@ def source_targets(totals: DataFrame, weights: Sequence[float], share: float, pa
     The sources, by name with NULL last, take the weights in turn and divide
     ``share`` times all words.  No source gives more than ``passes`` times what
     it has; the excess goes to the others by weight.  At the end every target is
-    ``min(cap, level * weight)`` for one level, found from running sums over the
-    sources in the order in which they reach their caps.
+    ``min(cap, level * weight)`` for one level.  It rises from pass to pass until
+    no further source reaches its cap.  Each pass brings one row per weight to
+    the driver, so there may be as many sources as a crawl has sites.
     """
-    by_name = Window.orderBy(F.col("source").isNull(), "source")
+    numbered = ranked(totals.withColumn("unnamed", F.col("source").isNull()), [], ["unnamed", "source"], "number")
     cycle = F.array(*[F.lit(float(w)) for w in weights])
-    caps = totals.withColumn("weight", F.get(cycle, (F.row_number().over(by_name) - 1) % len(weights))).withColumn(
-        "cap", F.col("source_size") * float(passes)).withColumn("full_at", F.col("cap") / F.col("weight"))
-    filling = Window.orderBy("full_at", F.col("source").isNull(), "source")
-    before, everything = filling.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
-    level = ((F.sum("source_size").over(everything) * share - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
-             / F.sum("weight").over(filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
-    levelled = caps.withColumn("level", level)
-    reached = F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything)
-    return (levelled.withColumn("reached", reached)
-            .select("source", "source_size",
-                    F.least("cap", F.coalesce(F.col("reached") * F.col("weight"), F.col("cap"))).alias("target")))
+    cap = F.col("source_size") * float(passes)
+    sources = stored(numbered.select("source", "source_size", F.get(cycle, F.col("number") % len(weights)).alias("weight")),
+                     "sources")
+    level, n_full = 0.0, -1
+    while True:
+        full = cap < F.lit(level) * F.col("weight")
+        by_weight = sources.groupBy("weight").agg(
+            F.sum("source_size").alias("words"), F.sum(F.when(full, F.col("source_size")).otherwise(0)).alias("full_words"),
+            F.count_if(full).alias("full"), F.count_if(~full).alias("open")).orderBy("weight").collect()
+        open_weight = sum(r["open"] * r["weight"] for r in by_weight)
+        if not open_weight:
+            level = float("inf")
+            break
+        before, n_full = n_full, sum(r["full"] for r in by_weight)
+        if n_full == before:
+            break
+        level = (share * sum(r["words"] for r in by_weight) - passes * sum(r["full_words"] for r in by_weight)) / open_weight
+    return sources.select("source", "source_size", F.least(cap, F.lit(level) * F.col("weight")).alias("target"))
 
 
 def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, dp_words: int = DP_WORDS) -> np.ndarray:
@@ -101,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     and settle the order of rows with the same ``doc_id``.
     """
     sized = stored(docs.select("doc_id", "source", *also, word_count("text").alias("size")), "sizes")
-    counted = sized.groupBy("source", "size").agg(F.count("*").alias("n"))
+    counted = stored(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "lengths")
     targets = source_targets(counted.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")),
                              weights, share, passes)
     histogram = counted.alias("h").join(targets.alias("t"), same([F.col("h.source")], [F.col("t.source")])).select(

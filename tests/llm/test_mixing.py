@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pagesift.llm.mixing import fit_counts, mix_sources, mixed_documents
+from pagesift.llm.mixing import fit_counts, mix_sources, mixed_documents, source_targets
 from tests.llm.tables import documents, rows
 
 
@@ -27,6 +27,14 @@ def plain_targets(sizes):
     return target
 
 
+@pytest.mark.parametrize("sizes", [
+    {f"site{i}": 3 ** (i % 11) for i in range(400)} | {None: 50_000}, {"a": 10, "b": 10}, {"a": 0, None: 0}, {"é": 7}])
+def test_targets_of_many_sources(spark, sizes):
+    totals = spark.createDataFrame(list(sizes.items()), "source string, source_size long").repartition(7)
+    got = {r["source"]: r["target"] for r in source_targets(totals, (5, 2, 1), 1.5, 2).collect()}
+    assert got == pytest.approx(plain_targets(sizes))
+
+
 @pytest.mark.parametrize("extra", [False, True])
 def test_targets_are_met(spark, extra):
     made = rows(300)
