@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from pagesift.operators.ranking import stored
 
-BLOCK_ROWS = 10_000
+# Pages in a block.  A block of queries is a fifth of that: the more pages a query meets at once the better,
+# while more blocks of queries keep more tasks busy.
+BLOCK_ROWS = 25_000
 # Similarities are compared after rounding to so many decimals.
 DECIMALS = 6
 
@@ -43,39 +45,30 @@ class InvertedIndex:
     """Postings of a block of pages: for each term its rows and weights."""
 
     def __init__(self, terms: list[np.ndarray], weights: list[np.ndarray]):
-        self.terms, self.weights = terms, weights
         flat, rows = np.concatenate(terms), np.repeat(np.arange(len(terms)), [len(t) for t in terms])
         order = np.argsort(flat, kind="stable")
         self.rows, self.impact = rows[order], np.concatenate(weights)[order]
-        self.size = int(flat.max()) + 1
+        self.n_rows, self.size = len(terms), int(flat.max()) + 1
         self.start = np.searchsorted(flat[order], np.arange(self.size + 1))
-        self.largest = np.zeros(self.size)
-        np.maximum.at(self.largest, flat, np.concatenate(weights))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and similarities of at least the ``n`` best matches, ties with the last one included.
+        """Rows and rounded similarities of the ``n`` best matches, the best first and ties by row.
 
-        Terms are looked up from the one that can add most.  What the rest could
-        still add is bounded by their largest weights, so the search stops once
-        few rows can reach the n-th best; only those are then compared in full.
+        Two texts share few terms, so adding up the postings of all terms of the
+        query takes a fraction of the time of comparing it with every row.
         """
-        weights, terms = weights[terms < self.size], terms[terms < self.size]
-        reach = weights * self.largest[terms]
-        order = np.argsort(-reach, kind="stable")
-        rest = np.append(np.cumsum(reach[order][::-1])[::-1], 0)
-        scores, candidates = np.zeros(len(self.terms)), np.arange(0)
-        slack = 2 * 10.0 ** -DECIMALS
-        for done, place in enumerate(order, 1):
-            part = slice(self.start[terms[place]], self.start[terms[place] + 1])
-            scores[self.rows[part]] += weights[place] * self.impact[part]
-            if done % 8 == 0 or done == len(order):
-                least = np.partition(scores, -n)[-n] if len(scores) > n else 0.0
-                candidates = np.flatnonzero(scores + rest[done] >= max(least - slack, slack / 10))
-                if len(candidates) <= 8 * n:
-                    break
-        own = np.zeros(self.size)
-        own[terms] = weights
-        return candidates, np.array([own[self.terms[c]] @ self.weights[c] for c in candidates])
+        scores = np.zeros(self.n_rows)
+        known = terms < self.size
+        for term, weight in zip(terms[known], weights[known], strict=True):
+            part = slice(self.start[term], self.start[term + 1])
+            scores[self.rows[part]] += weight * self.impact[part]
+        least = np.partition(scores, -n)[-n] if self.n_rows > n else 0.0
+        step = 10.0 ** -DECIMALS  # what is less than a step below the n-th best may equal it when rounded
+        rows = np.flatnonzero(scores >= max(least - step, step / 4))
+        rounded = scores[rows].round(DECIMALS)
+        best = np.argsort(-rounded, kind="stable")[:n]
+        best = best[rounded[best] > 0]
+        return rows[best], rounded[best]
 
 
 def most_similar(queries: DataFrame, pages: DataFrame, n: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -87,7 +80,8 @@ def most_similar(queries: DataFrame, pages: DataFrame, n: int = 5, block_rows: i
     pages without a common term are never listed.
     """
     queries, pages = stored(queries.distinct(), "queries"), stored(pages.distinct(), "pages")
-    n_query_blocks, n_page_blocks = (max(1, -(-side.count() // block_rows)) for side in (queries, pages))
+    n_query_blocks, n_page_blocks = (max(1, -(-side.count() // rows)) for side, rows in
+                                     ((queries, max(1, block_rows // 5)), (pages, block_rows)))
     own_block = lambda blocks: F.pmod(F.xxhash64("path", "terms"), F.lit(blocks)).cast("int")
     each = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     left = queries.select("*", own_block(n_query_blocks).alias("q")).select("*", each(n_page_blocks).alias("p"))
@@ -96,15 +90,15 @@ def most_similar(queries: DataFrame, pages: DataFrame, n: int = 5, block_rows: i
     def compare(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asked) and len(block):
+            block = block.sort_values("path")  # so that ties by row are ties by path
             index, paths = InvertedIndex(list(block["terms"]), list(block["weights"])), block["path"].to_numpy()
-            texts = int(block["path"].value_counts().iloc[0])  # so many rows may stand for one path
+            page, names = pd.factorize(paths)
+            texts = int(np.bincount(page).max())  # so many rows may stand for one path
             for path, terms, weights in zip(asked["path"], asked["terms"], asked["weights"], strict=True):
                 rows, scores = index.nearest(terms, weights, n * texts)
-                best = pd.DataFrame({"similar_path": paths[rows], "similarity": scores.round(DECIMALS)})
-                best = best[best["similarity"] > 0].sort_values(["similarity", "similar_path"], ascending=[False, True])
-                found.append(best.drop_duplicates("similar_path").head(n).assign(image_path=path))
-        columns = ["image_path", "similar_path", "similarity"]
-        return pd.concat(found)[columns] if found else pd.DataFrame(columns=columns)
+                first = np.sort(np.unique(page[rows], return_index=True)[1])[:n]
+                found += [(path, names[page[rows[i]]], scores[i]) for i in first]
+        return pd.DataFrame(found, columns=["image_path", "similar_path", "similarity"])
 
     near = (left.groupBy("q", "p").cogroup(right.groupBy("q", "p"))
             .applyInPandas(compare, "image_path string, similar_path string, similarity double")

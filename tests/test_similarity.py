@@ -57,3 +57,19 @@ def test_blocks_and_ties(spark):
         assert [tuple(r) for r in got] == [("q", 1, "p00", 1.0), ("q", 2, "p01", 0.872), ("q", 3, "p02", 0.872)]
     assert similarity.most_similar(make([]), make(pages)).collect() == []
     assert similarity.most_similar(make(rows), make([])).collect() == []
+
+
+def test_large_block_equals_comparing_all(spark):
+    """Many pages in one block: the same pages and order as from the whole matrix of similarities."""
+    random = np.random.default_rng(3)
+    dense = random.random((3000, 60)) * (random.random((3000, 60)) < 0.1)
+    dense[:, 0] += 0.01
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    dense[500:900] = dense[499]  # copies tie, so the row decides
+    index = similarity.InvertedIndex([np.flatnonzero(r) for r in dense], [r[r > 0] for r in dense])
+    for asked in (*range(0, 3000, 50), 700):
+        scores = (dense @ dense[asked]).round(6)
+        rows, found = index.nearest(np.flatnonzero(dense[asked]), dense[asked][dense[asked] > 0], 5)
+        expected = np.argsort(-scores, kind="stable")[:5]
+        np.testing.assert_allclose(found, scores[expected], atol=1.1e-6)
+        assert list(rows) == list(expected)
